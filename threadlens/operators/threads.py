@@ -84,10 +84,14 @@ def replies(versions: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_replies(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Per ``key``: the rows' ``fields`` as one sorted list of structs.
+def _ordered_replies(
+    rows: DataFrame, key: str, fields: Sequence[str], means: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``key``: the rows' ``fields`` as one sorted list of structs, count and means.
 
     Order is by time then id, invalid times last; null fields stay in place.
+    ``means`` names the vote columns averaged (nulls ignored) as
+    ``avg_response_<column>``.
     """
     item = F.struct(
         F.col("created_secs").isNull().alias("_late"),
@@ -98,8 +102,7 @@ def _ordered_replies(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFr
     return rows.groupBy(key).agg(
         F.sort_array(F.collect_list(item)).alias("_items"),
         F.count(F.lit(1)).alias("total_responses"),
-        F.avg("ups").alias("avg_response_ups"),
-        F.avg("downs").alias("avg_response_downs"),
+        *[F.avg(m).alias(f"avg_response_{m}") for m in means],
     )
 
 
@@ -109,7 +112,7 @@ def reply_rollup(versions: DataFrame, key: str = "parent_id") -> DataFrame:
     With ``key="parent_id"`` every distinct parent id counts, threads included;
     with ``key="reply_to"`` (on :func:`replies` output) only comment parents.
     """
-    g = _ordered_replies(versions, key, ["body", "ups", "downs"])
+    g = _ordered_replies(versions, key, ["body", "ups", "downs"], means=["ups", "downs"])
     return g.select(
         key,
         F.transform("_items", lambda x: x["body"]).alias("responses"),

@@ -360,12 +360,12 @@ cstats AS (
   FROM reply GROUP BY 1, 2
 ),
 ccls AS (
-  SELECT f.subreddit, f.total_posts > 1 AS returning,
+  SELECT f.subreddit, f.total_posts > 1 AS is_returning,
          CASE WHEN s.n IS NULL THEN 'none' WHEN s.max_words <= 20 THEN 'short' ELSE 'long' END AS response_class
   FROM cfirst f LEFT JOIN cstats s ON s.subreddit = f.subreddit AND s.reply_to = f.id
 )
-SELECT subreddit, response_class, count(*) FILTER (WHERE NOT returning) AS one_time,
-       count(*) FILTER (WHERE returning) AS returning, count(*) AS authors,
-       (count(*) FILTER (WHERE returning)) / count(*) AS return_rate
+SELECT subreddit, response_class, count(*) FILTER (WHERE NOT is_returning) AS one_time,
+       count(*) FILTER (WHERE is_returning) AS "returning", count(*) AS authors,
+       (count(*) FILTER (WHERE is_returning)) / count(*) AS return_rate
 FROM ccls GROUP BY 1, 2"""
 ).replace("\n, cfirst AS", ",\ncfirst AS")
