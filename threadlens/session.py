@@ -37,3 +37,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load the Parquet table ``name`` stored as ``folder/name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark a lookup table for broadcast only when it is proven small.
+
+    One count of the table decides: at most ``max_rows`` rows are broadcast,
+    anything larger is left to a shuffle join (and AQE), so a lookup that
+    grows with the data never lands whole on every executor.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
