@@ -87,7 +87,14 @@ def score_in_batches(
     """
     out_schema = StructType([*docs.schema.fields, StructField("scores", MapType(StringType(), DoubleType()))])
 
+    # Nested so that it ships to the Python workers by value.
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def scored(frame: pd.DataFrame) -> pd.DataFrame:
+            texts = ["" if t is None else str(t) for t in frame[text].tolist()]
+            out = frame.copy()
+            out["scores"] = [dict(m) if m is not None else None for m in scorer(texts)]
+            return out
+
         pending: list[pd.DataFrame] = []
         size = 0
         for frame in frames:
@@ -96,20 +103,13 @@ def score_in_batches(
             while size >= batch_size:
                 whole = pd.concat(pending, ignore_index=True)
                 head, rest = whole.iloc[:batch_size], whole.iloc[batch_size:]
-                yield _scored(head, text, scorer)
+                yield scored(head)
                 pending, size = [rest], len(rest)
         if size:
-            yield _scored(pd.concat(pending, ignore_index=True), text, scorer)
-
-    scored = docs.mapInPandas(run, out_schema)
-    return scored.withColumn("leaning", argmax_label("scores"))
-
+            yield scored(pd.concat(pending, ignore_index=True))
 
-def _scored(frame: pd.DataFrame, text: str, scorer) -> pd.DataFrame:
-    texts = ["" if t is None else str(t) for t in frame[text].tolist()]
-    out = frame.copy()
-    out["scores"] = [dict(m) if m is not None else None for m in scorer(texts)]
-    return out
+    out = docs.mapInPandas(run, out_schema)
+    return out.withColumn("leaning", argmax_label("scores"))
 
 
 def lexicon_scorer(lexicon_rows: list[tuple[str, str, float]]) -> Callable[[list[str]], list[dict[str, float]]]:

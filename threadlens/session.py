@@ -49,3 +49,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table that later steps read many times.
+
+    Writes to the cluster's checkpoint folder (``spark.checkpoint.dir``),
+    which survives the loss of an executor, unlike a local checkpoint. The
+    context's checkpoint directory is set from that setting when unset.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    return df.checkpoint(eager=True)
