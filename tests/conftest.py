@@ -5,6 +5,9 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package from the same source tree.
+os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import features as feat
 from threadlens.operators import reports, threads
-from threadlens.plans.common import comments, features_sql, versions
+from threadlens.plans.common import base_sql, comments, features_sql, versions
 
 FEATURE_COLUMNS = ["author", "subreddit", "parent_id", "ups", "body"]
 
@@ -188,16 +188,29 @@ def early_return_rate(spark: SparkSession, folder: str, days: int = 10) -> DataF
     )
 
 
-def approx_community_authors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_community_authors(
+    spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 200
+) -> DataFrame:
     """Approximate distinct authors per community and month (HyperLogLog++).
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per group, so the cost
-    does not grow with the number of authors in a hot community.
+    ``approx_count_distinct`` keeps a fixed-size sketch per group and
+    combines sketches map-side, so a hot community costs one sketch per task
+    whatever its number of authors. Groups whose estimate is below
+    ``exact_below`` are recounted exactly: they hold few distinct authors by
+    construction, so the recount shuffles little.
     """
-    p = threads.posts(versions(spark, folder, ["author", "subreddit"]))
-    return p.groupBy("subreddit", F.date_format("created_ts", "yyyy-MM").alias("month")).agg(
-        F.approx_count_distinct("author", rsd).alias("authors")
+    p = threads.posts(versions(spark, folder, ["author", "subreddit"])).select(
+        "subreddit", F.date_format("created_ts", "yyyy-MM").alias("month"), "author"
     )
+    est = p.groupBy("subreddit", "month").agg(F.approx_count_distinct("author", rsd).alias("_est"))
+    small = est.filter(F.col("_est") < exact_below).select("subreddit", "month")
+    exact = (
+        p.join(small, ["subreddit", "month"], "left_semi")
+        .groupBy("subreddit", "month")
+        .agg(F.count_distinct("author").alias("_exact"))
+    )
+    out = est.join(exact, ["subreddit", "month"], "left")
+    return out.select("subreddit", "month", F.coalesce("_exact", "_est").cast("long").alias("authors"))
 
 
 def approx_word_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -369,3 +382,25 @@ SELECT subreddit, response_class, count(*) FILTER (WHERE NOT is_returning) AS on
        (count(*) FILTER (WHERE is_returning)) / count(*) AS return_rate
 FROM ccls GROUP BY 1, 2"""
 ).replace("\n, cfirst AS", ",\ncfirst AS")
+
+TOTAL_POSTS_HISTOGRAM_SQL = features_sql(
+    """, r AS (SELECT min(total_posts)::DOUBLE AS lo0, max(total_posts)::DOUBLE AS hi0 FROM feat),
+e AS (
+  SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM r
+),
+b AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 11) t(i)),
+c AS (
+  SELECT CAST(least(floor((f.total_posts - e.lo) / ((e.hi - e.lo) / 10)) + 1, 10) AS INTEGER) AS bin, count(*) AS n
+  FROM feat f, e GROUP BY 1
+)
+SELECT b.bin, e.lo + (b.bin - 1) * (e.hi - e.lo) / 10 AS lo,
+       CASE WHEN b.bin = 10 THEN e.hi ELSE e.lo + b.bin * (e.hi - e.lo) / 10 END AS hi,
+       coalesce(c.n, 0) AS authors
+FROM b, e LEFT JOIN c ON c.bin = b.bin"""
+).replace("\n, r AS", ",\nr AS")
+
+APPROX_COMMUNITY_AUTHORS_SQL = base_sql() + """
+SELECT subreddit, strftime(make_timestamp(secs * 1000000), '%Y-%m') AS month, count(DISTINCT author) AS authors
+FROM posts GROUP BY 1, 2
+"""
