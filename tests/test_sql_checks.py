@@ -44,6 +44,7 @@ ODD_CASES = [
     ("reports", "retention_by_response"),
     ("reports", "retention_features"),
     ("reports", "early_return_rate"),
+    ("reports", "vote_cohorts"),
     ("sampling", "stratified_folds"),
     ("leaning", "leaning_winner"),
     ("leaning", "political_leaning"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from threadlens.operators import features as feat
 from threadlens.operators import reports, threads
 from threadlens.plans.common import base_sql, comments, features_sql, versions
+from threadlens.session import new_work_dir
+from threadlens.sources.files import read_csv, write_csv
 
 FEATURE_COLUMNS = ["author", "subreddit", "parent_id", "ups", "body"]
 
@@ -120,16 +122,25 @@ def total_posts_histogram(spark: SparkSession, folder: str, bins: int = 10) -> D
     return reports.equal_width_histogram(counts.withColumnRenamed("count", "total_posts"), "total_posts", bins)
 
 
-def vote_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """Returned although the first comment got no upvote; left although it was upvoted."""
+def vote_cohorts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Returned although the first comment got no upvote; left although it was upvoted.
+
+    Each cohort is exported as CSV with the author key, one folder per
+    cohort under ``output`` (a fresh folder under the checkpoint root by
+    default); the result is read back from the export.
+    """
     b = author_base(spark, folder)
     cohort = (
         F.when((F.col("total_posts") > 1) & (F.col("first_post_ups") == 0), "returning_no_ups")
         .when((F.col("total_posts") == 1) & (F.col("first_post_ups") > 0), "one_time_with_ups")
     )
-    return b.select("author", cohort.alias("cohort"), "first_post_body", "first_post_ups").filter(
+    rows = b.select("author", cohort.alias("cohort"), "first_post_body", "first_post_ups").filter(
         F.col("cohort").isNotNull()
     )
+    output = output or new_work_dir(spark, "vote_cohorts")
+    write_csv(rows.repartition("cohort"), output, partition_by="cohort")
+    back = read_csv(spark, output, "author string, first_post_body string, first_post_ups bigint, cohort string")
+    return back.select("author", "cohort", "first_post_body", "first_post_ups")
 
 
 def log_ups_vs_replies(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,8 @@ def read_labelled_csv(
         .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(_paths(paths))
     )
 
@@ -82,6 +84,8 @@ def write_labelled_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -107,14 +111,34 @@ def write_by_class(df: DataFrame, label: str, path: str, mode: str = "errorifexi
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True) -> None:
-    """CSV export that always carries its key column; quotes are doubled."""
-    df.write.mode(mode).option("header", header).option("escape", '"').csv(path)
+# Marks a null field in CSV exports, so that an empty text stays empty.
+CSV_NULL = "\\N"
+
+
+def _csv_options(rw, header: bool):
+    return (
+        rw.option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def write_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, partition_by: str | None = None
+) -> None:
+    """CSV export that always carries its key column; quotes doubled, nulls as ``\\N``."""
+    w = _csv_options(df.write.mode(mode), header).option("emptyValue", '""')
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read back a CSV written by :func:`write_csv`."""
-    return spark.read.schema(schema).option("header", header).option("escape", '"').csv(path)
+    return _csv_options(spark.read.schema(schema), header).option("multiLine", True).csv(path)
 
 
 def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
