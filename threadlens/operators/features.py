@@ -41,16 +41,17 @@ REDUCED = ["date", "long_post", "has_short_response", "has_long_response", "is_r
 PREDICTIVE = REDUCED + ["has_ups"]
 
 
-def reply_stats(versions: DataFrame, first_ids: DataFrame) -> DataFrame:
-    """Per first post: reply count, mean reply ups, mean and longest reply length.
-
-    Only replies to first posts are kept (semi-join), and every statistic is
-    an aggregate that combines map-side, so no reply list is ever built.
+def reply_stats(versions: DataFrame) -> DataFrame:
+    """Per replied-to comment: reply count, mean reply ups, mean and longest reply length.
+
+    Every statistic is an aggregate that combines map-side, so a hot parent
+    costs one partial row per task and no reply list is ever built. Stats
+    are kept for every parent and joined to the first posts afterwards: a
+    semi-join to the first-post ids first would need a third pass over the
+    dump to build those ids, which costs more than the small per-parent
+    rows it saves.
     """
-    r = replies(versions).join(
-        first_ids.select(F.col("first_post_id").alias("reply_to")), "reply_to", "left_semi"
-    )
-    r = r.withColumn("_words", word_count("body"))
+    r = replies(versions).withColumn("_words", word_count("body"))
     return r.groupBy("reply_to").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("ups").alias("_avg_ups"),
@@ -77,7 +78,7 @@ def author_base(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> Dat
     summary = author_summary(
         posts(versions, exclude_authors), fields=["body", "ups", "parent_id", "subreddit"]
     )
-    stats = reply_stats(versions, summary)
+    stats = reply_stats(versions)
     return summary.join(stats, summary["first_post_id"] == stats["reply_to"], "left").drop(
         "reply_to"
     )
