@@ -73,3 +73,33 @@ def test_bad_times_are_quarantined(spark, bad):
 
     df = spark.createDataFrame([("x", 1, "someone", bad)], "id string, retrieved_on long, author string, created_utc string")
     assert validate_comments(df).first()["problem"] == "bad_time"
+
+
+def _crawl(spark, rows):
+    from threadlens.schemas import COMMENTS
+
+    full = [
+        {**dict.fromkeys(COMMENT_COLUMNS), "subreddit": "s", "link_id": "t3_x", "parent_id": "t3_x", **r} for r in rows
+    ]
+    return spark.createDataFrame([tuple(r[c] for c in COMMENT_COLUMNS) for r in full], COMMENTS)
+
+
+def test_stream_merge_moves_a_recrawled_comment_and_survives_replay(spark, tmp_dir):
+    from threadlens.streaming import comments as stream
+
+    # Made-up crawls: c1 by alice is later re-crawled with the author removed.
+    first = _crawl(
+        spark,
+        [
+            {"id": "c1", "author": "alice", "created_utc": "1230000000", "retrieved_on": 1},
+            {"id": "c2", "author": "alice", "created_utc": "1230000500", "retrieved_on": 1},
+        ],
+    )
+    second = _crawl(spark, [{"id": "c1", "author": "[deleted]", "created_utc": "1230000000", "retrieved_on": 2}])
+    chosen = [stream.ROLLUPS["author_activity"]]
+    stream.merge_batch(spark, first, tmp_dir, chosen, epoch_id=0)
+    stream.merge_batch(spark, second, tmp_dir, chosen, epoch_id=1)
+    stream.merge_batch(spark, second, tmp_dir, chosen, epoch_id=1)
+    got = {r["author"]: r["total_posts"] for r in stream.rollup_table(spark, tmp_dir, "author_activity").collect()}
+    assert got == {"alice": 1, "[deleted]": 1}
+    assert stream.current_versions(spark, tmp_dir).count() == 2

@@ -62,8 +62,8 @@ def merge_by_key(
     """
     keyed = rows.withColumn("bucket", bucket_of(key, buckets))
     if not table_exists(spark, path):
-        fresh = reliable_checkpoint(combine(keyed.drop("bucket")).withColumn("bucket", bucket_of(key, buckets)))
-        _write_buckets(fresh, path)
+        # Nothing is read from the path, so no checkpoint is needed before writing.
+        _write_buckets(combine(keyed.drop("bucket")).withColumn("bucket", bucket_of(key, buckets)), path)
         return
     touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
@@ -93,7 +93,7 @@ def replace_keys(
     t = touched.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
     f = fresh.withColumn("bucket", bucket_of(key, buckets))
     if not table_exists(spark, path):
-        _write_buckets(reliable_checkpoint(f), path)
+        _write_buckets(f, path)
         return
     buckets_hit = [r[0] for r in t.select("bucket").distinct().collect()]
     if not buckets_hit:

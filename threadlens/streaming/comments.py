@@ -52,29 +52,37 @@ ROLLUPS: dict[str, Rollup] = {
 }
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[Rollup]) -> None:
-    """Merge one micro-batch into ``table_dir/versions`` and refresh the rollups."""
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[Rollup], epoch_id: int = 0
+) -> None:
+    """Merge one micro-batch into ``table_dir/versions`` and refresh the rollups.
+
+    The keys a batch touches (its own and those of the versions it replaces)
+    are written under the batch's epoch before the upsert, so a replay of a
+    batch that failed half-way refreshes the same keys even though the old
+    versions are gone by then.
+    """
     versions_path = f"{table_dir}/versions"
+    touched_path = f"{table_dir}/_touched/epoch={epoch_id}"
+    keys = sorted({key for _, key, _ in rollups})
     batch = batch.persist()
     try:
-        previous = None
-        if rollups and table_exists(spark, versions_path):
-            ids = batch.select("id").distinct()
-            previous = read_keyed(spark, versions_path, "id").join(ids, "id", "left_semi").persist()
-            previous.count()
+        if rollups and not table_exists(spark, touched_path + "/_SUCCESS"):
+            touched = batch.select(*keys)
+            if table_exists(spark, versions_path):
+                ids = batch.select("id").distinct()
+                old = read_keyed(spark, versions_path, "id").join(ids, "id", "left_semi")
+                touched = touched.unionByName(old.select(*keys))
+            touched.distinct().write.mode("overwrite").parquet(touched_path)
         upsert_latest_versions(spark, batch, versions_path)
         if not rollups:
             return
         current = read_keyed(spark, versions_path, "id")
+        recorded = spark.read.parquet(touched_path)
         for name, key, compute in rollups:
-            touched = batch.select(key)
-            if previous is not None:
-                touched = touched.unionByName(previous.select(key))
-            touched = touched.filter(F.col(key).isNotNull()).distinct()
+            touched = recorded.select(key).filter(F.col(key).isNotNull()).distinct()
             affected = current.join(touched, key, "left_semi")
             replace_keys(spark, f"{table_dir}/{name}", compute(affected), touched, key)
-        if previous is not None:
-            previous.unpersist()
     finally:
         batch.unpersist()
 
@@ -102,7 +110,7 @@ def start_ingest(
     chosen = [ROLLUPS[r] for r in rollups]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, table_dir, chosen)
+        merge_batch(batch.sparkSession, batch, table_dir, chosen, epoch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
