@@ -36,9 +36,11 @@ def retention_by_community(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship report within every community, each with its own first posts.
 
     Grouping by (community, author) replaces one filtered pivot per community,
-    so the whole dump is processed in one pass whatever the number of
-    communities. Replies count only within the community, as the thread of a
-    reply belongs to one community.
+    so the whole dump is processed at once whatever the number of
+    communities. Replies count only within the community. Reply statistics
+    (count, longest reply) are aggregated per (community, parent) and joined
+    to the first posts, so the first-post ids are never needed before the
+    reply aggregation.
     """
     v = versions(spark, folder, ["author", "subreddit", "parent_id", "body"])
     p = threads.posts(v)
@@ -47,11 +49,6 @@ def retention_by_community(spark: SparkSession, folder: str) -> DataFrame:
     )
     firsts = g.select("subreddit", "author", F.col("_first.id").alias("first_post_id"), "total_posts")
     r = threads.replies(v).select("reply_to", "subreddit", "body")
-    r = r.join(
-        firsts.select("subreddit", F.col("first_post_id").alias("reply_to")),
-        ["subreddit", "reply_to"],
-        "left_semi",
-    )
     stats = r.groupBy("subreddit", "reply_to").agg(
         F.count(F.lit(1)).alias("_n"), F.max(feat.word_count("body")).alias("_max_words")
     )
