@@ -31,13 +31,15 @@ def latest_versions(comments: DataFrame) -> DataFrame:
     """One row per comment id: the crawl with the greatest ``retrieved_on``.
 
     Rows equal in id and ``retrieved_on`` are copies, so the winner is unique.
-    The filter on ``row_number() = 1`` lets Spark keep only the best row per id
-    in each map task before the shuffle.
+    ``max_by`` over one struct of the record keeps only the best crawl of each
+    id in every map task before the shuffle, and because Catalyst cannot drop
+    fields from inside the aggregate, every branch of a job that reads the
+    same versions sees the same exchange, which Spark then runs once and
+    reuses.
     """
-    w = Window.partitionBy("id").orderBy(F.col("retrieved_on").desc())
-    return comments.withColumn("_version", F.row_number().over(w)).filter("_version = 1").drop(
-        "_version"
-    )
+    rest = [c for c in comments.columns if c != "id"]
+    g = comments.groupBy("id").agg(F.max_by(F.struct(*rest), F.col("retrieved_on")).alias("_v"))
+    return g.select("id", *[F.col(f"_v.{c}").alias(c) for c in rest])
 
 
 def with_times(versions: DataFrame) -> DataFrame:
