@@ -121,3 +121,57 @@ def test_histogram_of_constant_column(spark):
     rows = equal_width_histogram(df, "v", 10).orderBy("bin").collect()
     assert len(rows) == 10 and sum(r["authors"] for r in rows) == 2
     assert rows[0]["lo"] == 2.5 and rows[-1]["hi"] == 3.5
+
+
+def test_first_posts_keep_all_ties_on_request(spark):
+    from threadlens.operators.threads import first_posts
+
+    df = spark.createDataFrame(
+        [("a", "x2", 10), ("a", "x1", 10), ("a", "x3", 11), ("b", "y", 5)], "author string, id string, created_secs long"
+    )
+    first = {(r["author"], r["first_post_id"]) for r in first_posts(df, fields=[]).collect()}
+    every = {(r["author"], r["first_post_id"]) for r in first_posts(df, fields=[], ties="all").collect()}
+    assert first == {("a", "x1"), ("b", "y")}
+    assert every == {("a", "x1"), ("a", "x2"), ("b", "y")}
+
+
+def test_crosstab_fills_empty_cells(spark):
+    from threadlens.operators.reports import crosstab
+
+    df = spark.createDataFrame([("none", True), ("none", False), ("long", True)], "c string, y boolean")
+    got = {r["c"]: (r["false"], r["true"]) for r in crosstab(df, "c", "y", [False, True]).collect()}
+    assert got == {"none": (1, 1), "long": (0, 1)}
+
+
+def test_array_time_helpers(spark):
+    import datetime as dt
+
+    from threadlens.functions.columns import days_to_second_post, nth_post, parse_timestamps
+
+    df = spark.createDataFrame(
+        [(["2009-01-02 00:10:00.0", "2009-01-01 23:50:00.0", "bad"],), (["2009-01-01 00:00:00.0"],)], "t array<string>"
+    )
+    out = df.select(parse_timestamps("t").alias("ts")).select(
+        "ts", days_to_second_post("ts").alias("d"), nth_post("ts", 0).alias("first")
+    ).collect()
+    assert out[0]["ts"][2] is None and out[0]["first"] == dt.datetime(2009, 1, 2, 0, 10)
+    assert [r["d"] for r in out] == [0, None]
+
+
+def test_dummies_leave_out_the_baseline(spark):
+    from threadlens.functions.columns import dummies
+
+    df = spark.createDataFrame([("Green",), ("Conservative",), (None,)], "l string")
+    cols = dummies("l", ["Conservative", "Green", "Liberal"], baseline="Conservative")
+    got = [tuple(r) for r in df.select(*cols).collect()]
+    assert df.select(*cols).columns == ["is_green", "is_liberal"]
+    assert got == [(1, 0), (0, 0), (0, 0)]
+
+
+def test_union_cohorts_keeps_duplicates(spark):
+    from threadlens.operators.reports import union_cohorts
+
+    a = spark.createDataFrame([("x", 1)], "author string, n int")
+    b = spark.createDataFrame([("x",)], "author string")
+    got = sorted((tuple(r) for r in union_cohorts(a, b, a).collect()), key=repr)
+    assert got == [("x", 1), ("x", 1), ("x", None)]

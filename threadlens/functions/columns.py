@@ -99,3 +99,44 @@ def argmax_label(scores: Column | str) -> Column:
 def weekday_index(ts: Column | str) -> Column:
     """0 for Monday through 6 for Sunday."""
     return F.weekday(_col(ts))
+
+
+def parse_timestamp(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss[.S]") -> Column:
+    """Text such as ``2009-01-05 00:00:00.0`` to a timestamp; null when it does not parse."""
+    return F.try_to_timestamp(_col(c), F.lit(fmt))
+
+
+def parse_timestamps(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss[.S]") -> Column:
+    """An array of texts to an array of timestamps."""
+    return F.transform(_col(c), lambda v: F.try_to_timestamp(v, F.lit(fmt)))
+
+
+def nth_post(c: Column | str, n: int) -> Column:
+    """Element ``n`` (0-based) of an array; null past the end."""
+    return F.get(_col(c), n)
+
+
+def days_to_second_post(times: Column | str) -> Column:
+    """Whole 24-hour periods between the two earliest timestamps of an array.
+
+    Null with fewer than two. Calendar midnights are not counted, so 23:50
+    to 00:10 the next day is 0.
+    """
+    t = F.sort_array(F.filter(_col(times), lambda x: x.isNotNull()))
+    first = F.unix_seconds(F.try_element_at(t, F.lit(1)))
+    second = F.unix_seconds(F.try_element_at(t, F.lit(2)))
+    return F.floor((second - first) / 86400).cast("long")
+
+
+def dummies(c: Column | str, levels: Sequence[str], baseline: str | None = None) -> list[Column]:
+    """One 0/1 column ``is_<level>`` per level except the baseline (null gives zeros)."""
+    x = _col(c)
+    return [
+        F.when(x == F.lit(v), 1).otherwise(0).alias(f"is_{v.lower()}") for v in levels if v != baseline
+    ]
+
+
+def log_positive(c: Column | str) -> Column:
+    """Natural log where the value is positive, else null."""
+    x = _col(c)
+    return F.when(x > 0, F.log(x.cast("double")))

@@ -193,3 +193,43 @@ def importances(model, features: Sequence[str], spark: SparkSession) -> DataFram
     return spark.createDataFrame(
         [(f, float(v), i + 1) for i, (f, v) in enumerate(rows)], "feature string, importance double, rank int"
     )
+
+
+def cross_validate(
+    folded: DataFrame,
+    label: str,
+    features: Sequence[str],
+    fit,
+    k: int,
+    keep: Sequence[str] = (),
+    with_auc: bool = True,
+) -> list[dict]:
+    """Fit on all folds but one and score the held-out fold, for each fold.
+
+    ``folded`` carries an integer ``fold`` column (see
+    :func:`threadlens.operators.sampling.stratified_folds`), so a fold's
+    training rows never include its test rows. ``fit`` takes the training
+    rows and returns an MLlib model. Returns one dict per fold with its size,
+    accuracy, precision, recall and (optionally) exact AUC.
+    """
+    out = []
+    for f in range(k):
+        model = fit(folded.filter(F.col("fold") != f))
+        test = folded.filter(F.col("fold") == f)
+        pred = predict_proba(model, test, [*keep, label], label, features).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            m = classification_metrics(pred, label, "predicted").first()
+            auc = exact_auc(pred, "prob", label) if with_auc else None
+        finally:
+            pred.unpersist()
+        out.append(
+            {
+                "fold": f,
+                "rows": m["rows"] if m else 0,
+                "accuracy": m["accuracy"] if m else 0.0,
+                "precision": m["precision"] if m else 0.0,
+                "recall": m["recall"] if m else 0.0,
+                "roc_auc": auc if auc is not None else 0.0,
+            }
+        )
+    return out

@@ -170,3 +170,34 @@ def with_group_share(df: DataFrame, count_col: str, by: Sequence[str], name: str
     """Add ``count / sum(count) over by`` to an already aggregated table."""
     w = Window.partitionBy(*by)
     return df.withColumn(name, F.col(count_col) / F.sum(count_col).over(w))
+
+
+def crosstab(df: DataFrame, row: str, col: str, values: Sequence | None = None) -> DataFrame:
+    """Contingency counts of ``row`` against ``col``, 0 in empty cells.
+
+    Pass ``values`` (the column levels) when known, so Spark need not find
+    them with an extra job.
+    """
+    g = df.groupBy(row)
+    g = g.pivot(col, list(values)) if values is not None else g.pivot(col)
+    out = g.count()
+    return out.fillna(0, [c for c in out.columns if c != row])
+
+
+def preview(df: DataFrame, n: int = 20, order: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a bounded top-n, not a full sort)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def top_k(df: DataFrame, score: str, k: int = 30, key: str | None = None) -> DataFrame:
+    """The ``k`` rows with the highest ``score``, ties broken by ``key``."""
+    order = [F.col(score).desc()] + ([F.col(key)] if key else [])
+    return df.orderBy(*order).limit(k)
+
+
+def union_cohorts(*dfs: DataFrame) -> DataFrame:
+    """Concatenate tables by column name, keeping duplicates; missing columns are null."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

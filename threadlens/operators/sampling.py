@@ -16,15 +16,28 @@ from pyspark.sql import functions as F
 from threadlens.functions.columns import unit_hash
 
 
-def bernoulli_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
-    """Rows whose key hashes below ``fraction``: a Bernoulli sample by key."""
+def bernoulli_sample(
+    df: DataFrame, key: str | None, fraction: float, salt: str = "sample", seed: int = 42
+) -> DataFrame:
+    """Rows whose key hashes below ``fraction``: a Bernoulli sample by key.
+
+    Without a key, Spark's seeded row sampler is used; that sample depends
+    on the partitioning, a keyed one does not.
+    """
+    if key is None:
+        return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
     return df.filter(unit_hash(salt, key) < F.lit(float(fraction)))
 
 
 def stratified_sample(
-    df: DataFrame, key: str, label: str, rates: Mapping[object, float], salt: str = "stratified"
+    df: DataFrame, key: str | None, label: str, rates: Mapping[object, float], salt: str = "stratified", seed: int = 42
 ) -> DataFrame:
-    """Rows kept at a fixed rate per class of ``label``; classes not listed are dropped."""
+    """Rows kept at a fixed rate per class of ``label``; classes not listed are dropped.
+
+    Without a key, Spark's seeded ``sampleBy`` is used.
+    """
+    if key is None:
+        return df.sampleBy(label, {k: float(v) for k, v in rates.items()}, seed=seed)
     u = unit_hash(salt, key)
     cond = F.lit(False)
     for cls, rate in rates.items():

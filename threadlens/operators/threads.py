@@ -134,12 +134,39 @@ def _first_post_struct(fields: Sequence[str]) -> Column:
     return F.min(F.struct("created_secs", "id", *fields)).alias("_first")
 
 
-def first_posts(posts_df: DataFrame, fields: Sequence[str] = ("subreddit", "parent_id")) -> DataFrame:
+def filter_community(comments: DataFrame, name: str) -> DataFrame:
+    """Comments of one community (exact, case-sensitive), before any aggregation."""
+    return comments.filter(F.col("subreddit") == F.lit(name))
+
+
+def filter_author(comments: DataFrame, name: str) -> DataFrame:
+    """Comments of one author (exact, case-sensitive)."""
+    return comments.filter(F.col("author") == F.lit(name))
+
+
+def first_posts(
+    posts_df: DataFrame, fields: Sequence[str] = ("subreddit", "parent_id"), ties: str = "first"
+) -> DataFrame:
     """Each author's earliest post, ties in the first second to the smaller id.
 
     Returns ``author``, ``first_post_id``, ``first_post_secs``,
     ``first_post_datetime`` and ``first_post_<field>`` for each requested field.
+    ``ties="all"`` instead keeps every post of the author's first second, one
+    row each (the group limit keeps only those rows per map task before the
+    shuffle).
     """
+    if ties == "all":
+        w = Window.partitionBy("author").orderBy("created_secs")
+        r = posts_df.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1)
+        return r.select(
+            "author",
+            F.col("id").alias("first_post_id"),
+            F.col("created_secs").alias("first_post_secs"),
+            seconds_to_timestamp("created_secs").alias("first_post_datetime"),
+            *[F.col(f).alias(f"first_post_{f}") for f in fields],
+        )
+    if ties != "first":
+        raise ValueError("ties must be 'first' or 'all'")
     g = posts_df.groupBy("author").agg(_first_post_struct(fields))
     return g.select(
         "author",

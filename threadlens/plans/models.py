@@ -81,18 +81,12 @@ def _folded(spark: SparkSession, folder: str, k: int) -> DataFrame:
 def retention_classifier_cv(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five-fold accuracy, precision, recall and AUC of the penalised return classifier."""
     t = _folded(spark, folder, k)
-    rows = []
-    for f in range(k):
-        train = t.filter(F.col("fold") != f)
-        test = t.filter(F.col("fold") == f)
-        model = models.penalised_logit(train, LABEL, PREDICTIVE, c=1.0)
-        pred = models.predict_proba(model, test, ["author", LABEL], LABEL, PREDICTIVE).persist()
-        m = models.classification_metrics(pred, LABEL, "predicted").first()
-        auc = models.exact_auc(pred, "prob", LABEL)
-        pred.unpersist()
-        rows.append((str(f), m["accuracy"], m["precision"], m["recall"], auc if auc is not None else 0.0))
-    mean = tuple(sum(r[i] for r in rows) / k for i in range(1, 5))
-    rows.append(("mean", *mean))
+    folds = models.cross_validate(
+        t, LABEL, PREDICTIVE, lambda train: models.penalised_logit(train, LABEL, PREDICTIVE, c=1.0), k, keep=["author"]
+    )
+    metrics = ["accuracy", "precision", "recall", "roc_auc"]
+    rows = [(str(r["fold"]), *[float(r[m]) for m in metrics]) for r in folds]
+    rows.append(("mean", *[sum(r[m] for r in folds) / k for m in metrics]))
     return spark.createDataFrame(rows, "fold string, accuracy double, precision double, recall double, roc_auc double")
 
 
@@ -131,13 +125,11 @@ def random_forest_importances(spark: SparkSession, folder: str) -> DataFrame:
 def random_forest_cv(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Three-fold accuracy of the random forest return model."""
     t = _folded(spark, folder, k)
-    rows = []
-    for f in range(k):
-        model = models.random_forest(t.filter(F.col("fold") != f), LABEL, FEATURES)
-        test = t.filter(F.col("fold") == f)
-        pred = models.predict_proba(model, test, ["author", LABEL], LABEL, FEATURES)
-        m = pred.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col(LABEL)).alias("ok")).first()
-        rows.append((f, m["n"], (m["ok"] / m["n"]) if m["n"] else 0.0))
+    folds = models.cross_validate(
+        t, LABEL, FEATURES, lambda train: models.random_forest(train, LABEL, FEATURES), k, keep=["author"],
+        with_auc=False,
+    )
+    rows = [(r["fold"], r["rows"], float(r["accuracy"])) for r in folds]
     return spark.createDataFrame(rows, "fold int, test_rows bigint, accuracy double")
 
 
