@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,24 +61,30 @@ class NaiveBayesText:
         S_ct the summed weight of selected term t in class c and V the number
         of selected terms. Weights are not renormalised after selection.
         """
-        labels = train.select(key, label)
-        weights = unit_term_weights(train, key, column, stems)
-        chosen = select_terms(weights, labels, key, label, k).select("term")
-        kept = weights.join(F.broadcast(chosen), "term", "left_semi").join(labels, key)
-        v = chosen.count()
-        sums = kept.groupBy("term").agg(
-            F.sum(F.when(~F.col(label), F.col("weight")).otherwise(0.0)).alias("s0"),
-            F.sum(F.when(F.col(label), F.col("weight")).otherwise(0.0)).alias("s1"),
-        )
-        grid = chosen.join(sums, "term", "left").fillna(0.0, ["s0", "s1"])
-        t0, t1 = grid.agg(F.sum("s0"), F.sum("s1")).first()
-        t0, t1 = float(t0 or 0.0), float(t1 or 0.0)
-        log_theta = grid.select(
-            "term",
-            F.log((F.col("s0") + 1.0) / F.lit(t0 + v)).alias("lt0"),
-            F.log((F.col("s1") + 1.0) / F.lit(t1 + v)).alias("lt1"),
-        )
-        n0, n1 = labels.agg(F.count_if(~F.col(label)), F.count_if(F.col(label))).first()
+        spark = train.sparkSession
+        labels = train.select(key, label).persist(StorageLevel.MEMORY_AND_DISK)
+        weights = unit_term_weights(train, key, column, stems).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            chosen_rows = select_terms(weights, labels, key, label, k).select("term").collect()
+            # At most k terms: a literal table, broadcast below.
+            chosen = spark.createDataFrame(chosen_rows, "term string")
+            v = len(chosen_rows)
+            kept = weights.join(F.broadcast(chosen), "term", "left_semi").join(labels, key)
+            sums = kept.groupBy("term").agg(
+                F.sum(F.when(~F.col(label), F.col("weight")).otherwise(0.0)).alias("s0"),
+                F.sum(F.when(F.col(label), F.col("weight")).otherwise(0.0)).alias("s1"),
+            )
+            grid = chosen.join(sums, "term", "left").fillna(0.0, ["s0", "s1"]).collect()
+            n0, n1 = labels.agg(F.count_if(~F.col(label)), F.count_if(F.col(label))).first()
+        finally:
+            weights.unpersist()
+            labels.unpersist()
+        t0 = sum(r["s0"] for r in grid)
+        t1 = sum(r["s1"] for r in grid)
+        theta = [
+            (r["term"], math.log((r["s0"] + 1.0) / (t0 + v)), math.log((r["s1"] + 1.0) / (t1 + v))) for r in grid
+        ]
+        log_theta = spark.createDataFrame(theta, "term string, lt0 double, lt1 double")
         n = n0 + n1
         prior = {False: math.log((n0 + 1) / (n + 2)), True: math.log((n1 + 1) / (n + 2))}
         return NaiveBayesText(log_theta, prior, stems)
