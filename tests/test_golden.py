@@ -175,3 +175,20 @@ def test_union_cohorts_keeps_duplicates(spark):
     b = spark.createDataFrame([("x",)], "author string")
     got = sorted((tuple(r) for r in union_cohorts(a, b, a).collect()), key=repr)
     assert got == [("x", 1), ("x", 1), ("x", None)]
+
+
+def test_long_history_positions_are_exact_across_slices(spark):
+    from threadlens.operators.threads import author_history_long
+
+    # Made-up posts: one busy author over many slices, ties within a second.
+    rows = [("hot", f"p{i:03d}", 1000 + (i * 7) % 95, "s", "t3_x", "t3_x", 1, "b") for i in range(300)]
+    rows += [("calm", "c1", 50, "s", "t3_x", "t3_x", 1, "b"), ("calm", "c0", 50, "s", "t3_x", "t3_x", 1, "b")]
+    df = spark.createDataFrame(
+        rows,
+        "author string, id string, created_secs long, subreddit string, link_id string, parent_id string, "
+        "ups long, body string",
+    )
+    got = {(r["author"], r["post_id"]): r["position"] for r in author_history_long(df, slice_seconds=10).collect()}
+    for author in ("hot", "calm"):
+        order = sorted((s, i) for a, i, s, *_ in rows if a == author)
+        assert [got[(author, i)] for _, i in order] == list(range(len(order)))

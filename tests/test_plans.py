@@ -7,7 +7,8 @@ import pytest
 LAZY = {
     "threads": [
         "user_pivot", "community_user_pivot", "first_posts", "reply_rollup", "busy_parents", "author_activity",
-        "author_history", "community_breadth", "distinct_authors", "repeat_authors", "author_posts",
+        "author_history", "author_history_long", "community_breadth", "distinct_authors", "repeat_authors",
+        "author_posts",
         "community_activity", "comments_with_replies", "author_corpus", "user_timelines",
     ],
     "reports": [

@@ -429,3 +429,32 @@ def user_timelines(versions: DataFrame, links: DataFrame | None = None) -> DataF
             ),
         ).alias("comments"),
     )
+
+
+def author_history_long(posts_df: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Each author's posts as rows with their 0-based ``position`` in (time, id) order.
+
+    The long form of :func:`author_history`, safe for an author who holds a
+    large share of all posts: positions are exact, yet no task ever holds a
+    whole author. Posts are cut into time slices of ``slice_seconds``; rows
+    are numbered within (author, slice) and shifted by the author's posts in
+    earlier slices, taken from a table of one row per (author, slice).
+    """
+    keyed = posts_df.withColumn("_s", F.floor(F.col("created_secs") / F.lit(slice_seconds)))
+    counts = keyed.groupBy("author", "_s").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("author").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("author", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("author", "_s").orderBy("created_secs", "id")
+    numbered = keyed.withColumn("_i", F.row_number().over(local) - 1)
+    out = numbered.join(offsets, ["author", "_s"])
+    return out.select(
+        "author",
+        (F.col("_off") + F.col("_i")).cast("long").alias("position"),
+        F.col("id").alias("post_id"),
+        seconds_to_timestamp("created_secs").alias("post_datetime"),
+        "subreddit",
+        "link_id",
+        "parent_id",
+        "ups",
+        "body",
+    )

@@ -16,6 +16,10 @@ from threadlens.session import new_work_dir, read_table, use_utc
 from threadlens.sources.files import read_csv, write_csv
 
 
+# Largest keyword list the stand-in scorer ships to the executors.
+MAX_LEXICON_ROWS = 1_000_000
+
+
 def _firsts(spark: SparkSession, folder: str, fields=("body",)) -> DataFrame:
     p = threads.posts(versions(spark, folder, ["author", *fields]))
     return threads.author_summary(p, fields=list(fields))
@@ -61,7 +65,11 @@ def hosted_leaning_scores(spark: SparkSession, folder: str, scorer=None, batch_s
     """
     if scorer is None:
         lex = read_table(spark, folder, "leaning_lexicon").select("term", "leaning", "weight")
-        scorer = leaning.lexicon_scorer([tuple(r) for r in lex.collect()])
+        # The stand-in scorer ships the lexicon to every task, so it must be small.
+        rows = lex.limit(MAX_LEXICON_ROWS + 1).collect()
+        if len(rows) > MAX_LEXICON_ROWS:
+            raise ValueError(f"leaning_lexicon has more than {MAX_LEXICON_ROWS} rows; pass a scorer instead")
+        scorer = leaning.lexicon_scorer([tuple(r) for r in rows])
     firsts = _firsts(spark, folder).select("author", "first_post_id", F.col("first_post_body").alias("body"))
     scored = leaning.score_in_batches(firsts, "body", scorer, batch_size)
     return scored.select("author", "first_post_id", "scores", "leaning")

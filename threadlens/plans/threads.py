@@ -58,6 +58,17 @@ def author_history(spark: SparkSession, folder: str) -> DataFrame:
     return threads.author_history(threads.posts(versions(spark, folder, cols)))
 
 
+def author_history_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's comments as one row each, with their position in (time, id) order.
+
+    The long form of the history: positions are computed without gathering an
+    author in one task, so it stays balanced for placeholder accounts that
+    hold a large share of the dump.
+    """
+    cols = ["author", "subreddit", "link_id", "parent_id", "ups", "body"]
+    return threads.author_history_long(threads.posts(versions(spark, folder, cols)))
+
+
 def community_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct communities each author commented in."""
     return threads.community_breadth(threads.posts(versions(spark, folder, ["author", "subreddit"])))
@@ -185,6 +196,12 @@ SELECT author, list(id ORDER BY secs, id) AS post_ids,
 FROM posts GROUP BY author
 """
 
+AUTHOR_HISTORY_LONG_SQL = base_sql() + f"""
+SELECT author, row_number() OVER (PARTITION BY author ORDER BY secs, id) - 1 AS position, id AS post_id,
+       {ts("secs")} AS post_datetime, subreddit, link_id, parent_id, ups, body
+FROM posts
+"""
+
 COMMUNITY_BREADTH_SQL = base_sql() + """
 SELECT author, count(DISTINCT subreddit) AS total_subreddits FROM posts GROUP BY author
 """
