@@ -103,3 +103,22 @@ def test_stream_merge_moves_a_recrawled_comment_and_survives_replay(spark, tmp_d
     got = {r["author"]: r["total_posts"] for r in stream.rollup_table(spark, tmp_dir, "author_activity").collect()}
     assert got == {"alice": 1, "[deleted]": 1}
     assert stream.current_versions(spark, tmp_dir).count() == 2
+
+
+def test_author_lookup_follows_the_latest_crawl(spark, tmp_dir):
+    from threadlens.plans import threads
+
+    # Made-up crawls: c1 loses its author on re-crawl, c2 gains it, c3 stays.
+    crawls = _crawl(
+        spark,
+        [
+            {"id": "c1", "author": "quotewrangler", "created_utc": "1230000000", "retrieved_on": 1, "body": "a"},
+            {"id": "c1", "author": "[deleted]", "created_utc": "1230000000", "retrieved_on": 2, "body": "a"},
+            {"id": "c2", "author": "[deleted]", "created_utc": "1230000100", "retrieved_on": 1, "body": "b"},
+            {"id": "c2", "author": "quotewrangler", "created_utc": "1230000100", "retrieved_on": 2, "body": "b"},
+            {"id": "c3", "author": "quotewrangler", "created_utc": " 1230000200 ", "retrieved_on": 1, "body": None},
+        ],
+    )
+    crawls.write.parquet(f"{tmp_dir}/comments.parquet")
+    got = sorted(r["id"] for r in threads.author_posts(spark, tmp_dir).collect())
+    assert got == ["c2", "c3"]

@@ -89,9 +89,13 @@ def author_posts(spark: SparkSession, folder: str, author: str = AUTHOR) -> Data
 
     The author is matched on the latest version of each comment, so a comment
     whose later crawl shows another author (for example ``[deleted]``) is not
-    listed under the old name.
+    listed under the old name. Only comments with at least one crawl under
+    that name can qualify, so those ids are found first with a filter pushed
+    into the scan, and only their crawls are de-duplicated.
     """
-    v = versions(spark, folder, ["author", "body"])
+    raw = comments(spark, folder).select("id", "author", "created_utc", "retrieved_on", "body")
+    candidates = threads.filter_author(raw, author).select("id").distinct()
+    v = threads.comment_versions(raw.join(candidates, "id", "left_semi"))
     return threads.author_posts(v, author)
 
 
