@@ -20,11 +20,18 @@ def test_upsert_is_idempotent_and_order_free(spark, sf0001, tmp_dir):
     for order, name in [([0, 1, 2, 1], "a"), ([2, 0, 1, 0, 2], "b")]:
         path = f"{tmp_dir}/{name}"
         for i in order:
-            tables.upsert_latest_versions(spark, parts[i], path, buckets=8)
+            tables.upsert_latest_versions(spark, parts[i], path, width=64)
         got = _rows(tables.read_keyed(spark, path, "id").select(*COMMENT_COLUMNS))
         assert got == want
 
 
+def test_id_ranges_follow_the_id_order(spark):
+    df = spark.createDataFrame([("0",), ("zz",), ("10",), ("a-b",), ("ZZ",)], "id string")
+    got = {r["id"]: r["b"] for r in df.select("id", tables.id_range_of("id", width=36).alias("b")).collect()}
+    assert got["0"] == 0 and got["10"] == 1 and got["zz"] == 35
+    assert got["a-b"] < 0 and got["ZZ"] < 0
+
+
 def test_replace_keys_can_empty_a_bucket(spark, tmp_dir):
     path = f"{tmp_dir}/t"
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")

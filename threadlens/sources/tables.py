@@ -1,8 +1,11 @@
 """Keyed Parquet tables that are updated in place: upserts and key merges.
 
-A table is Parquet partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-An update rewrites only the buckets its keys fall in, with Spark's dynamic
-partition overwrite, so a small batch touches a small part of a large table.
+A table is Parquet partitioned by a ``bucket`` computed from its key. An
+update rewrites only the buckets its keys fall in, with Spark's dynamic
+partition overwrite. Derived tables use hash buckets. The current-version
+table uses ranges of the comment id instead: ids are issued in sequence, so
+a batch of new comments falls in the newest ranges and only those are
+rewritten, however large the table.
 The rewritten buckets are first written to the checkpoint folder, which cuts
 the read of the table from the write over it; re-running an update after a
 failure gives the same table, so updates are idempotent.
@@ -21,8 +24,29 @@ from threadlens.session import reliable_checkpoint
 BUCKETS = 64
 
 
+# Comment ids per partition of the current-version table.
+ID_RANGE = 1_000_000
+
+
 def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    """Hash bucket of a key, 0 .. buckets-1."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
+
+
+def id_range_of(key: str, width: int = ID_RANGE, buckets: int = BUCKETS):
+    """Range of a base-36 id (``width`` ids per range), from 0 upwards.
+
+    Keys that are not short base-36 numbers fall in negative hash buckets,
+    so every key has a place; only locality, never correctness, depends on
+    the id format.
+    """
+    k = F.col(key)
+    n = F.conv(k, 36, 10).cast("long")
+    return (
+        F.when(k.rlike("^[0-9a-z]{1,12}$"), F.floor(n / F.lit(width)))
+        .otherwise(F.lit(-1) - F.pmod(F.xxhash64(k), F.lit(buckets)))
+        .cast("long")
+    )
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -53,33 +77,45 @@ def merge_by_key(
     key: str,
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = BUCKETS,
+    partition=None,
 ) -> None:
     """Bring ``rows`` into the table: for every bucket they touch, the new
     content is ``combine(existing rows of that bucket + rows)``.
 
     ``combine`` receives rows without the bucket column and must return one
-    row per key (for example, the latest version of each key).
+    row per key (for example, the latest version of each key). ``partition``
+    maps the key column name to the bucket column (hash buckets by default).
     """
-    keyed = rows.withColumn("bucket", bucket_of(key, buckets))
+    part = partition or (lambda k: bucket_of(k, buckets))
+    keyed = rows.withColumn("bucket", part(key))
     if not table_exists(spark, path):
         # Nothing is read from the path, so no checkpoint is needed before writing.
-        _write_buckets(combine(keyed.drop("bucket")).withColumn("bucket", bucket_of(key, buckets)), path)
+        _write_buckets(combine(keyed.drop("bucket")).withColumn("bucket", part(key)), path)
         return
     touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
         return
     existing = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
     merged = combine(existing.drop("bucket").unionByName(keyed.drop("bucket"), allowMissingColumns=True))
-    merged = reliable_checkpoint(merged.withColumn("bucket", bucket_of(key, buckets)))
+    merged = reliable_checkpoint(merged.withColumn("bucket", part(key)))
     _write_buckets(merged, path)
 
 
-def upsert_latest_versions(spark: SparkSession, batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def upsert_latest_versions(spark: SparkSession, batch: DataFrame, path: str, width: int = ID_RANGE) -> None:
     """Merge comment crawls into the current-version table: the greatest ``retrieved_on`` wins.
 
     Applying batches in any order, or one batch twice, gives the same table.
+    The table is partitioned by id range (``width`` ids each), so a batch
+    rewrites only the ranges of the ids it carries.
     """
-    merge_by_key(spark, path, batch, "id", latest_versions, buckets)
+    merge_by_key(spark, path, batch, "id", latest_versions, partition=lambda k: id_range_of(k, width))
+
+
+def read_versions_of(spark: SparkSession, path: str, ids: DataFrame, width: int = ID_RANGE) -> DataFrame:
+    """Current versions of the given ids, reading only the id ranges they fall in."""
+    ranges = [r[0] for r in ids.select(id_range_of("id", width)).distinct().collect()]
+    current = spark.read.parquet(path).filter(F.col("bucket").isin(ranges) & F.col("id").isNotNull())
+    return current.drop("bucket").join(ids.select("id"), "id", "left_semi")
 
 
 def replace_keys(

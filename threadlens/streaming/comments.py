@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import threads
 from threadlens.schemas import COMMENTS
-from threadlens.sources.tables import read_keyed, replace_keys, table_exists, upsert_latest_versions
+from threadlens.sources.tables import (
+    read_keyed,
+    read_versions_of,
+    replace_keys,
+    table_exists,
+    upsert_latest_versions,
+)
 
 # A derived table: name, key column, and how to compute its rows from versions.
 Rollup = tuple[str, str, Callable[[DataFrame], DataFrame]]
@@ -70,8 +76,7 @@ def merge_batch(
         if rollups and not table_exists(spark, touched_path + "/_SUCCESS"):
             touched = batch.select(*keys)
             if table_exists(spark, versions_path):
-                ids = batch.select("id").distinct()
-                old = read_keyed(spark, versions_path, "id").join(ids, "id", "left_semi")
+                old = read_versions_of(spark, versions_path, batch.select("id").distinct())
                 touched = touched.unionByName(old.select(*keys))
             touched.distinct().write.mode("overwrite").parquet(touched_path)
         upsert_latest_versions(spark, batch, versions_path)
