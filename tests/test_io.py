@@ -103,12 +103,16 @@ def test_stream_merge_moves_a_recrawled_comment_and_survives_replay(spark, tmp_d
         ],
     )
     second = _crawl(spark, [{"id": "c1", "author": "[deleted]", "created_utc": "1230000000", "retrieved_on": 2}])
-    chosen = [stream.ROLLUPS["author_activity"]]
+    chosen = ["author_activity", "first_posts", "reply_rollup"]
     stream.merge_batch(spark, first, tmp_dir, chosen, epoch_id=0)
     stream.merge_batch(spark, second, tmp_dir, chosen, epoch_id=1)
     stream.merge_batch(spark, second, tmp_dir, chosen, epoch_id=1)
     got = {r["author"]: r["total_posts"] for r in stream.rollup_table(spark, tmp_dir, "author_activity").collect()}
     assert got == {"alice": 1, "[deleted]": 1}
+    firsts = {r["author"]: r["first_post_id"] for r in stream.rollup_table(spark, tmp_dir, "first_posts").collect()}
+    assert firsts == {"alice": "c2", "[deleted]": "c1"}
+    replies = stream.rollup_table(spark, tmp_dir, "reply_rollup").collect()
+    assert [(r["parent_id"], r["total_responses"]) for r in replies] == [("t3_x", 2)]
     assert stream.current_versions(spark, tmp_dir).count() == 2
 
 

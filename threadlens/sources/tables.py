@@ -56,7 +56,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
+def write_buckets(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,7 +90,7 @@ def merge_by_key(
     keyed = rows.withColumn("bucket", part(key))
     if not table_exists(spark, path):
         # Nothing is read from the path, so no checkpoint is needed before writing.
-        _write_buckets(combine(keyed.drop("bucket")).withColumn("bucket", part(key)), path)
+        write_buckets(combine(keyed.drop("bucket")).withColumn("bucket", part(key)), path)
         return
     touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
@@ -98,7 +98,7 @@ def merge_by_key(
     existing = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
     merged = combine(existing.drop("bucket").unionByName(keyed.drop("bucket"), allowMissingColumns=True))
     merged = reliable_checkpoint(merged.withColumn("bucket", part(key)))
-    _write_buckets(merged, path)
+    write_buckets(merged, path)
 
 
 def upsert_latest_versions(spark: SparkSession, batch: DataFrame, path: str, width: int = ID_RANGE) -> None:
@@ -129,7 +129,7 @@ def replace_keys(
     t = touched.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
     f = fresh.withColumn("bucket", bucket_of(key, buckets))
     if not table_exists(spark, path):
-        _write_buckets(f, path)
+        write_buckets(f, path)
         return
     buckets_hit = [r[0] for r in t.select("bucket").distinct().collect()]
     if not buckets_hit:
@@ -140,4 +140,4 @@ def replace_keys(
     # rows are all removed is still rewritten, as empty.
     markers = t.select("bucket").distinct()
     out = reliable_checkpoint(kept.unionByName(f).unionByName(markers, allowMissingColumns=True))
-    _write_buckets(out, path)
+    write_buckets(out, path)

@@ -2,92 +2,265 @@
 
 New dump files are read as a file stream. Each micro-batch is merged into
 the current-version table by id (latest crawl wins) through ``foreachBatch``,
-and the per-author and per-parent tables that depend on it are recomputed
-for the keys the batch touched: the batch's own keys and those of the
-versions it replaced, so a re-crawl that changes a comment's author or
-votes moves it between keys instead of being counted twice.
-
-Nothing is dropped for lateness: the tables are exact for every row seen.
-Progress lives in the checkpoint; a restart resumes from it, and because
-every merge is idempotent a micro-batch re-run after a failure changes
-nothing.
+and the per-author and per-parent tables that depend on it are updated from
+the batch's changes only:
+
+* the versions the batch replaces are written under the batch's epoch before
+  the upsert, and the versions it brings in are read back after it, both
+  from the id ranges of the batch only;
+* each change becomes a delta per key: a new comment adds to its author and
+  parent, a re-crawl retracts the old version and adds the new one, so a
+  re-crawl that changes an author or votes moves the comment between keys
+  instead of counting it twice;
+* counts and vote sums merge by addition. A first or last time needs a look
+  at the current versions only when a retraction removes a key's current
+  first or last post, which is rare; only those keys are recomputed.
+
+Every rollup row carries the last epoch merged into it, so replaying a
+micro-batch after a failure changes nothing. Nothing is dropped for
+lateness: the tables are exact for every row seen. Progress lives in the
+stream checkpoint; a restart resumes from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import threads
+from threadlens.functions.columns import epoch_seconds, seconds_to_timestamp
 from threadlens.schemas import COMMENTS
+from threadlens.session import reliable_checkpoint
 from threadlens.sources.tables import (
+    bucket_of,
     read_keyed,
     read_versions_of,
-    replace_keys,
     table_exists,
     upsert_latest_versions,
+    write_buckets,
 )
 
-# A derived table: name, key column, and how to compute its rows from versions.
-Rollup = tuple[str, str, Callable[[DataFrame], DataFrame]]
+VERSION_COLUMNS = [f.name for f in COMMENTS.fields]
+
+
+def _posts(versions: DataFrame) -> DataFrame:
+    """``(id, author, secs)`` of the versions that are posts (author and valid time)."""
+    p = versions.select("id", "author", epoch_seconds("created_utc").alias("secs"))
+    return p.filter(F.col("author").isNotNull() & F.col("secs").isNotNull())
+
 
+def changes(prior: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(removed, added): the versions a batch replaced, and the versions it brought in."""
+    n = new.select("id", F.col("retrieved_on").alias("_new_r"))
+    p = prior.select("id", F.col("retrieved_on").alias("_old_r"))
+    removed = prior.join(n, "id").filter(F.col("retrieved_on") != F.col("_new_r")).drop("_new_r")
+    added = new.join(p, "id", "left").filter(
+        F.col("_old_r").isNull() | (F.col("_old_r") != F.col("retrieved_on"))
+    ).drop("_old_r")
+    return removed, added
 
-def author_activity_rows(versions: DataFrame) -> DataFrame:
-    return threads.author_activity(threads.posts(threads.with_times(versions)))
 
+def _merge(
+    spark: SparkSession,
+    path: str,
+    key: str,
+    delta: DataFrame,
+    epoch: int,
+    values: list[tuple[str, Column]],
+    keep: Column,
+    again: Column | None = None,
+    rebuild: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Merge per-key deltas into the rollup table at ``path`` (hash buckets of ``key``).
 
-def reply_count_rows(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("parent_id").agg(
-        F.count(F.lit(1)).alias("total_responses"),
-        F.avg("ups").alias("avg_response_ups"),
-        F.avg("downs").alias("avg_response_downs"),
+    ``values`` are the stored columns computed from the existing row
+    (``e_<column>``) and the delta (``d_<column>``). Keys whose row already
+    carries this epoch keep it. Keys where ``again`` holds are rebuilt with
+    ``rebuild``, and rows failing ``keep`` (nothing left) are removed.
+    """
+    d = delta.select(key, *[F.col(c).alias(f"d_{c}") for c in delta.columns if c != key])
+    d = d.withColumn("bucket", bucket_of(key)).withColumn("_d", F.lit(True)).persist()
+    try:
+        _merge_into(spark, path, key, d, epoch, values, keep, again, rebuild)
+    finally:
+        d.unpersist()
+
+
+def _merge_into(spark, path, key, d, epoch, values, keep, again, rebuild) -> None:
+    hit = [r[0] for r in d.select("bucket").distinct().collect()]
+    if not hit:
+        return
+    existing = spark.read.parquet(path).filter(F.col("bucket").isin(hit) & F.col(key).isNotNull())
+    existing = existing.select(
+        key, "bucket", *[F.col(c).alias(f"e_{c}") for c in existing.columns if c not in (key, "bucket")]
+    )
+    j = existing.join(d, [key, "bucket"], "full_outer")
+    fresh = F.col("_d").isNotNull() & ~F.coalesce(F.col("e_epoch") >= F.lit(epoch), F.lit(False))
+    redo = F.coalesce(fresh & again, F.lit(False)) if again is not None else F.lit(False)
+    out = j.select(
+        key,
+        "bucket",
+        *[F.when(fresh, v).otherwise(F.col(f"e_{n}")).alias(n) for n, v in values],
+        F.when(fresh, F.lit(epoch)).otherwise(F.col("e_epoch")).cast("long").alias("epoch"),
+        redo.alias("_again"),
     )
+    result = out.filter(~F.col("_again")).filter(keep).drop("_again")
+    if rebuild is not None:
+        rebuilt = rebuild(out.filter(F.col("_again")).select(key))
+        rebuilt = rebuilt.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("bucket", bucket_of(key))
+        result = result.unionByName(rebuilt.select(*result.columns))
+    # One marker row (null key) per touched bucket, so an emptied bucket is rewritten empty.
+    markers = spark.createDataFrame([(b,) for b in hit], "bucket long")
+    write_buckets(reliable_checkpoint(result.unionByName(markers, allowMissingColumns=True)), path)
+
+
+def _first_write(path: str, rows: DataFrame, key: str, epoch: int) -> None:
+    rows = rows.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("bucket", bucket_of(key))
+    write_buckets(rows, path)
+
+
+# ---------------------------------------------------------------- rollups
+
+
+def _reply_rollup(spark, table_dir, removed, added, epoch, current) -> None:
+    """Per parent id: reply count and sums and counts of non-null votes."""
 
+    def contrib(df: DataFrame, sign: int) -> DataFrame:
+        s = F.lit(sign).cast("long")
+        return df.select(
+            "parent_id",
+            s.alias("n"),
+            (F.coalesce("ups", F.lit(0)) * s).alias("su"),
+            (F.col("ups").isNotNull().cast("long") * s).alias("nu"),
+            (F.coalesce("downs", F.lit(0)) * s).alias("sd"),
+            (F.col("downs").isNotNull().cast("long") * s).alias("nd"),
+        )
 
-def first_post_rows(versions: DataFrame) -> DataFrame:
-    f = threads.first_posts(threads.posts(threads.with_times(versions)), fields=[])
-    return f.select("author", "first_post_id", "first_post_datetime")
+    c = contrib(added, 1).unionByName(contrib(removed, -1))
+    delta = c.groupBy("parent_id").agg(*[F.sum(x).alias(x) for x in ["n", "su", "nu", "sd", "nd"]])
+    path = f"{table_dir}/reply_rollup"
+    stored = {"total_responses": "n", "sum_ups": "su", "n_ups": "nu", "sum_downs": "sd", "n_downs": "nd"}
+    if not table_exists(spark, path):
+        first = delta.filter(F.col("n") > 0).select("parent_id", *[F.col(d).alias(s) for s, d in stored.items()])
+        _first_write(path, first, "parent_id", epoch)
+        return
+    values = [
+        (s, (F.coalesce(F.col(f"e_{s}"), F.lit(0)) + F.coalesce(F.col(f"d_{d}"), F.lit(0))).cast("long"))
+        for s, d in stored.items()
+    ]
+    _merge(spark, path, "parent_id", delta, epoch, values, F.col("total_responses") > 0)
 
 
-ROLLUPS: dict[str, Rollup] = {
-    "author_activity": ("author_activity", "author", author_activity_rows),
-    "reply_rollup": ("reply_rollup", "parent_id", reply_count_rows),
-    "first_posts": ("first_posts", "author", first_post_rows),
+def _author_delta(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Per author: posts added and retracted, with their times; same-author same-time re-crawls cancel."""
+    r, a = _posts(removed), _posts(added)
+    r, a = r.join(a, ["id", "author", "secs"], "left_anti"), a.join(r, ["id", "author", "secs"], "left_anti")
+    adds = a.groupBy("author").agg(
+        F.count(F.lit(1)).alias("na"),
+        F.min("secs").alias("mina"),
+        F.max("secs").alias("maxa"),
+        F.min(F.struct("secs", "id")).alias("firsta"),
+    )
+    rems = r.groupBy("author").agg(
+        F.count(F.lit(1)).alias("nr"),
+        F.min("secs").alias("minr"),
+        F.max("secs").alias("maxr"),
+        F.collect_list(F.struct("secs", "id")).alias("gone"),
+    )
+    return adds.join(rems, "author", "full_outer")
+
+
+def _activity_rows(p: DataFrame) -> DataFrame:
+    return p.groupBy("author").agg(
+        F.min("secs").alias("first_secs"), F.max("secs").alias("last_secs"), F.count(F.lit(1)).alias("total_posts")
+    )
+
+
+def _first_rows(p: DataFrame) -> DataFrame:
+    g = p.groupBy("author").agg(F.min(F.struct("secs", "id")).alias("_f"))
+    return g.select("author", F.col("_f.secs").alias("first_secs"), F.col("_f.id").alias("first_post_id"))
+
+
+def _author_table(name: str, rows: Callable[[DataFrame], DataFrame]):
+    def merge(spark, table_dir, removed, added, epoch, current) -> None:
+        delta = _author_delta(removed, added)
+        path = f"{table_dir}/{name}"
+
+        def rebuild(keys: DataFrame) -> DataFrame:
+            return rows(_posts(current).join(keys, "author", "left_semi"))
+
+        if not table_exists(spark, path):
+            _first_write(path, rebuild(delta.select("author")), "author", epoch)
+            return
+        nr = F.coalesce(F.col("d_nr"), F.lit(0))
+        if name == "author_activity":
+            values = [
+                ("first_secs", F.least(F.col("e_first_secs"), F.col("d_mina"))),
+                ("last_secs", F.greatest(F.col("e_last_secs"), F.col("d_maxa"))),
+                (
+                    "total_posts",
+                    (F.coalesce(F.col("e_total_posts"), F.lit(0)) + F.coalesce(F.col("d_na"), F.lit(0)) - nr).cast(
+                        "long"
+                    ),
+                ),
+            ]
+            keep = F.col("total_posts") > 0
+            # A retraction at either end of the span needs a fresh look at the author's posts.
+            again = (nr > 0) & ((F.col("d_minr") <= F.col("e_first_secs")) | (F.col("d_maxr") >= F.col("e_last_secs")))
+        else:
+            current_first = F.when(
+                F.col("e_first_post_id").isNotNull(),
+                F.struct(F.col("e_first_secs").alias("secs"), F.col("e_first_post_id").alias("id")),
+            )
+            best = F.least(current_first, F.col("d_firsta"))
+            values = [("first_secs", best["secs"]), ("first_post_id", best["id"])]
+            keep = F.col("first_post_id").isNotNull()
+            again = (nr > 0) & F.coalesce(F.array_contains(F.col("d_gone"), current_first), F.lit(False))
+        _merge(spark, path, "author", delta, epoch, values, keep, again, rebuild)
+
+    return merge
+
+
+# Rollup name -> (key, merge of one micro-batch's changes).
+ROLLUPS: dict[str, tuple[str, Callable]] = {
+    "author_activity": ("author", _author_table("author_activity", _activity_rows)),
+    "reply_rollup": ("parent_id", _reply_rollup),
+    "first_posts": ("author", _author_table("first_posts", _first_rows)),
 }
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[Rollup], epoch_id: int = 0
+    spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[str] = (), epoch_id: int = 0
 ) -> None:
-    """Merge one micro-batch into ``table_dir/versions`` and refresh the rollups.
-
-    The keys a batch touches (its own and those of the versions it replaces)
-    are written under the batch's epoch before the upsert, so a replay of a
-    batch that failed half-way refreshes the same keys even though the old
-    versions are gone by then.
-    """
+    """Merge one micro-batch into ``table_dir/versions`` and bring the named rollups up to date."""
     versions_path = f"{table_dir}/versions"
-    touched_path = f"{table_dir}/_touched/epoch={epoch_id}"
-    keys = sorted({key for _, key, _ in rollups})
-    batch = batch.persist()
+    prior_path = f"{table_dir}/_prior/epoch={epoch_id}"
+    batch = batch.select(*VERSION_COLUMNS).persist()
     try:
-        if rollups and not table_exists(spark, touched_path + "/_SUCCESS"):
-            touched = batch.select(*keys)
+        ids = batch.select("id").distinct()
+        if rollups and not table_exists(spark, prior_path + "/_SUCCESS"):
             if table_exists(spark, versions_path):
-                old = read_versions_of(spark, versions_path, batch.select("id").distinct())
-                touched = touched.unionByName(old.select(*keys))
-            touched.distinct().write.mode("overwrite").parquet(touched_path)
+                prior = read_versions_of(spark, versions_path, ids)
+            else:
+                prior = batch.limit(0)
+            prior.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(prior_path)
         upsert_latest_versions(spark, batch, versions_path)
         if not rollups:
             return
+        prior = spark.read.parquet(prior_path)
+        # The version table is not rewritten again within this batch, so a
+        # persisted read (recomputable if an executor is lost) is enough here.
+        new = read_versions_of(spark, versions_path, ids)
+        removed, added = (x.persist() for x in changes(prior, new))
         current = read_keyed(spark, versions_path, "id")
-        recorded = spark.read.parquet(touched_path)
-        for name, key, compute in rollups:
-            touched = recorded.select(key).filter(F.col(key).isNotNull()).distinct()
-            affected = current.join(touched, key, "left_semi")
-            replace_keys(spark, f"{table_dir}/{name}", compute(affected), touched, key)
+        try:
+            for name in rollups:
+                _, merge = ROLLUPS[name]
+                merge(spark, table_dir, removed, added, epoch_id, current)
+        finally:
+            removed.unpersist()
+            added.unpersist()
     finally:
         batch.unpersist()
 
@@ -112,7 +285,7 @@ def start_ingest(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source)
-    chosen = [ROLLUPS[r] for r in rollups]
+    chosen = list(rollups)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge_batch(batch.sparkSession, batch, table_dir, chosen, epoch_id)
@@ -124,10 +297,25 @@ def start_ingest(
 
 def current_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-version table maintained by the stream, in dump column order."""
-    return read_keyed(spark, f"{table_dir}/versions", "id").select(*[f.name for f in COMMENTS.fields])
+    return read_keyed(spark, f"{table_dir}/versions", "id").select(*VERSION_COLUMNS)
 
 
 def rollup_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """A derived table maintained by the stream."""
-    _, key, _ = ROLLUPS[name]
-    return read_keyed(spark, f"{table_dir}/{name}", key)
+    """A derived table maintained by the stream, in its reporting columns."""
+    key, _ = ROLLUPS[name]
+    t = read_keyed(spark, f"{table_dir}/{name}", key)
+    if name == "author_activity":
+        return t.select(
+            "author",
+            seconds_to_timestamp("first_secs").alias("first_post_datetime"),
+            seconds_to_timestamp("last_secs").alias("last_post_datetime"),
+            "total_posts",
+        )
+    if name == "first_posts":
+        return t.select("author", "first_post_id", seconds_to_timestamp("first_secs").alias("first_post_datetime"))
+    return t.select(
+        "parent_id",
+        "total_responses",
+        F.try_divide(F.col("sum_ups").cast("double"), F.col("n_ups")).alias("avg_response_ups"),
+        F.try_divide(F.col("sum_downs").cast("double"), F.col("n_downs")).alias("avg_response_downs"),
+    )
