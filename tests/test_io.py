@@ -133,3 +133,29 @@ def test_author_lookup_follows_the_latest_crawl(spark, tmp_dir):
     crawls.write.parquet(f"{tmp_dir}/comments.parquet")
     got = sorted(r["id"] for r in threads.author_posts(spark, tmp_dir).collect())
     assert got == ["c2", "c3"]
+
+
+def test_raw_lines_json_arrays_and_class_folders(spark, tmp_dir):
+    import json
+    import os
+
+    # Made-up records for the test.
+    records = [{"author": "a", "total_posts": 1}, {"author": "b", "total_posts": 5}]
+    os.makedirs(f"{tmp_dir}/arr")
+    with open(f"{tmp_dir}/arr/users.json", "w") as f:
+        json.dump(records, f, indent=2)
+    arr = files.read_json_array(spark, f"{tmp_dir}/arr", "author string, total_posts long")
+    assert sorted(tuple(r) for r in arr.collect()) == [("a", 1), ("b", 5)]
+    assert files.read_lines(spark, f"{tmp_dir}/arr").count() == len(json.dumps(records, indent=2).splitlines())
+
+    labelled = arr.withColumn("multi_post", F.col("total_posts") > 1)
+    files.write_by_class(labelled, "multi_post", f"{tmp_dir}/classes")
+    assert os.path.isdir(f"{tmp_dir}/classes/multi_post=false") and os.path.isdir(f"{tmp_dir}/classes/multi_post=true")
+    back = spark.read.schema("author string, total_posts long, multi_post boolean").json(f"{tmp_dir}/classes")
+    assert sorted((r["author"], r["multi_post"]) for r in back.collect()) == [("a", False), ("b", True)]
+
+
+def test_sql_over_named_tables(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 2)], "author string, n int")
+    out = files.sql(spark, "SELECT author FROM users WHERE n > 1", users=a)
+    assert [r[0] for r in out.collect()] == ["y"]
