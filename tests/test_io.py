@@ -159,3 +159,20 @@ def test_sql_over_named_tables(spark):
     a = spark.createDataFrame([("x", 1), ("y", 2)], "author string, n int")
     out = files.sql(spark, "SELECT author FROM users WHERE n > 1", users=a)
     assert [r[0] for r in out.collect()] == ["y"]
+
+
+def test_malformed_dump_lines_are_quarantined_with_their_text(spark, sf0001, tmp_dir):
+    import os
+
+    from threadlens.sources.ingest import ingest_comments
+
+    c = read_table(spark, sf0001, "comments").select(*COMMENT_COLUMNS)
+    c.write.json(f"{tmp_dir}/dump")
+    # Made-up broken lines for the test.
+    with open(os.path.join(f"{tmp_dir}/dump", "broken.json"), "w") as f:
+        f.write('{"id": "zz1", "author": \n')
+        f.write("not json at all\n")
+    got = ingest_comments(spark, f"{tmp_dir}/dump", f"{tmp_dir}/ok", f"{tmp_dir}/bad")
+    assert got.count() == c.dropDuplicates(["id", "retrieved_on"]).count()
+    bad = spark.read.parquet(f"{tmp_dir}/bad").filter(F.col("problem") == "malformed")
+    assert {r["_raw_line"].strip() for r in bad.collect()} == {'{"id": "zz1", "author":', "not json at all"}

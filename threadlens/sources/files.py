@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from threadlens.schemas import COMMENTS, SENTIMENT_CORPUS, USERS
 
@@ -25,15 +25,23 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def read_comments(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = COMMENTS
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | None = COMMENTS,
+    raw_line_column: str | None = None,
 ) -> DataFrame:
     """Comment dump as JSON lines, plain or compressed, under a fixed schema.
 
     ``created_utc`` is read as text, so both ``123`` and ``"123"`` survive and
-    validation happens later. ``schema=None`` infers the schema instead.
+    validation happens later. ``schema=None`` infers the schema instead. With
+    ``raw_line_column``, a line that is not a JSON object keeps its text in
+    that column (its fields are null) instead of passing as an empty record.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
     if schema is not None:
+        if raw_line_column:
+            schema = StructType([*schema.fields, StructField(raw_line_column, StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", raw_line_column)
         reader = reader.schema(schema)
     return reader.json(_paths(paths))
 

@@ -25,20 +25,33 @@ INGEST_COLUMNS = [
 ]
 
 
+# Column holding the text of a dump line that is not a JSON object.
+RAW_LINE = "_raw_line"
+
+
 def validate_comments(raw: DataFrame) -> DataFrame:
     """One row per (id, retrieved_on) with ``created_ts`` and a ``problem`` reason.
 
     Exact repeated rows collapse. ``problem`` is ``bad_time`` when the
     creation time is not a plain epoch, else ``no_author`` when the author
-    is missing, else null (the row is usable).
+    is missing, else null (the row is usable). Lines that did not parse
+    (text in ``_raw_line``) are kept one by one with ``malformed``.
     """
-    rows = raw.dropDuplicates(["id", "retrieved_on"])
     ts = seconds_to_timestamp(epoch_seconds("created_utc"))
-    rows = rows.withColumn("created_ts", ts)
+    if RAW_LINE in raw.columns:
+        broken = raw.filter(F.col(RAW_LINE).isNotNull())
+        broken = broken.withColumn("created_ts", F.lit(None).cast("timestamp")).withColumn(
+            "problem", F.lit("malformed")
+        )
+        raw = raw.filter(F.col(RAW_LINE).isNull())
+    else:
+        broken = None
+    rows = raw.dropDuplicates(["id", "retrieved_on"]).withColumn("created_ts", ts)
     problem = F.when(F.col("created_ts").isNull(), F.lit("bad_time")).when(
         F.col("author").isNull(), F.lit("no_author")
     )
-    return rows.withColumn("problem", problem)
+    rows = rows.withColumn("problem", problem)
+    return rows if broken is None else rows.unionByName(broken)
 
 
 def ingest_comments(
@@ -47,11 +60,13 @@ def ingest_comments(
     """Read dump files (plain or compressed JSON lines), validate, and write two tables.
 
     Usable rows go to ``accepted_path`` and the others, with their reason,
-    to ``quarantine_path`` (both Parquet, all source columns kept). Returns
-    both tables read back, in the ingest columns.
+    to ``quarantine_path`` (both Parquet, all source columns kept; a line
+    that is not JSON keeps its text). Returns the parsed records of both
+    tables read back, in the ingest columns.
     """
-    checked = validate_comments(read_comments(spark, paths))
-    checked.filter(F.col("problem").isNull()).write.mode("errorifexists").parquet(accepted_path)
+    checked = validate_comments(read_comments(spark, paths, raw_line_column=RAW_LINE))
+    checked.filter(F.col("problem").isNull()).drop(RAW_LINE).write.mode("errorifexists").parquet(accepted_path)
     checked.filter(F.col("problem").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    back = spark.read.parquet(accepted_path).unionByName(spark.read.parquet(quarantine_path))
-    return back.select(*INGEST_COLUMNS)
+    accepted = spark.read.parquet(accepted_path)
+    quarantined = spark.read.parquet(quarantine_path).filter(F.col("problem") != F.lit("malformed"))
+    return accepted.unionByName(quarantined, allowMissingColumns=True).select(*INGEST_COLUMNS)
