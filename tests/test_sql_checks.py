@@ -60,3 +60,16 @@ ODD_CASES = [
 def test_matches_sql_on_odd_rows(spark, odd, mod, name):
     m = importlib.import_module(f"threadlens.plans.{mod}")
     oracle.assert_same(getattr(m, name)(spark, odd), oracle.duck(odd), getattr(m, name.upper() + "_SQL"))
+
+
+def test_results_are_utc_whatever_the_session_zone(spark, sf001, con):
+    from threadlens.plans import reports, threads
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        oracle.assert_same(threads.first_posts(spark, sf001), con, threads.FIRST_POSTS_SQL)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        oracle.assert_same(reports.retention_features(spark, sf001), con, reports.RETENTION_FEATURES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
