@@ -3,7 +3,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from threadlens.functions.columns import argmax_label, cut, unit_hash, word_count
 from threadlens.functions.text import clean_text

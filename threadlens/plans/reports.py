@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import features as feat
 from threadlens.operators import reports, threads
-from threadlens.plans.common import base_sql, comments, features_sql, versions
+from threadlens.plans.common import base_sql, features_sql, versions
 from threadlens.session import new_work_dir
 from threadlens.sources.files import read_csv, write_csv
 

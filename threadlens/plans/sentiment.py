@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import sampling, sentiment, threads
-from threadlens.plans.common import THREAD_COLUMNS, base_sql, versions
+from threadlens.plans.common import THREAD_COLUMNS, versions
 from threadlens.session import read_table, use_utc
 from threadlens.sources.files import read_labelled_csv
 
