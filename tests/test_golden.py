@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadlens.functions.columns import argmax_label, cut, unit_hash, word_count
 from threadlens.functions.text import clean_text
@@ -191,3 +192,17 @@ def test_long_history_positions_are_exact_across_slices(spark):
     for author in ("hot", "calm"):
         order = sorted((s, i) for a, i, s, *_ in rows if a == author)
         assert [got[(author, i)] for _, i in order] == list(range(len(order)))
+
+
+def test_batch_scorer_calls_in_batches_of_a_thousand(spark):
+    from threadlens.operators.leaning import score_in_batches
+
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(2500)], "k int, body string").coalesce(1)
+
+    def scorer(texts):
+        # Reports the size of the call it was given, as a made-up class score.
+        return [{"Green": float(len(texts))} for _ in texts]
+
+    got = score_in_batches(docs, "body", scorer, batch_size=1000).select(F.col("scores")["Green"].alias("n"))
+    sizes = sorted(r["n"] for r in got.collect())
+    assert sizes.count(1000.0) == 2000 and sizes.count(500.0) == 500
