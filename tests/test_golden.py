@@ -206,3 +206,11 @@ def test_batch_scorer_calls_in_batches_of_a_thousand(spark):
     got = score_in_batches(docs, "body", scorer, batch_size=1000).select(F.col("scores")["Green"].alias("n"))
     sizes = sorted(r["n"] for r in got.collect())
     assert sizes.count(1000.0) == 2000 and sizes.count(500.0) == 500
+
+
+def test_protected_words_are_not_stemmed(spark):
+    docs = spark.createDataFrame([("d", "Running was Fun")], "k string, body string")
+    stems = spark.createDataFrame([("running", "run"), ("was", "wa"), ("fun", "fun")], "token string, stem string")
+    stop = spark.createDataFrame([(" Was ",)], "word string")
+    assert text.stemmed_text(docs, "k", "body", stems).first()["stemmed"] == "run wa fun"
+    assert text.stemmed_text(docs, "k", "body", stems, stop).first()["stemmed"] == "run was fun"

@@ -27,22 +27,32 @@ def stem_lookup(stems: DataFrame) -> DataFrame:
     return stems.select(F.col("token").alias("piece"), "stem").dropDuplicates(["piece"])
 
 
-def stemmed_pieces(docs: DataFrame, key: str, text: str, stems: DataFrame | None) -> DataFrame:
+def stemmed_pieces(
+    docs: DataFrame, key: str, text: str, stems: DataFrame | None, protected: DataFrame | None = None
+) -> DataFrame:
     """``(key, p, piece)``: each white-space piece lower-cased and replaced by its stem.
 
     Pieces keep attached punctuation, so ``word,`` is looked up as is.
+    ``protected`` (one column ``word``, e.g. the stop words) lists pieces
+    left whole even when the stem table has them.
     """
     exploded = docs.select(key, F.posexplode(pieces(text)).alias("p", "raw"))
     exploded = exploded.select(key, "p", F.lower("raw").alias("piece"))
     if stems is None:
         return exploded
-    joined = exploded.join(bounded_broadcast(stem_lookup(stems)), "piece", "left")
+    lookup = stem_lookup(stems)
+    if protected is not None:
+        keep = protected.select(F.lower(F.trim("word")).alias("piece")).distinct()
+        lookup = lookup.join(keep, "piece", "left_anti")
+    joined = exploded.join(bounded_broadcast(lookup), "piece", "left")
     return joined.select(key, "p", F.coalesce("stem", "piece").alias("piece"))
 
 
-def stemmed_text(docs: DataFrame, key: str, text: str, stems: DataFrame | None) -> DataFrame:
+def stemmed_text(
+    docs: DataFrame, key: str, text: str, stems: DataFrame | None, protected: DataFrame | None = None
+) -> DataFrame:
     """Per document: stemmed pieces joined by single spaces ('' when empty)."""
-    sp = stemmed_pieces(docs, key, text, stems)
+    sp = stemmed_pieces(docs, key, text, stems, protected)
     g = sp.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("p", "piece"))).alias("_s"))
     joined = docs.select(key).join(g, key, "left")
     return joined.select(
