@@ -214,3 +214,24 @@ def test_protected_words_are_not_stemmed(spark):
     stop = spark.createDataFrame([(" Was ",)], "word string")
     assert text.stemmed_text(docs, "k", "body", stems).first()["stemmed"] == "run wa fun"
     assert text.stemmed_text(docs, "k", "body", stems, stop).first()["stemmed"] == "run was fun"
+
+
+def test_feature_helpers(spark):
+    import datetime as dt
+
+    from threadlens.operators.features import days_since, fill_reply_stats, vote_flags, weekday_dummies
+    from threadlens.operators.reports import attach_labels
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2009, 1, 4, 12, 0), 1167609600 + 86400 * 3, -2)], "ts timestamp, secs long, ups long"
+    )
+    r = df.select(*weekday_dummies(F.col("ts"), weekend=True), *vote_flags(F.col("ups"), negative=True),
+                  days_since(F.col("secs")).alias("date")).first()
+    assert (r["sun"], r["sat"], r["weekend"], r["has_ups"], r["neg_ups"], r["date"]) == (1, 0, 1, 0, 1, 3.0)
+    users = spark.createDataFrame([("a", None, None), ("b", 2, 1.5)], "author string, first_post_total_responses long, "
+                                  "first_post_avg_response_ups double")
+    filled = {r["author"]: (r[1], r[2]) for r in fill_reply_stats(users).collect()}
+    assert filled == {"a": (0, 0.0), "b": (2, 1.5)}
+    labels = spark.createDataFrame([("b", "Green")], "author string, leaning string")
+    got = {r["author"]: r["leaning"] for r in attach_labels(users, labels, "author").collect()}
+    assert got == {"a": None, "b": "Green"}

@@ -84,6 +84,61 @@ def author_base(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> Dat
     )
 
 
+def days_since(secs: Column, origin_secs: int = DATE_ORIGIN_SECS) -> Column:
+    """Fractional days from an origin (2007-01-01 00:00 UTC by default) to an epoch second."""
+    return (secs - F.lit(origin_secs)) / F.lit(86400.0)
+
+
+def weekday_dummies(ts: Column, weekend: bool = False) -> list[Column]:
+    """``tues`` .. ``sun`` as 0/1 (Monday the baseline), UTC; optionally ``weekend``."""
+    wd = F.weekday(ts)
+    cols = [flag(wd == i + 1).alias(name) for i, name in enumerate(WEEKDAY_FLAGS)]
+    if weekend:
+        cols.append(flag(wd >= 5).alias("weekend"))
+    return cols
+
+
+def time_cycles(ts: Column) -> list[Column]:
+    """``time_of_day`` in minutes after midnight and ``day_of_year`` (1-366)."""
+    return [
+        (F.hour(ts) * 60 + F.minute(ts)).cast("int").alias("time_of_day"),
+        F.dayofyear(ts).cast("int").alias("day_of_year"),
+    ]
+
+
+def vote_flags(ups: Column, negative: bool = False) -> list[Column]:
+    """``has_ups`` (ups > 0); optionally ``neg_ups`` (ups < 0). Flags are 0/1."""
+    cols = [flag(ups > 0).alias("has_ups")]
+    if negative:
+        cols.append(flag(ups < 0).alias("neg_ups"))
+    return cols
+
+
+def post_length(body: Column, long_words: int = LONG_WORDS) -> list[Column]:
+    """``word_count`` of a body and ``long_post`` when it has over ``long_words`` words."""
+    wc = word_count(body)
+    return [wc.alias("word_count"), flag(wc > long_words).alias("long_post")]
+
+
+def reply_flags(n: Column, max_words: Column, long_words: int = LONG_WORDS) -> list[Column]:
+    """``has_short_response`` (longest reply at most ``long_words``) and ``has_long_response``."""
+    return [
+        flag((n > 0) & (max_words <= long_words)).alias("has_short_response"),
+        flag((n > 0) & (max_words > long_words)).alias("has_long_response"),
+    ]
+
+
+def is_response(parent_id: Column) -> Column:
+    """1 when the comment answers a comment (parent kind ``t1``)."""
+    return flag(parent_kind(parent_id) == "t1").alias("is_response")
+
+
+def fill_reply_stats(users: DataFrame) -> DataFrame:
+    """Users table with the reply count and mean votes of posts without replies as 0."""
+    cols = ["first_post_total_responses", "first_post_avg_response_ups", "first_post_avg_response_downs"]
+    return users.fillna(0, subset=[c for c in cols if c in users.columns])
+
+
 def retention_features(base: DataFrame, long_words: int = LONG_WORDS) -> DataFrame:
     """The model table from :func:`author_base`: ``author``, ``multi_post`` and 19 features.
 
@@ -93,27 +148,20 @@ def retention_features(base: DataFrame, long_words: int = LONG_WORDS) -> DataFra
     ts = F.col("first_post_datetime")
     ups = F.coalesce(F.col("first_post_ups"), F.lit(0)).cast("long")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    wc = word_count("first_post_body")
-    wd = F.weekday(ts)
     cols = [
         "author",
         (F.col("total_posts") > 1).alias("multi_post"),
         ups.alias("ups"),
-        flag(ups > 0).alias("has_ups"),
-        ((F.col("first_post_secs") - F.lit(DATE_ORIGIN_SECS)) / F.lit(86400.0)).alias("date"),
-    ]
-    cols += [flag(wd == i + 1).alias(name) for i, name in enumerate(WEEKDAY_FLAGS)]
-    cols += [
-        (F.hour(ts) * 60 + F.minute(ts)).cast("int").alias("time_of_day"),
-        F.dayofyear(ts).cast("int").alias("day_of_year"),
+        *vote_flags(ups),
+        days_since(F.col("first_post_secs")).alias("date"),
+        *weekday_dummies(ts),
+        *time_cycles(ts),
         n.alias("responses_total"),
         F.coalesce(F.col("_avg_ups"), F.lit(0.0)).alias("responses_ups_avg"),
         F.coalesce(F.col("_avg_words"), F.lit(0.0)).alias("responses_avg_word_ct"),
-        flag((n > 0) & (F.col("_max_words") <= long_words)).alias("has_short_response"),
-        flag((n > 0) & (F.col("_max_words") > long_words)).alias("has_long_response"),
-        wc.alias("word_count"),
-        flag(wc > long_words).alias("long_post"),
-        flag(parent_kind("first_post_parent_id") == "t1").alias("is_response"),
+        *reply_flags(n, F.col("_max_words"), long_words),
+        *post_length(F.col("first_post_body"), long_words),
+        is_response(F.col("first_post_parent_id")),
     ]
     return base.select(*cols)
 

@@ -201,3 +201,8 @@ def union_cohorts(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def attach_labels(df: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Add externally computed labels by key (left join), never by row position."""
+    return df.join(labels, key, "left")

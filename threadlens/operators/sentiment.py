@@ -23,6 +23,11 @@ from threadlens.session import bounded_broadcast
 SELECTED_TERMS = 800
 
 
+def polarity_label(corpus: DataFrame, positive: int = 4) -> DataFrame:
+    """Add ``pos``: the polarity marks a positive text."""
+    return corpus.withColumn("pos", F.col("polarity") == F.lit(positive))
+
+
 def cleaned(corpus: DataFrame, key: str = "id", column: str = "text") -> DataFrame:
     """``(key, cleaned)``: the text with mentions, tags, links and punctuation tokens removed."""
     return corpus.select(key, clean_text(column).alias("cleaned"))

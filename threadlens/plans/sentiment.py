@@ -26,7 +26,7 @@ def corpus(spark: SparkSession, folder: str, csv_paths: str | None = None) -> Da
     use_utc(spark)
     raw = read_labelled_csv(spark, csv_paths) if csv_paths else read_table(spark, folder, "sentiment_corpus")
     c = raw.dropDuplicates(["id"])
-    c = c.withColumn("pos", F.col("polarity") == 4)
+    c = sentiment.polarity_label(c)
     return sampling.hash_split(c, "id", TEST_SHARE, salt="split")
 
 
