@@ -179,6 +179,27 @@ def _days_to_second(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def return_curve(spark: SparkSession, folder: str, max_days: int = 30) -> DataFrame:
+    """Share of all authors whose second comment came within N whole days, N = 0..max_days.
+
+    The cumulative curve behind :func:`second_post_days`. The running sum runs
+    over the per-day counts (one row per day value, at most ``max_days + 1``
+    after the cut), never over authors; the number of authors is one count.
+    """
+    d = _days_to_second(spark, folder)
+    total = d.count()
+    per_day = d.filter(F.col("days") <= max_days).groupBy("days").agg(F.count(F.lit(1)).alias("_n"))
+    grid = spark.range(0, max_days + 1).select(F.col("id").alias("days"))
+    w = Window.partitionBy(F.lit(0)).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    cum = grid.join(per_day, "days", "left").select(
+        "days", F.sum(F.coalesce("_n", F.lit(0))).over(w).alias("returned_within")
+    )
+    share = F.col("returned_within") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return cum.select(
+        "days", F.col("returned_within").cast("long").alias("returned_within"), share.alias("share")
+    )
+
+
 def early_return_rate(spark: SparkSession, folder: str, days: int = 10) -> DataFrame:
     """Share of authors whose second comment came within ``days`` days, two ways."""
     d = _days_to_second(spark, folder)
@@ -412,3 +433,14 @@ APPROX_COMMUNITY_AUTHORS_SQL = base_sql() + """
 SELECT subreddit, strftime(make_timestamp(secs * 1000000), '%Y-%m') AS month, count(DISTINCT author) AS authors
 FROM posts GROUP BY 1, 2
 """
+
+RETURN_CURVE_SQL = features_sql(
+    ", "
+    + _SECOND
+    + """,
+grid AS (SELECT range AS days FROM range(0, 31))
+SELECT g.days, CAST(count(x.days) AS BIGINT) AS returned_within,
+       count(x.days)::DOUBLE / nullif((SELECT count(*) FROM gaps), 0) AS share
+FROM grid g LEFT JOIN gaps x ON x.days <= g.days
+GROUP BY g.days"""
+).replace("\n, two AS", ",\ntwo AS")
