@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.columns import reply_key
 from threadlens.operators import features as feat
 from threadlens.operators import reports, threads
 from threadlens.plans.common import base_sql, features_sql, versions
@@ -63,6 +64,39 @@ def retention_by_community(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def thread_depth_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Return rate by how deep in its thread each author's first comment sits.
+
+    ``top_level`` answers the thread, ``reply`` a top-level comment,
+    ``reply_to_reply`` a reply, ``deeper`` anything further down; ``broken``
+    when a parent on the way up is missing from the dump. Two parent hops are
+    followed, each an equi-join of the first posts with (id, parent_id) of
+    the current versions; a parent answered by many first posts is a hot key
+    on one side only, which adaptive execution splits.
+    """
+    v = versions(spark, folder, ["author", "parent_id"])
+    firsts = threads.author_summary(threads.posts(v), fields=["parent_id"]).select(
+        "author", F.col("first_post_parent_id").alias("p0"), (F.col("total_posts") > 1).alias("returning")
+    )
+    up = v.select("id", "parent_id")
+    hop1 = firsts.join(
+        up.select(F.col("id").alias("_k1"), F.col("parent_id").alias("p1")), reply_key("p0") == F.col("_k1"), "left"
+    )
+    hop2 = hop1.join(
+        up.select(F.col("id").alias("_k2"), F.col("parent_id").alias("p2")), reply_key("p1") == F.col("_k2"), "left"
+    )
+    depth = (
+        F.when(~F.col("p0").startswith("t1_"), "top_level")
+        .when(F.col("p1").isNull(), "broken")
+        .when(~F.col("p1").startswith("t1_"), "reply")
+        .when(F.col("p2").isNull(), "broken")
+        .when(~F.col("p2").startswith("t1_"), "reply_to_reply")
+        .otherwise("deeper")
+    )
+    g = reports.return_by_class(hop2.withColumn("depth", depth), ["depth"])
+    return g.select("depth", "one_time", "returning", "authors", "return_rate")
+
+
 def retention_by_first_month(spark: SparkSession, folder: str) -> DataFrame:
     """Return rate by calendar month of the first comment and by reply class."""
     classified = feat.with_response_class(author_base(spark, folder))
@@ -444,3 +478,22 @@ SELECT g.days, CAST(count(x.days) AS BIGINT) AS returned_within,
 FROM grid g LEFT JOIN gaps x ON x.days <= g.days
 GROUP BY g.days"""
 ).replace("\n, two AS", ",\ntwo AS")
+
+THREAD_DEPTH_RETENTION_SQL = features_sql(
+    """, up AS (SELECT id, parent_id FROM timed),
+d AS (
+  SELECT f.multi_post,
+         CASE WHEN NOT starts_with(p.parent_id, 't1_') THEN 'top_level'
+              WHEN u1.id IS NULL THEN 'broken'
+              WHEN NOT starts_with(u1.parent_id, 't1_') THEN 'reply'
+              WHEN u2.id IS NULL THEN 'broken'
+              WHEN NOT starts_with(u2.parent_id, 't1_') THEN 'reply_to_reply'
+              ELSE 'deeper' END AS depth
+  FROM feat f JOIN firsts p USING (author)
+  LEFT JOIN up u1 ON starts_with(p.parent_id, 't1_') AND u1.id = substr(p.parent_id, 4)
+  LEFT JOIN up u2 ON starts_with(u1.parent_id, 't1_') AND u2.id = substr(u1.parent_id, 4)
+)
+SELECT depth, count(*) FILTER (WHERE NOT multi_post) AS one_time, count(*) FILTER (WHERE multi_post) AS "returning",
+       count(*) AS authors, (count(*) FILTER (WHERE multi_post)) / count(*) AS return_rate
+FROM d GROUP BY depth"""
+).replace("\n, up AS", ",\nup AS")
