@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import parent_kind, word_count
@@ -84,6 +84,43 @@ def author_base(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> Dat
     )
 
 
+def author_base_strict(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> DataFrame:
+    """:func:`author_base` with replies that can leak the label left out.
+
+    A reply by the author themself, or one made after the author's second
+    post, says more about an author who returned than about the feedback
+    that brought them back. Only replies by someone else made no later
+    than the second post count (all of them when there is no second post; a
+    reply with an invalid time counts only then). The second post time comes
+    from the two earliest posts per author, a group limit before the shuffle.
+    """
+    p = posts(versions, exclude_authors)
+    summary = author_summary(p, fields=["body", "ups", "parent_id", "subreddit"])
+    w = Window.partitionBy("author").orderBy("created_secs", "id")
+    second = (
+        p.select("author", "created_secs", "id")
+        .withColumn("_k", F.row_number().over(w))
+        .filter(F.col("_k") == 2)
+        .select("author", F.col("created_secs").alias("_second"))
+    )
+    firsts = summary.join(second, "author", "left").select(
+        F.col("first_post_id").alias("reply_to"), F.col("author").alias("_first_author"), "_second"
+    )
+    r = replies(versions).join(firsts, "reply_to")
+    kept = r.filter(
+        (F.col("author").isNull() | (F.col("author") != F.col("_first_author")))
+        & (F.col("_second").isNull() | (F.col("created_secs") <= F.col("_second")))
+    )
+    kept = kept.withColumn("_words", word_count("body"))
+    stats = kept.groupBy("reply_to").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.avg("ups").alias("_avg_ups"),
+        F.avg("_words").alias("_avg_words"),
+        F.max("_words").alias("_max_words"),
+    )
+    return summary.join(stats, summary["first_post_id"] == stats["reply_to"], "left").drop("reply_to")
+
+
 def days_since(secs: Column, origin_secs: int = DATE_ORIGIN_SECS) -> Column:
     """Fractional days from an origin (2007-01-01 00:00 UTC by default) to an epoch second."""
     return (secs - F.lit(origin_secs)) / F.lit(86400.0)

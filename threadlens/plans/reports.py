@@ -25,6 +25,11 @@ def retention_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.retention_features(author_base(spark, folder))
 
 
+def retention_features_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The model table with self-replies and replies after the second post left out of the reply features."""
+    return feat.retention_features(feat.author_base_strict(versions(spark, folder, FEATURE_COLUMNS)))
+
+
 def retention_by_response(spark: SparkSession, folder: str) -> DataFrame:
     """Share of authors who post again, by the reply class of their first comment."""
     classified = feat.with_response_class(author_base(spark, folder))
@@ -497,3 +502,17 @@ SELECT depth, count(*) FILTER (WHERE NOT multi_post) AS one_time, count(*) FILTE
        count(*) AS authors, (count(*) FILTER (WHERE multi_post)) / count(*) AS return_rate
 FROM d GROUP BY depth"""
 ).replace("\n, up AS", ",\nup AS")
+
+RETENTION_FEATURES_STRICT_SQL = RETENTION_FEATURES_SQL.replace(
+    """  FROM (SELECT reply_to, ups, len(regexp_extract_all(coalesce(body, '')""",
+    """  FROM (SELECT r.reply_to, r.ups, len(regexp_extract_all(coalesce(r.body, '')""",
+).replace(
+    """ AS w FROM reply) GROUP BY reply_to""",
+    """ AS w FROM reply r
+        JOIN firsts f0 ON f0.id = r.reply_to
+        LEFT JOIN (SELECT author, secs AS second_secs FROM posts
+                   QUALIFY row_number() OVER (PARTITION BY author ORDER BY secs, id) = 2) s0
+          ON s0.author = f0.author
+        WHERE (r.author IS NULL OR r.author <> f0.author)
+          AND (s0.second_secs IS NULL OR r.secs <= s0.second_secs)) GROUP BY reply_to""",
+)
