@@ -176,3 +176,24 @@ def test_malformed_dump_lines_are_quarantined_with_their_text(spark, sf0001, tmp
     assert got.count() == c.dropDuplicates(["id", "retrieved_on"]).count()
     bad = spark.read.parquet(f"{tmp_dir}/bad").filter(F.col("problem") == "malformed")
     assert {r["_raw_line"].strip() for r in bad.collect()} == {'{"id": "zz1", "author":', "not json at all"}
+
+
+def test_strict_features_leave_out_self_and_late_replies(spark, tmp_dir):
+    from threadlens.plans import reports
+
+    # Made-up thread: alice posts p1, then p2 at 2000 (her second post); replies to p1 come
+    # from bob (kept), alice herself (left out), carol after alice's second post (left out),
+    # dan at 1500 (kept) and erin with an invalid time (left out, as alice has a second post).
+    rows = [
+        {"id": "p1", "author": "alice", "created_utc": "1000", "retrieved_on": 1, "body": "first"},
+        {"id": "p2", "author": "alice", "created_utc": "2000", "retrieved_on": 1, "body": "second"},
+        {"id": "r1", "author": "bob", "created_utc": "1100", "parent_id": "t1_p1", "retrieved_on": 1, "body": "hi"},
+        {"id": "r2", "author": "alice", "created_utc": "2100", "parent_id": "t1_p1", "retrieved_on": 1, "body": "me"},
+        {"id": "r3", "author": "carol", "created_utc": "2500", "parent_id": "t1_p1", "retrieved_on": 1, "body": "x"},
+        {"id": "r4", "author": "dan", "created_utc": "1500", "parent_id": "t1_p1", "retrieved_on": 1, "body": "y"},
+        {"id": "r5", "author": "erin", "created_utc": "soon", "parent_id": "t1_p1", "retrieved_on": 1, "body": "z"},
+    ]
+    _crawl(spark, rows).write.parquet(f"{tmp_dir}/comments.parquet")
+    strict = {r["author"]: r["responses_total"] for r in reports.retention_features_strict(spark, tmp_dir).collect()}
+    plain = {r["author"]: r["responses_total"] for r in reports.retention_features(spark, tmp_dir).collect()}
+    assert strict["alice"] == 2 and plain["alice"] == 5
