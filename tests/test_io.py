@@ -197,3 +197,20 @@ def test_strict_features_leave_out_self_and_late_replies(spark, tmp_dir):
     strict = {r["author"]: r["responses_total"] for r in reports.retention_features_strict(spark, tmp_dir).collect()}
     plain = {r["author"]: r["responses_total"] for r in reports.retention_features(spark, tmp_dir).collect()}
     assert strict["alice"] == 2 and plain["alice"] == 5
+
+
+def test_thread_depth_of_first_comments(spark, tmp_dir):
+    from threadlens.plans import reports
+
+    # Made-up thread: a0 top level, a1 replies to a0, a2 to a1, a3 to a2, a4 to a comment
+    # missing from the dump. Each is its author's only post.
+    rows = [
+        {"id": "c0", "author": "a0", "created_utc": "100", "parent_id": "t3_x", "retrieved_on": 1},
+        {"id": "c1", "author": "a1", "created_utc": "200", "parent_id": "t1_c0", "retrieved_on": 1},
+        {"id": "c2", "author": "a2", "created_utc": "300", "parent_id": "t1_c1", "retrieved_on": 1},
+        {"id": "c3", "author": "a3", "created_utc": "400", "parent_id": "t1_c2", "retrieved_on": 1},
+        {"id": "c4", "author": "a4", "created_utc": "500", "parent_id": "t1_gone", "retrieved_on": 1},
+    ]
+    _crawl(spark, rows).write.parquet(f"{tmp_dir}/comments.parquet")
+    got = {r["depth"]: r["authors"] for r in reports.thread_depth_retention(spark, tmp_dir).collect()}
+    assert got == {"top_level": 1, "reply": 1, "reply_to_reply": 1, "deeper": 1, "broken": 1}
