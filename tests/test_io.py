@@ -214,3 +214,17 @@ def test_thread_depth_of_first_comments(spark, tmp_dir):
     _crawl(spark, rows).write.parquet(f"{tmp_dir}/comments.parquet")
     got = {r["depth"]: r["authors"] for r in reports.thread_depth_retention(spark, tmp_dir).collect()}
     assert got == {"top_level": 1, "reply": 1, "reply_to_reply": 1, "deeper": 1, "broken": 1}
+
+
+def test_approximate_authors_are_exact_when_small_and_close_when_large(spark, tmp_dir):
+    from threadlens.plans import reports
+
+    # Made-up posts: 3000 authors in one community, 50 in another, same month.
+    rows = [{"id": f"b{i}", "author": f"u{i}", "created_utc": "1230000000", "retrieved_on": 1, "subreddit": "big"}
+            for i in range(3000)]
+    rows += [{"id": f"s{i}", "author": f"v{i}", "created_utc": "1230000000", "retrieved_on": 1, "subreddit": "small"}
+             for i in range(50)]
+    _crawl(spark, rows).write.parquet(f"{tmp_dir}/comments.parquet")
+    got = {r["subreddit"]: r["authors"] for r in reports.approx_community_authors(spark, tmp_dir).collect()}
+    assert got["small"] == 50
+    assert abs(got["big"] - 3000) <= 0.05 * 3000
