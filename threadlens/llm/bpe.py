@@ -139,7 +139,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
 
         def compute(texts: list[str]) -> list[list]:
             split = [blank_words(t) for t in texts]
-            table.learn(w for words in split for w in words)
+            table.learn(set().union(*split))
             counts, ids_sha, text_sha = [], [], []
             for words_ in split:
                 ids = b"".join(map(table.__getitem__, words_))

@@ -67,7 +67,7 @@ class ByteLevelIds:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [byte_level_words(t) for t in texts]
-        self.table.learn(w for words in split for w in words)
+        self.table.learn(set().union(*split))
         return [b"".join(map(self.table.__getitem__, words)) for words in split]
 
 

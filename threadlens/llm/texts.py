@@ -72,9 +72,10 @@ class WordTable(dict):
         self.values_of, self.fixed, self.limit = values_of, fixed or {}, limit
 
     def learn(self, words: Iterable[str]) -> None:
-        new = list(set(words).difference(self))
+        asked = set(words)
+        new = list(asked.difference(self))
         if len(self) + len(new) > self.limit + len(self.fixed):
-            known = {w: self[w] for w in set(words).intersection(self)}
+            known = {w: self[w] for w in asked.intersection(self)}
             self.clear()
             self.update(self.fixed)
             self.update(known)

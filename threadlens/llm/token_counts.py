@@ -93,7 +93,7 @@ def count_tokens(docs: DataFrame, model: bytes, max_tokens: int = 4096, id_col:
 
         def compute(texts: list[str]) -> list[list]:
             split = [prefixed_words(t) for t in texts]
-            table.learn(w for words in split for w in words)
+            table.learn(set().union(*split))
             counts = [sum(map(table.__getitem__, words)) for words in split]
             return [[len(t.encode()) for t in texts], counts, [n > max_tokens for n in counts]]
 
