@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.llm import bpe, packing, simhash, token_counts
-from threadlens.session import read_table
+from threadlens.llm import bpe, exact_dedup, packing, simhash, token_counts, token_store
+from threadlens.session import new_work_dir, read_table
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -26,6 +26,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for every document, among those with equal texts."""
+    return exact_dedup.group_by_text(read_table(spark, folder, "documents"))
+
+
+def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ids of all documents to compressed files and read each document's place and checksum from them."""
+    path = new_work_dir(spark, "token-files")
+    token_store.write_tokens(read_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json").decode())
+    return token_store.read_documents(spark, path)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 4,096 tokens."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
