@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadlens.llm import bpe, exact_dedup, packing, simhash, token_counts, token_store
+from threadlens.llm import bpe, exact_dedup, line_quality, packing, page_text, repeated_passages, simhash, token_counts, token_store, toxicity
 from threadlens.session import new_work_dir, read_table
 
 
@@ -43,6 +44,30 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of two thirds of the ids."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~toxicity.held_out()))
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted", "offending")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    return line_quality.judge(docs, line_quality.train(docs, read_table(spark, folder, "labels")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    cut = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(read_table(spark, folder, "pages"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     return bpe.encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())

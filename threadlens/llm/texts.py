@@ -41,8 +41,7 @@ def map_texts(
                 for column, values in zip(columns, compute(part), strict=True):
                     column.extend(values)
             made = [pa.array(c, type=schema.field(n_ids + i).type) for i, c in enumerate(columns)]
-            ids = [batch.column(i).cast(schema.field(i).type) for i in range(n_ids)]
-            yield pa.RecordBatch.from_arrays(ids + made, schema=schema)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:n_ids], *made], names=schema.names)
 
     return docs.select(*id_cols, text_col).mapInArrow(run, out)
 
