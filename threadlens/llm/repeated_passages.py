@@ -233,7 +233,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_c
 
     Spans may touch or overlap. Documents without any have no row.
     """
-    pieces = written(find_pieces(docs, length, gram, id_col, text_col), "pieces")
+    # Finding the pieces again costs less than keeping a row for every hundred bytes of text.
+    pieces = find_pieces(docs, length, gram, id_col, text_col)
     anchors = pieces.groupBy("gram").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high")).where("n > 1")
     shared = written(pieces.join(anchors, "gram").withColumn("alike", F.expr("low = high")).drop("n", "low", "high"), "shared-pieces")
 
