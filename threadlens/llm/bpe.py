@@ -88,31 +88,24 @@ class WordEndBpe:
                 heapq.heappush(queue, (*found, h, pair))
         return [i for i in ids if i >= 0]
 
-    def parts(self, text: str) -> list[tuple[bool, str]]:
-        """Pieces of a text, each with whether it is a special string."""
+    def words(self, text: str) -> list[str]:
+        """The normalised words of a text, and its special strings as they stand."""
         if self.at_special is None:
-            return [(False, text)]
-        return [(i % 2 == 1, part) for i, part in enumerate(self.at_special.split(text))]
+            return self.split(text)
+        first, *rest = self.at_special.split(text)
+        words = self.split(first)
+        for special, part in zip(rest[::2], rest[1::2]):
+            words.append(special)
+            words += self.split(part)
+        return words
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for is_special, part in self.parts(text):
-            if is_special:
-                ids.append(self.special[part])
-            else:
-                for word in self.split(part):
-                    ids.extend(self.merge(word))
-        return ids
+        return [i for word in self.words(text) for i in ([self.special[word]] if word in self.special else self.merge(word))]
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-def blank_words(text: str) -> list[str]:
-    """Split at spaces and line breaks; word-end vocabularies never look across them."""
-    return text.replace("\n", " ").split(" ")
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text, decode the ids again, and return digests of both.
 
@@ -124,25 +117,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
 
     def make():
         bpe = WordEndBpe(tokenizer_json)
-        words = WordTable(lambda new: [array("i", bpe.merge(w)).tobytes() for w in new])
-
-        def values_of(new: list[str]) -> list[bytes]:
-            found = [[(s, p if s else bpe.split(p)) for s, p in bpe.parts(w)] for w in new]
-            words.learn(w for parts in found for special, part in parts if not special for w in part)
-            get = words.__getitem__
-            return [
-                b"".join(bpe.special[p].to_bytes(4, "little") if special else b"".join(map(get, p)) for special, p in parts)
-                for parts in found
-            ]
-
-        table = WordTable(values_of)
+        special = {s: i.to_bytes(4, "little") for s, i in bpe.special.items()}
+        table = WordTable(lambda new: [array("i", bpe.merge(w)).tobytes() for w in new], special)
 
         def compute(texts: list[str]) -> list[list]:
-            split = [blank_words(t) for t in texts]
-            table.learn(set().union(*split))
             counts, ids_sha, text_sha = [], [], []
-            for words_ in split:
-                ids = b"".join(map(table.__getitem__, words_))
+            for values in table.look_up([bpe.words(t) for t in texts]):
+                ids = b"".join(values)
                 counts.append(len(ids) // 4)
                 ids_sha.append(hashlib.sha256(ids).hexdigest())
                 text_sha.append(hashlib.sha256(bpe.decode(memoryview(ids).cast("I").tolist()).encode()).hexdigest())

@@ -66,9 +66,7 @@ class ByteLevelIds:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [byte_level_words(t) for t in texts]
-        self.table.learn(set().union(*split))
-        return [b"".join(map(self.table.__getitem__, words)) for words in split]
+        return [b"".join(values) for values in self.table.look_up([byte_level_words(t) for t in texts])]
 
 
 def cut_points(n: int, most: int) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Characters of text handled at once inside a batch; longer texts go alone.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 #: Words a worker remembers before it forgets the learnt ones.
 LEARNT_WORDS = 400_000
 
@@ -59,27 +59,31 @@ def slices(texts: list[str], most: int = SLICE_CHARS) -> Iterator[list[str]]:
 
 
 class WordTable(dict):
-    """What a worker has learnt about words: word -> value.
+    """What a worker has learnt about words: word -> value, never None.
 
-    ``learn`` computes the values of words not seen before in one call. The
-    table starts from ``fixed`` and returns to it when it has learnt more than
-    ``limit`` words, so its memory stays bounded while results don't change.
+    Values of words not seen before are computed in one call. The table starts
+    from ``fixed`` and returns to it when it has learnt more than ``limit``
+    words, so its memory stays bounded while results don't change.
     """
 
     def __init__(self, values_of: Callable[[list[str]], Iterable], fixed: dict | None = None, limit: int = LEARNT_WORDS):
         super().__init__(fixed or {})
         self.values_of, self.fixed, self.limit = values_of, fixed or {}, limit
 
-    def learn(self, words: Iterable[str]) -> None:
-        asked = set(words)
-        new = list(asked.difference(self))
-        if len(self) + len(new) > self.limit + len(self.fixed):
-            known = {w: self[w] for w in asked.intersection(self)}
-            self.clear()
-            self.update(self.fixed)
-            self.update(known)
+    def look_up(self, texts: list[list[str]]) -> list[list]:
+        """The values of the words of each text."""
+        found = [list(map(self.get, words)) for words in texts]
+        new = list({w for words, values in zip(texts, found) if None in values for w, v in zip(words, values) if v is None})
         if new:
-            self.update(zip(new, self.values_of(new), strict=True))
+            learnt = dict(zip(new, self.values_of(new), strict=True))
+            for words, values in zip(texts, found):
+                if None in values:
+                    values[:] = [learnt[w] if v is None else v for w, v in zip(words, values)]
+            if len(self) + len(new) > self.limit + len(self.fixed):
+                self.clear()
+                self.update(self.fixed)
+            self.update(learnt)
+        return found
 
 
 def spaced_words(text: str) -> list[str]:

@@ -92,9 +92,7 @@ def count_tokens(docs: DataFrame, model: bytes, max_tokens: int = 4096, id_col:
         table = WordTable(PieceLengths(model).of, frequent)
 
         def compute(texts: list[str]) -> list[list]:
-            split = [prefixed_words(t) for t in texts]
-            table.learn(set().union(*split))
-            counts = [sum(map(table.__getitem__, words)) for words in split]
+            counts = [sum(values) for values in table.look_up([prefixed_words(t) for t in texts])]
             return [[len(t.encode()) for t in texts], counts, [n > max_tokens for n in counts]]
 
         return compute

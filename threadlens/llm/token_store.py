@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadlens.llm.bpe import WordEndBpe, blank_words
+from threadlens.llm.bpe import WordEndBpe
 from threadlens.llm.texts import WordTable, slices
 
 #: Tokens per shard, about; a longer document has a shard of its own.
@@ -28,8 +28,8 @@ SHARD_TOKENS = 1_000_000
 #: Symbols are stored as 16-bit numbers.
 SYMBOLS = 1 << 16
 #: New symbols per round, and the fewest times a pair must occur to get one.
-ROUND_RULES, FEWEST = 2048, 8
-HASH_BITS = 20
+ROUND_RULES, FEWEST = 4096, 8
+HASH_BITS = 18
 
 
 def frequent_pairs(symbols: np.ndarray, most: int, fewest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,20 +141,10 @@ def word_encoder(tokenizer_json: str):
         data = ids.tobytes()
         return [data[4 * a : 4 * b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
 
-    words = WordTable(ids_of)
-
-    def values_of(new: list[str]) -> list[bytes]:
-        found = [[(special, p if special else rules.split(p)) for special, p in rules.parts(w)] for w in new]
-        words.learn({w for parts in found for special, part in parts if not special for w in part})
-        get = words.__getitem__
-        return [b"".join(rules.special[p].to_bytes(4, "little") if special else b"".join(map(get, p)) for special, p in parts) for parts in found]
-
-    table = WordTable(values_of)
+    table = WordTable(ids_of, {s: i.to_bytes(4, "little") for s, i in rules.special.items()})
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [blank_words(t) for t in texts]
-        table.learn(set().union(*split))
-        return [b"".join(map(table.__getitem__, words)) for words in split]
+        return [b"".join(values) for values in table.look_up([rules.words(t) for t in texts])]
 
     return encode
 

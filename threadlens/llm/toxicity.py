@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.texts import WordTable, map_texts, slices
+from threadlens.llm.texts import WordTable, map_texts
 
 #: Labelled documents the model is fitted on at most, and the features it may weigh.
 TRAINING_DOCS, FEATURES = 20_000, 4_000
@@ -147,13 +147,13 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.7, id_col: str = "
 
     def make():
         table = WordTable(lambda words: map(model.word_weight, words))
-        get = table.__getitem__
         plain = float(softplus(np.array(model.bias)))
 
         def one(text: str) -> tuple[float, list[dict]]:
+            sentences = SENTENCE.findall(text)
             total, at, offending = 0.0, 0, []
-            for sentence in SENTENCE.findall(text):
-                weight = sum(map(get, sentence.split()))
+            for sentence, weights in zip(sentences, table.look_up([s.split() for s in sentences]), strict=True):
+                weight = sum(weights)
                 if weight:
                     z = model.bias + weight
                     total += max(z, 0) + math.log1p(math.exp(-abs(z)))
@@ -165,8 +165,6 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.7, id_col: str = "
             return -math.expm1(-total), offending
 
         def compute(texts: list[str]) -> list[list]:
-            # Sentences also end inside words, so their own words are looked up.
-            table.learn({w for t in texts for s in SENTENCE.findall(t) for w in s.split()})
             found = [one(t) for t in texts]
             return [[s for s, _ in found], [int(s >= threshold) for s, _ in found], [o for _, o in found]]
 
