@@ -60,10 +60,24 @@ class ByteLevelIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        strings = self.tokenizer.get_vocab(with_added_tokens=True)
+        # Every character of a byte-level token stands for one byte.
+        self.sizes = np.zeros(max(strings.values()) + 1, np.int64)
+        self.sizes[list(strings.values())] = [len(s) for s in strings]
         self.table = WordTable(self.values_of)
 
     def values_of(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        """Ids of each word. Those that start with a space and end without go to the library in long lines."""
+        encode = self.tokenizer.encode_batch
+        joined = [w for w in words if w[0] == " " and not w[-1].isspace()]
+        lines = ["".join(joined[i : i + 1000]) for i in range(0, len(joined), 1000)]
+        ids = np.array([i for e in encode(lines, add_special_tokens=False) for i in e.ids], "<u4")
+        stops = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in joined])) + 1
+        data, stops = ids.tobytes(), stops.tolist()
+        found = {w: data[4 * a : 4 * b] for w, a, b in zip(joined, [0, *stops], stops)}
+        rest = [w for w in words if w not in found]
+        found |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(rest, encode(rest, add_special_tokens=False), strict=True)}
+        return [found[w] for w in words]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         return [b"".join(values) for values in self.table.look_up([byte_level_words(t) for t in texts])]

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.graph import written
 from threadlens.llm.texts import WordTable, map_texts
 
 #: Labelled documents the model is fitted on at most, and the features it may weigh.
@@ -112,7 +113,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     # Clean counts of a feature come only from tasks that also saw it in a toxic document.
     texts = texts.repartition(8, F.xxhash64("text"))
-    counts = texts.mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = texts.mapInArrow(count, "feature string, toxic long, clean long")
+    counts = written(counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxic-features")
     total = counts.where("feature = ''").first()
     n_toxic, n_clean = (total.toxic, total.clean) if total else (0, 0)
     if not n_toxic:
