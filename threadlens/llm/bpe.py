@@ -14,6 +14,7 @@ import heapq
 import json
 import unicodedata
 from array import array
+from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
@@ -106,6 +107,14 @@ class WordEndBpe:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def worker_table(tokenizer_json: str) -> tuple[WordEndBpe, WordTable]:
+    """The worker's encoder and the ids of words it has learnt, kept from task to task."""
+    bpe = WordEndBpe(tokenizer_json)
+    special = {s: i.to_bytes(4, "little") for s, i in bpe.special.items()}
+    return bpe, WordTable(lambda new: [array("i", bpe.merge(w)).tobytes() for w in new], special)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text, decode the ids again, and return digests of both.
 
@@ -116,9 +125,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     """
 
     def make():
-        bpe = WordEndBpe(tokenizer_json)
-        special = {s: i.to_bytes(4, "little") for s, i in bpe.special.items()}
-        table = WordTable(lambda new: [array("i", bpe.merge(w)).tobytes() for w in new], special)
+        bpe, table = worker_table(tokenizer_json)
 
         def compute(texts: list[str]) -> list[list]:
             counts, ids_sha, text_sha = [], [], []

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,12 @@ class ByteLevelIds:
         return [b"".join(values) for values in self.table.look_up([byte_level_words(t) for t in texts])]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> ByteLevelIds:
+    """The worker's encoder, which keeps the words it has learnt from task to task."""
+    return ByteLevelIds(tokenizer_json)
+
+
 def cut_points(n: int, most: int) -> list[int]:
     """Where to cut ``n`` ids into pieces of ``most``, the first of which may be shorter."""
     return [0, *range(n % most or most, n + 1, most)] if n else [0]
@@ -92,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, most: int, end_id: int, i
     """Pieces of at most ``most`` ids of each document with its end id: place, length and checksum."""
 
     def make():
-        encode = ByteLevelIds(tokenizer_json)
+        encode = worker_encoder(tokenizer_json)
         end = end_id.to_bytes(4, "little")
 
         def compute(texts: list[str]) -> list[list]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
@@ -78,6 +79,12 @@ def frequent_words(docs: DataFrame, text_col: str = "text", most: int = FREQUENT
     return [r.word for r in top.select("word").collect()]
 
 
+@lru_cache(maxsize=1)
+def worker_table(model: bytes, frequent: tuple[tuple[str, int], ...]) -> WordTable:
+    """Both tiers as a worker keeps them from task to task."""
+    return WordTable(PieceLengths(model).of, dict(frequent))
+
+
 def count_tokens(docs: DataFrame, model: bytes, max_tokens: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """UTF-8 bytes and tokens of every whole text under a SentencePiece model.
 
@@ -86,10 +93,10 @@ def count_tokens(docs: DataFrame, model: bytes, max_tokens: int = 4096, id_col:
     has no bytes and no tokens. Repeated rows stay; an empty table gives none.
     """
     words = frequent_words(docs, text_col)
-    frequent = dict(zip(words, PieceLengths(model).of(words), strict=True))
+    frequent = tuple(zip(words, PieceLengths(model).of(words), strict=True))
 
     def make():
-        table = WordTable(PieceLengths(model).of, frequent)
+        table = worker_table(model, frequent)
 
         def compute(texts: list[str]) -> list[list]:
             counts = [sum(values) for values in table.look_up([prefixed_words(t) for t in texts])]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -122,9 +123,11 @@ class Shard:
         return ids[skip : skip + stop - start]
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str):
     """A function from texts to their ids as little-endian 32-bit integers.
 
+    A worker keeps it, with the words it has learnt, from task to task.
     Every distinct word is encoded once per worker by the tokenizers library.
     Words go to it in long lines; a word's last id ends in the word-end mark.
     """
