@@ -228,3 +228,22 @@ def test_approximate_authors_are_exact_when_small_and_close_when_large(spark, tm
     got = {r["subreddit"]: r["authors"] for r in reports.approx_community_authors(spark, tmp_dir).collect()}
     assert got["small"] == 50
     assert abs(got["big"] - 3000) <= 0.05 * 3000
+
+
+def test_csv_texts_come_back_unchanged(spark, tmp_dir):
+    from threadlens.sources import files
+
+    # Made-up texts that CSV readers like to change.
+    texts = ["\\N", "", None, "x\ry", "a\r\nb", "c\nd", 'say "hi", then go', "  padded  ", "null"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").coalesce(1)
+    files.write_csv(rows, tmp_dir + "/plain")
+    files.write_labelled_csv(rows, tmp_dir + "/labelled")
+    for back in (files.read_csv(spark, tmp_dir + "/plain", rows.schema), files.read_labelled_csv(spark, tmp_dir + "/labelled", rows.schema)):
+        assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
+def test_times_beyond_the_year_9999_stay_valid(spark):
+    from threadlens.functions.columns import epoch_seconds
+
+    row = spark.createDataFrame([("1262304000000",)], "t string").select(epoch_seconds("t").alias("s")).first()
+    assert row.s == 1262304000000

@@ -60,6 +60,6 @@ def test_flagship_reads_only_the_columns_it_needs(spark, sf001):
 def test_batch_scorer_is_the_only_python_step(spark, sf001):
     from threadlens.plans import leaning
 
-    plan = plan_of(leaning.hosted_leaning_scores(spark, sf001))
+    plan = plan_of(leaning.hosted_leaning_scores(spark, sf001, lambda texts: [{"Green": 1.0}] * len(texts)))
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

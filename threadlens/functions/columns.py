@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest epoch second that still maps to a timestamp (9999-12-31 23:59:59 UTC).
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second that Spark's timestamp type can hold.
+MAX_EPOCH_SECONDS = 9223372036854
 
 # Runs of characters that are not white space. Java's Unicode classes treat a
 # no-break space as white space; the control separators 0x1c-0x1f are added so

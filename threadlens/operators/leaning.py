@@ -11,7 +11,6 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 
 from threadlens.functions.columns import argmax_label
 from threadlens.functions.text import TERM_PATTERN
-from threadlens.session import bounded_broadcast
 
 # The four leanings of the class scores; Conservative is the baseline level.
 LEANINGS = ["Conservative", "Green", "Liberal", "Libertarian"]
@@ -55,7 +54,7 @@ def lexicon_scores(docs: DataFrame, key: str, text: str, lexicon: DataFrame) ->
         key, F.explode(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TERM_PATTERN), 0)).alias("token")
     )
     counts = tokens.groupBy(key, "token").agg(F.count(F.lit(1)).alias("n"))
-    scored = counts.join(bounded_broadcast(lex), "token")
+    scored = counts.join(lex, "token")
     return scored.groupBy(key, "leaning").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_text
 from threadlens.operators import text
-from threadlens.session import bounded_broadcast
 
 SELECTED_TERMS = 800
 
@@ -97,7 +96,7 @@ class NaiveBayesText:
     def predict(self, docs: DataFrame, key: str, column: str) -> DataFrame:
         """``(key, predicted, prob_pos)`` for every document; no selected term gives the priors."""
         w = unit_term_weights(docs, key, column, self.stems)
-        scored = w.join(bounded_broadcast(self.log_theta), "term")
+        scored = w.join(self.log_theta, "term")
         sums = scored.groupBy(key).agg(
             F.sum(F.col("weight") * F.col("lt0")).alias("_a0"), F.sum(F.col("weight") * F.col("lt1")).alias("_a1")
         )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import TERM_PATTERN, pieces
-from threadlens.session import bounded_broadcast
 
 
 def stop_list(stop_words: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def stemmed_pieces(
     if protected is not None:
         keep = protected.select(F.lower(F.trim("word")).alias("piece")).distinct()
         lookup = lookup.join(keep, "piece", "left_anti")
-    joined = exploded.join(bounded_broadcast(lookup), "piece", "left")
+    joined = exploded.join(lookup, "piece", "left")
     return joined.select(key, "p", F.coalesce("stem", "piece").alias("piece"))
 
 
@@ -71,7 +70,7 @@ def term_rows(
     sp = stemmed_pieces(docs, key, text, stems)
     t = sp.select(key, "p", F.posexplode(F.regexp_extract_all("piece", F.lit(TERM_PATTERN), 0)).alias("q", "term"))
     if stop_words is not None:
-        t = t.join(bounded_broadcast(stop_list(stop_words)), "term", "left_anti")
+        t = t.join(stop_list(stop_words), "term", "left_anti")
     return t
 
 

@@ -7,6 +7,8 @@ comment key, never by row position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,6 @@ from threadlens.session import new_work_dir, read_table, use_utc
 from threadlens.sources.files import read_csv, write_csv
 
 
-# Largest keyword list the stand-in scorer ships to the executors.
-MAX_LEXICON_ROWS = 1_000_000
-
-
 def _firsts(spark: SparkSession, folder: str, fields=("body",)) -> DataFrame:
     p = threads.posts(versions(spark, folder, ["author", *fields]))
     return threads.author_summary(p, fields=list(fields))
@@ -56,20 +54,12 @@ def political_leaning(spark: SparkSession, folder: str, output: str | None = Non
     return read_csv(spark, output, "author string, first_post_id string, leaning string")
 
 
-def hosted_leaning_scores(spark: SparkSession, folder: str, scorer=None, batch_size: int = 1000) -> DataFrame:
+def hosted_leaning_scores(spark: SparkSession, folder: str, scorer: Callable[[list[str]], list[dict[str, float]]], batch_size: int = 1000) -> DataFrame:
     """Class scores of each first comment from a batch classifier, 1,000 texts per call.
 
     ``scorer`` takes a list of texts and returns one ``{leaning: probability}``
-    map per text, as a hosted classifier's client would. Without one, a
-    keyword scorer built from ``leaning_lexicon`` stands in for the service.
+    map per text, as a hosted classifier's client would.
     """
-    if scorer is None:
-        lex = read_table(spark, folder, "leaning_lexicon").select("term", "leaning", "weight")
-        # The stand-in scorer ships the lexicon to every task, so it must be small.
-        rows = lex.limit(MAX_LEXICON_ROWS + 1).collect()
-        if len(rows) > MAX_LEXICON_ROWS:
-            raise ValueError(f"leaning_lexicon has more than {MAX_LEXICON_ROWS} rows; pass a scorer instead")
-        scorer = leaning.lexicon_scorer([tuple(r) for r in rows])
     firsts = _firsts(spark, folder).select("author", "first_post_id", F.col("first_post_body").alias("body"))
     scored = leaning.score_in_batches(firsts, "body", scorer, batch_size)
     return scored.select("author", "first_post_id", "scores", "leaning")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -18,15 +17,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    When neither is set, falls back to a folder under the SQL warehouse, which
-    a cluster keeps on shared storage as well.
+    When neither is set, falls back to a relative path, which Spark places in
+    the user's folder on the cluster's default file system.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_threadlens_work"
+        root = "threadlens_work"
     return root.rstrip("/")
 
 
@@ -40,16 +38,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark a lookup table for broadcast only when it is proven small.
-
-    One count of the table decides: at most ``max_rows`` rows are broadcast,
-    anything larger is left to a shuffle join (and AQE), so a lookup that
-    grows with the data never lands whole on every executor.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that later steps read many times.
 

@@ -61,6 +61,11 @@ def read_json_array(spark: SparkSession, paths: str | Sequence[str], schema: Str
     return spark.read.schema(schema).option("multiLine", True).json(_paths(paths))
 
 
+# Marks a null field in CSV exports, so that an empty text stays empty. The two
+# private-use characters keep it apart from any text people write.
+CSV_NULL = "\ue000null\ue001"
+
+
 def read_labelled_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType = SENTIMENT_CORPUS
 ) -> DataFrame:
@@ -76,6 +81,8 @@ def read_labelled_csv(
         .option("escape", '"')
         .option("multiLine", True)
         .option("encoding", "UTF-8")
+        .option("lineSep", "\n")
+        .option("nullValue", CSV_NULL)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -92,6 +99,9 @@ def write_labelled_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("lineSep", "\n")
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -119,16 +129,13 @@ def write_by_class(df: DataFrame, label: str, path: str, mode: str = "errorifexi
     )
 
 
-# Marks a null field in CSV exports, so that an empty text stays empty.
-CSV_NULL = "\\N"
-
-
 def _csv_options(rw, header: bool):
     return (
         rw.option("header", header)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -137,7 +144,7 @@ def _csv_options(rw, header: bool):
 def write_csv(
     df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, partition_by: str | None = None
 ) -> None:
-    """CSV export that always carries its key column; quotes doubled, nulls as ``\\N``."""
+    """CSV export that always carries its key column; quotes doubled, nulls as ``CSV_NULL``."""
     w = _csv_options(df.write.mode(mode), header).option("emptyValue", '""')
     if partition_by:
         w = w.partitionBy(partition_by)
