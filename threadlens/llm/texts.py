@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 #: Characters of text handled at once inside a batch; longer texts go alone.
 SLICE_CHARS = 1_000_000
 #: Words a worker remembers before it forgets the learnt ones.
-LEARNT_WORDS = 400_000
+LEARNT_WORDS = 900_000
 
 
 def map_texts(
