@@ -1,5 +1,7 @@
 """Round trips through files and the keyed upsert table."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf0001, tmp_dir):
         path = f"{tmp_dir}/{name}"
         for i in order:
             tables.upsert_latest_versions(spark, parts[i], path, width=64)
-        got = _rows(tables.read_keyed(spark, path, "id").select(*COMMENT_COLUMNS))
+        got = _rows(tables.read_keyed(spark, path).select(*COMMENT_COLUMNS))
         assert got == want
 
 
@@ -32,12 +34,75 @@ def test_id_ranges_follow_the_id_order(spark):
     assert got["a-b"] < 0 and got["ZZ"] < 0
 
 
-def test_replace_keys_can_empty_a_bucket(spark, tmp_dir):
+def _one_file_per_bucket(path):
+    return all(len(list(b.glob("*.parquet"))) == 1 for b in Path(path).glob("data/*/bucket=*"))
+
+
+@pytest.mark.parametrize("stop", ["write_data", "after_data", "after_manifest"])
+def test_an_update_that_is_cut_off_changes_nothing_and_can_be_repeated(spark, tmp_dir, monkeypatch, stop):
+    """The job is stopped before the write, between data and manifest, or right after the update."""
     path = f"{tmp_dir}/t"
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    tables.replace_keys(spark, path, first, first.select("k"), "k", buckets=1)
-    tables.replace_keys(spark, path, first.limit(0), first.select("k"), "k", buckets=1)
-    assert tables.read_keyed(spark, path, "k").count() == 0
+    # Made-up crawls over several id ranges.
+    rows = [{"id": i, "author": "ann", "retrieved_on": 1} for i in ("1", "2", "zz", "zy")]
+    tables.upsert_latest_versions(spark, _crawl(spark, rows).repartition(4), path, width=36)
+    before = _rows(tables.read_keyed(spark, path))
+    second = _crawl(spark, [{"id": "1", "author": "bob", "retrieved_on": 2}, {"id": "new", "author": "eve", "retrieved_on": 1}])
+    write = tables.write_data
+
+    def cut_off(df, to):
+        if stop == "after_data":
+            write(df, to)
+        raise InterruptedError
+
+    if stop != "after_manifest":
+        with monkeypatch.context() as m:
+            m.setattr(tables, "write_data", cut_off)
+            with pytest.raises(InterruptedError):
+                tables.upsert_latest_versions(spark, second, path, width=36, update="b")
+        # An unfinished manifest doesn't count either.
+        Path(f"{path}/manifests/{2:012d}-b").mkdir()
+        assert _rows(tables.read_keyed(spark, path)) == before
+    else:
+        tables.upsert_latest_versions(spark, second, path, width=36, update="b")
+    tables.upsert_latest_versions(spark, second, path, width=36, update="b")
+    got = {r["id"]: r["author"] for r in tables.read_keyed(spark, path).collect()}
+    assert got == {"1": "bob", "2": "ann", "zz": "ann", "zy": "ann", "new": "eve"}
+    assert _rows(tables.snapshot(spark, path, before="b").read(spark)) == before
+    assert _one_file_per_bucket(path)
+
+
+def test_a_stream_may_begin_without_authors_and_be_stopped_between_tables(spark, tmp_dir, monkeypatch):
+    from threadlens.streaming import comments as stream
+
+    chosen = ["author_activity", "reply_rollup", "first_posts"]
+    # Made-up comments; the first batch has no author at all.
+    stream.merge_batch(spark, _crawl(spark, [{"id": "1", "author": None, "retrieved_on": 1}]), tmp_dir, chosen, 0)
+    assert stream.rollup_table(spark, tmp_dir, "author_activity").count() == 0
+    batch = _crawl(spark, [{"id": i, "author": "ann", "created_utc": "1230000000", "retrieved_on": 1} for i in "234"])
+
+    def cut_off(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setitem(stream.ROLLUPS, "reply_rollup", cut_off)
+        with pytest.raises(InterruptedError):
+            stream.merge_batch(spark, batch, tmp_dir, chosen, 1)
+    stream.merge_batch(spark, batch, tmp_dir, chosen, 1)
+    assert [r["total_posts"] for r in stream.rollup_table(spark, tmp_dir, "author_activity").collect()] == [3]
+    assert [r["first_post_id"] for r in stream.rollup_table(spark, tmp_dir, "first_posts").collect()] == ["2"]
+    assert [r["total_responses"] for r in stream.rollup_table(spark, tmp_dir, "reply_rollup").collect()] == [4]
+
+
+def test_the_stream_keeps_lines_that_are_not_json(spark, tmp_dir):
+    from threadlens.streaming import comments as stream
+
+    Path(f"{tmp_dir}/in").mkdir()
+    # Made-up dump with a deliberately broken line.
+    Path(f"{tmp_dir}/in/a.json").write_text('{"id": "1", "author": "ann", "retrieved_on": 1}\n{"id": "2", "auth\n')
+    stream.start_ingest(spark, f"{tmp_dir}/in", f"{tmp_dir}/t", f"{tmp_dir}/progress").awaitTermination()
+    assert [r["id"] for r in stream.current_versions(spark, f"{tmp_dir}/t").collect()] == ["1"]
+    kept = tables.read_keyed(spark, f"{tmp_dir}/t/quarantine").collect()
+    assert [r["_raw_line"] for r in kept] == ['{"id": "2", "auth']
 
 
 def test_labelled_csv_round_trip(spark, tmp_dir):

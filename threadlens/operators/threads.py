@@ -38,7 +38,9 @@ def latest_versions(comments: DataFrame) -> DataFrame:
     reuses.
     """
     rest = [c for c in comments.columns if c != "id"]
-    g = comments.groupBy("id").agg(F.max_by(F.struct(*rest), F.col("retrieved_on")).alias("_v"))
+    # A crawl without a time counts as older than any other.
+    crawled = F.coalesce("retrieved_on", F.lit(-(2**63)))
+    g = comments.groupBy("id").agg(F.max_by(F.struct(*rest), crawled).alias("_v"))
     return g.select("id", *[F.col(f"_v.{c}").alias(c) for c in rest])
 
 

@@ -21,7 +21,7 @@ def comments_latest_versions(spark: SparkSession, folder: str, table: str | None
     """
     table = table or new_work_dir(spark, "comments_latest_versions")
     upsert_latest_versions(spark, comments(spark, folder), table)
-    return read_keyed(spark, table, "id").select(*COMMENT_COLUMNS)
+    return read_keyed(spark, table).select(*COMMENT_COLUMNS)
 
 
 def users_json_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,29 +1,33 @@
-"""Keyed Parquet tables that are updated in place: upserts and key merges.
-
-A table is Parquet partitioned by a ``bucket`` computed from its key. An
-update rewrites only the buckets its keys fall in, with Spark's dynamic
-partition overwrite. Derived tables use hash buckets. The current-version
-table uses ranges of the comment id instead: ids are issued in sequence, so
-a batch of new comments falls in the newest ranges and only those are
-rewritten, however large the table.
-The rewritten buckets are first written to the checkpoint folder, which cuts
-the read of the table from the write over it; re-running an update after a
-failure gives the same table, so updates are idempotent.
+"""Keyed Parquet tables that take upserts and survive a stop at any point.
+
+A table's rows are spread over buckets computed from their key. An update
+writes the buckets its keys fall in to a new folder below ``data`` and then
+publishes a small numbered manifest below ``manifests``, which names the
+current folder of every bucket. Readers use the newest complete manifest, so
+an update that was cut off leaves the table as it was, and repeating it
+starts from the same state. Nothing is overwritten or deleted: folders that
+only older manifests name can be removed once no reader uses them.
+One writer at a time may update a table.
+
+Derived tables use hash buckets. The current-version table uses ranges of the
+comment id: ids are issued in sequence, so a batch of new comments falls in
+the newest ranges and only those are rewritten, however large the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadlens.operators.threads import latest_versions
-from threadlens.session import reliable_checkpoint
 
 BUCKETS = 64
-
-
 # Comment ids per partition of the current-version table.
 ID_RANGE = 1_000_000
 
@@ -49,25 +53,75 @@ def id_range_of(key: str, width: int = ID_RANGE, buckets: int = BUCKETS):
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+@dataclass(frozen=True)
+class Snapshot:
+    """One published state of a table: its columns and the folder of each bucket."""
 
+    path: str
+    schema: StructType
+    folders: dict[int, str]
+
+    def read(self, spark: SparkSession, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all."""
+        wanted = self.folders if buckets is None else self.folders.keys() & set(buckets)
+        paths = [f"{self.path}/{self.folders[b]}/bucket={b}" for b in wanted]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def _published(spark: SparkSession, path: str, update: str) -> str | None:
+    """The complete manifest of the named update, if there is one."""
+    found = [m for m in _names(spark, f"{path}/manifests") if m.partition("-")[2] == update]
+    return next((m for m in found if "_SUCCESS" in _names(spark, f"{path}/manifests/{m}")), None)
+
+
+def is_published(spark: SparkSession, path: str, update: str) -> bool:
+    """Whether the table holds the named update."""
+    return _published(spark, path, update) is not None
+
+
+def snapshot(spark: SparkSession, path: str, before: str | None = None) -> Snapshot | None:
+    """The table's newest state, or the one that the update ``before`` started from; None if never written."""
+    limit = _published(spark, path, before) if before else None
+    for manifest in reversed(_names(spark, f"{path}/manifests")):
+        if limit and manifest >= limit or "_SUCCESS" not in _names(spark, f"{path}/manifests/{manifest}"):
+            continue
+        row = spark.read.schema("columns string, folders map<long,string>").parquet(f"{path}/manifests/{manifest}").first()
+        return Snapshot(path, StructType.fromJson(json.loads(row["columns"])), row["folders"])
+    return None
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
 
+def write_data(rows: DataFrame, path: str) -> str:
+    """Write rows, gathered by their ``bucket``, to a new data folder of the table; returns its name."""
+    folder = f"data/{uuid.uuid4().hex}"
+    rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
+    return folder
 
-def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The table without its bucket column and without empty-bucket markers."""
-    return spark.read.parquet(path).filter(F.col(key).isNotNull()).drop("bucket")
+
+def publish(rows: DataFrame, path: str, base: Snapshot | None, touched: Collection[int], update: str | None = None) -> None:
+    """Make ``rows`` the content of the ``touched`` buckets, leaving the others as in ``base``."""
+    spark = rows.sparkSession
+    folder = write_data(rows, path)
+    kept = {b: f for b, f in base.folders.items() if b not in touched} if base else {}
+    new = {int(n.partition("=")[2]): folder for n in _names(spark, f"{path}/{folder}") if n.startswith("bucket=")}
+    last = max((int(m.partition("-")[0]) for m in _names(spark, f"{path}/manifests")), default=0)
+    state = [(rows.drop("bucket").schema.json(), kept | new)]
+    manifest = spark.createDataFrame(state, "columns string, folders map<long,string>").coalesce(1)
+    manifest.write.parquet(f"{path}/manifests/{last + 1:012d}-{update or uuid.uuid4().hex}")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The table's current rows."""
+    state = snapshot(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return state.read(spark)
 
 
 def merge_by_key(
@@ -78,66 +132,55 @@ def merge_by_key(
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = BUCKETS,
     partition=None,
+    update: str | None = None,
 ) -> None:
     """Bring ``rows`` into the table: for every bucket they touch, the new
     content is ``combine(existing rows of that bucket + rows)``.
 
-    ``combine`` receives rows without the bucket column and must return one
-    row per key (for example, the latest version of each key). ``partition``
-    maps the key column name to the bucket column (hash buckets by default).
+    ``combine`` must return one row per key (for example, the latest version
+    of each key). ``partition`` maps the key column name to the bucket column
+    (hash buckets by default). An ``update`` with a name is applied once:
+    repeating it after it was published changes nothing.
     """
-    part = partition or (lambda k: bucket_of(k, buckets))
-    keyed = rows.withColumn("bucket", part(key))
-    if not table_exists(spark, path):
-        # Nothing is read from the path, so no checkpoint is needed before writing.
-        write_buckets(combine(keyed.drop("bucket")).withColumn("bucket", part(key)), path)
-        return
-    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
+    if update and is_published(spark, path, update):
         return
-    existing = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-    merged = combine(existing.drop("bucket").unionByName(keyed.drop("bucket"), allowMissingColumns=True))
-    merged = reliable_checkpoint(merged.withColumn("bucket", part(key)))
-    write_buckets(merged, path)
+    part = partition or (lambda k: bucket_of(k, buckets))
+    base = snapshot(spark, path)
+    touched: list[int] = []
+    if base:
+        touched = [r[0] for r in rows.select(part(key)).distinct().collect()]
+        rows = base.read(spark, touched).unionByName(rows, allowMissingColumns=True)
+    publish(combine(rows).withColumn("bucket", part(key)), path, base, touched, update)
 
 
-def upsert_latest_versions(spark: SparkSession, batch: DataFrame, path: str, width: int = ID_RANGE) -> None:
+def upsert_latest_versions(
+    spark: SparkSession, batch: DataFrame, path: str, width: int = ID_RANGE, update: str | None = None
+) -> None:
     """Merge comment crawls into the current-version table: the greatest ``retrieved_on`` wins.
 
     Applying batches in any order, or one batch twice, gives the same table.
     The table is partitioned by id range (``width`` ids each), so a batch
     rewrites only the ranges of the ids it carries.
     """
-    merge_by_key(spark, path, batch, "id", latest_versions, partition=lambda k: id_range_of(k, width))
+    merge_by_key(spark, path, batch, "id", latest_versions, partition=lambda k: id_range_of(k, width), update=update)
 
 
-def read_versions_of(spark: SparkSession, path: str, ids: DataFrame, width: int = ID_RANGE) -> DataFrame:
-    """Current versions of the given ids, reading only the id ranges they fall in."""
+def read_versions_of(
+    spark: SparkSession, path: str, ids: DataFrame, width: int = ID_RANGE, before: str | None = None
+) -> DataFrame:
+    """Current versions of the given ids, or those that the update ``before`` met, reading only their id ranges."""
+    state = snapshot(spark, path, before)
+    if state is None:
+        return read_keyed(spark, path).limit(0)
     ranges = [r[0] for r in ids.select(id_range_of("id", width)).distinct().collect()]
-    current = spark.read.parquet(path).filter(F.col("bucket").isin(ranges) & F.col("id").isNotNull())
-    return current.drop("bucket").join(ids.select("id"), "id", "left_semi")
-
+    return state.read(spark, ranges).join(ids.select("id"), "id", "left_semi")
 
-def replace_keys(
-    spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, key: str, buckets: int = BUCKETS
-) -> None:
-    """Replace the rows of the ``touched`` keys by ``fresh`` (keys absent from it are removed).
 
-    ``touched`` has one column, ``key``; ``fresh`` holds the recomputed rows
-    of a subset of those keys.
-    """
-    t = touched.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
-    f = fresh.withColumn("bucket", bucket_of(key, buckets))
-    if not table_exists(spark, path):
-        write_buckets(f, path)
-        return
-    buckets_hit = [r[0] for r in t.select("bucket").distinct().collect()]
-    if not buckets_hit:
+def append_rows(rows: DataFrame, path: str, update: str) -> None:
+    """Add rows to a table without keys, once for each named update."""
+    spark = rows.sparkSession
+    if rows.isEmpty() or is_published(spark, path, update):
         return
-    existing = spark.read.parquet(path).filter(F.col("bucket").isin(buckets_hit) & F.col(key).isNotNull())
-    kept = existing.join(t.select(key), key, "left_anti")
-    # One marker row (null key) per touched bucket, so that a bucket whose
-    # rows are all removed is still rewritten, as empty.
-    markers = t.select("bucket").distinct()
-    out = reliable_checkpoint(kept.unionByName(f).unionByName(markers, allowMissingColumns=True))
-    write_buckets(out, path)
+    base = snapshot(spark, path)
+    bucket = 1 + max(base.folders, default=0) if base else 0
+    publish(rows.withColumn("bucket", F.lit(bucket).cast("long")), path, base, [], update)

@@ -5,8 +5,8 @@ the current-version table by id (latest crawl wins) through ``foreachBatch``,
 and the per-author and per-parent tables that depend on it are updated from
 the batch's changes only:
 
-* the versions the batch replaces are written under the batch's epoch before
-  the upsert, and the versions it brings in are read back after it, both
+* the versions the batch replaces are read from the table's state before
+  the upsert, and the versions it brings in from the state after it, both
   from the id ranges of the batch only;
 * each change becomes a delta per key: a new comment adds to its author and
   parent, a re-crawl retracts the old version and adds the new one, so a
@@ -16,29 +16,34 @@ the batch's changes only:
   at the current versions only when a retraction removes a key's current
   first or last post, which is rare; only those keys are recomputed.
 
-Every rollup row carries the last epoch merged into it, so replaying a
-micro-batch after a failure changes nothing. Nothing is dropped for
+Every table records which micro-batches it holds, so replaying one after a
+failure changes nothing. A rollup chosen later starts from all current
+versions. Nothing is dropped for
 lateness: the tables are exact for every row seen. Progress lives in the
 stream checkpoint; a restart resumes from it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from threadlens.functions.columns import epoch_seconds, seconds_to_timestamp
 from threadlens.schemas import COMMENTS
-from threadlens.session import reliable_checkpoint
+from threadlens.sources.ingest import RAW_LINE
 from threadlens.sources.tables import (
+    append_rows,
     bucket_of,
+    is_published,
+    publish,
     read_keyed,
     read_versions_of,
-    table_exists,
+    snapshot,
     upsert_latest_versions,
-    write_buckets,
 )
 
 VERSION_COLUMNS = [f.name for f in COMMENTS.fields]
@@ -66,7 +71,7 @@ def _merge(
     path: str,
     key: str,
     delta: DataFrame,
-    epoch: int,
+    update: str,
     values: list[tuple[str, Column]],
     keep: Column,
     again: Column | None = None,
@@ -75,81 +80,58 @@ def _merge(
     """Merge per-key deltas into the rollup table at ``path`` (hash buckets of ``key``).
 
     ``values`` are the stored columns computed from the existing row
-    (``e_<column>``) and the delta (``d_<column>``). Keys whose row already
-    carries this epoch keep it. Keys where ``again`` holds are rebuilt with
-    ``rebuild``, and rows failing ``keep`` (nothing left) are removed.
+    (``e_<column>``) and the delta (``d_<column>``). Keys where ``again``
+    holds are rebuilt with ``rebuild``, and rows failing ``keep`` (nothing
+    left) are removed.
     """
+    base = snapshot(spark, path)
     d = delta.select(key, *[F.col(c).alias(f"d_{c}") for c in delta.columns if c != key])
-    d = d.withColumn("bucket", bucket_of(key)).withColumn("_d", F.lit(True)).persist()
+    d = d.filter(F.col(key).isNotNull()).withColumn("_d", F.lit(True)).persist()
     try:
-        _merge_into(spark, path, key, d, epoch, values, keep, again, rebuild)
+        hit = [r[0] for r in d.select(bucket_of(key)).distinct().collect()]
+        existing = base.read(spark, hit)
+        existing = existing.select(key, *[F.col(c).alias(f"e_{c}") for c in existing.columns if c != key])
+        fresh = F.col("_d").isNotNull()
+        redo = F.coalesce(fresh & again, F.lit(False)) if again is not None else F.lit(False)
+        out = existing.join(d, key, "full_outer").select(
+            key, *[F.when(fresh, v).otherwise(F.col(f"e_{n}")).alias(n) for n, v in values], redo.alias("_again")
+        )
+        result = out.filter(~F.col("_again")).filter(keep).drop("_again")
+        if rebuild is not None:
+            result = result.unionByName(rebuild(out.filter(F.col("_again")).select(key)))
+        publish(result.withColumn("bucket", bucket_of(key)), path, base, hit, update)
     finally:
         d.unpersist()
 
 
-def _merge_into(spark, path, key, d, epoch, values, keep, again, rebuild) -> None:
-    hit = [r[0] for r in d.select("bucket").distinct().collect()]
-    if not hit:
-        return
-    existing = spark.read.parquet(path).filter(F.col("bucket").isin(hit) & F.col(key).isNotNull())
-    existing = existing.select(
-        key, "bucket", *[F.col(c).alias(f"e_{c}") for c in existing.columns if c not in (key, "bucket")]
-    )
-    j = existing.join(d, [key, "bucket"], "full_outer")
-    fresh = F.col("_d").isNotNull() & ~F.coalesce(F.col("e_epoch") >= F.lit(epoch), F.lit(False))
-    redo = F.coalesce(fresh & again, F.lit(False)) if again is not None else F.lit(False)
-    out = j.select(
-        key,
-        "bucket",
-        *[F.when(fresh, v).otherwise(F.col(f"e_{n}")).alias(n) for n, v in values],
-        F.when(fresh, F.lit(epoch)).otherwise(F.col("e_epoch")).cast("long").alias("epoch"),
-        redo.alias("_again"),
-    )
-    result = out.filter(~F.col("_again")).filter(keep).drop("_again")
-    if rebuild is not None:
-        rebuilt = rebuild(out.filter(F.col("_again")).select(key))
-        rebuilt = rebuilt.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("bucket", bucket_of(key))
-        result = result.unionByName(rebuilt.select(*result.columns))
-    # One marker row (null key) per touched bucket, so an emptied bucket is rewritten empty.
-    markers = spark.createDataFrame([(b,) for b in hit], "bucket long")
-    write_buckets(reliable_checkpoint(result.unionByName(markers, allowMissingColumns=True)), path)
-
-
-def _first_write(path: str, rows: DataFrame, key: str, epoch: int) -> None:
-    rows = rows.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("bucket", bucket_of(key))
-    write_buckets(rows, path)
-
-
 # ---------------------------------------------------------------- rollups
 
 
-def _reply_rollup(spark, table_dir, removed, added, epoch, current) -> None:
+def _reply_rollup(spark, path, removed, added, update, current) -> None:
     """Per parent id: reply count and sums and counts of non-null votes."""
 
     def contrib(df: DataFrame, sign: int) -> DataFrame:
         s = F.lit(sign).cast("long")
-        return df.select(
+        return df.filter(F.col("parent_id").isNotNull()).select(
             "parent_id",
-            s.alias("n"),
-            (F.coalesce("ups", F.lit(0)) * s).alias("su"),
-            (F.col("ups").isNotNull().cast("long") * s).alias("nu"),
-            (F.coalesce("downs", F.lit(0)) * s).alias("sd"),
-            (F.col("downs").isNotNull().cast("long") * s).alias("nd"),
+            s.alias("total_responses"),
+            (F.coalesce("ups", F.lit(0)) * s).alias("sum_ups"),
+            (F.col("ups").isNotNull().cast("long") * s).alias("n_ups"),
+            (F.coalesce("downs", F.lit(0)) * s).alias("sum_downs"),
+            (F.col("downs").isNotNull().cast("long") * s).alias("n_downs"),
         )
 
-    c = contrib(added, 1).unionByName(contrib(removed, -1))
-    delta = c.groupBy("parent_id").agg(*[F.sum(x).alias(x) for x in ["n", "su", "nu", "sd", "nd"]])
-    path = f"{table_dir}/reply_rollup"
-    stored = {"total_responses": "n", "sum_ups": "su", "n_ups": "nu", "sum_downs": "sd", "n_downs": "nd"}
-    if not table_exists(spark, path):
-        first = delta.filter(F.col("n") > 0).select("parent_id", *[F.col(d).alias(s) for s, d in stored.items()])
-        _first_write(path, first, "parent_id", epoch)
+    stored = ["total_responses", "sum_ups", "n_ups", "sum_downs", "n_downs"]
+
+    def totals(c: DataFrame) -> DataFrame:
+        return c.groupBy("parent_id").agg(*[F.sum(x).alias(x) for x in stored])
+
+    if snapshot(spark, path) is None:
+        publish(totals(contrib(current, 1)).withColumn("bucket", bucket_of("parent_id")), path, None, [], update)
         return
-    values = [
-        (s, (F.coalesce(F.col(f"e_{s}"), F.lit(0)) + F.coalesce(F.col(f"d_{d}"), F.lit(0))).cast("long"))
-        for s, d in stored.items()
-    ]
-    _merge(spark, path, "parent_id", delta, epoch, values, F.col("total_responses") > 0)
+    delta = totals(contrib(added, 1).unionByName(contrib(removed, -1)))
+    values = [(s, F.coalesce(F.col(f"e_{s}"), F.lit(0)) + F.coalesce(F.col(f"d_{s}"), F.lit(0))) for s in stored]
+    _merge(spark, path, "parent_id", delta, update, values, F.col("total_responses") > 0)
 
 
 def _author_delta(removed: DataFrame, added: DataFrame) -> DataFrame:
@@ -166,7 +148,7 @@ def _author_delta(removed: DataFrame, added: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("nr"),
         F.min("secs").alias("minr"),
         F.max("secs").alias("maxr"),
-        F.collect_list(F.struct("secs", "id")).alias("gone"),
+        F.min(F.struct("secs", "id")).alias("firstr"),
     )
     return adds.join(rems, "author", "full_outer")
 
@@ -183,15 +165,14 @@ def _first_rows(p: DataFrame) -> DataFrame:
 
 
 def _author_table(name: str, rows: Callable[[DataFrame], DataFrame]):
-    def merge(spark, table_dir, removed, added, epoch, current) -> None:
+    def merge(spark, path, removed, added, update, current) -> None:
         delta = _author_delta(removed, added)
-        path = f"{table_dir}/{name}"
 
         def rebuild(keys: DataFrame) -> DataFrame:
             return rows(_posts(current).join(keys, "author", "left_semi"))
 
-        if not table_exists(spark, path):
-            _first_write(path, rebuild(delta.select("author")), "author", epoch)
+        if snapshot(spark, path) is None:
+            publish(rows(_posts(current)).withColumn("bucket", bucket_of("author")), path, None, [], update)
             return
         nr = F.coalesce(F.col("d_nr"), F.lit(0))
         if name == "author_activity":
@@ -216,48 +197,48 @@ def _author_table(name: str, rows: Callable[[DataFrame], DataFrame]):
             best = F.least(current_first, F.col("d_firsta"))
             values = [("first_secs", best["secs"]), ("first_post_id", best["id"])]
             keep = F.col("first_post_id").isNotNull()
-            again = (nr > 0) & F.coalesce(F.array_contains(F.col("d_gone"), current_first), F.lit(False))
-        _merge(spark, path, "author", delta, epoch, values, keep, again, rebuild)
+            # No retracted post is earlier than the first, so the earliest of them tells whether it was the first.
+            again = (nr > 0) & (F.col("d_firstr") <= current_first)
+        _merge(spark, path, "author", delta, update, values, keep, again, rebuild)
 
     return merge
 
 
-# Rollup name -> (key, merge of one micro-batch's changes).
-ROLLUPS: dict[str, tuple[str, Callable]] = {
-    "author_activity": ("author", _author_table("author_activity", _activity_rows)),
-    "reply_rollup": ("parent_id", _reply_rollup),
-    "first_posts": ("author", _author_table("first_posts", _first_rows)),
+# Rollup name -> merge of one micro-batch's changes.
+ROLLUPS: dict[str, Callable] = {
+    "author_activity": _author_table("author_activity", _activity_rows),
+    "reply_rollup": _reply_rollup,
+    "first_posts": _author_table("first_posts", _first_rows),
 }
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[str] = (), epoch_id: int = 0
+    spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[str] = (), epoch_id: int = 0, stream: str = ""
 ) -> None:
-    """Merge one micro-batch into ``table_dir/versions`` and bring the named rollups up to date."""
-    versions_path = f"{table_dir}/versions"
-    prior_path = f"{table_dir}/_prior/epoch={epoch_id}"
-    batch = batch.select(*VERSION_COLUMNS).persist()
+    """Merge one micro-batch into ``table_dir/versions`` and bring the named rollups up to date.
+
+    Rows without an id, such as lines that are not JSON, go to
+    ``table_dir/quarantine``. ``stream`` tells apart streams that number their
+    batches alike. A batch that was cut off can be merged again: tables that
+    already hold it stay as they are, the others catch up.
+    """
+    update = f"{hashlib.sha256(stream.encode()).hexdigest()[:16]}-{epoch_id}"
+    versions = f"{table_dir}/versions"
+    batch = batch.persist()
     try:
-        ids = batch.select("id").distinct()
-        if rollups and not table_exists(spark, prior_path + "/_SUCCESS"):
-            if table_exists(spark, versions_path):
-                prior = read_versions_of(spark, versions_path, ids)
-            else:
-                prior = batch.limit(0)
-            prior.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(prior_path)
-        upsert_latest_versions(spark, batch, versions_path)
-        if not rollups:
+        append_rows(batch.filter(F.col("id").isNull()), f"{table_dir}/quarantine", update)
+        usable = batch.filter(F.col("id").isNotNull()).select(*VERSION_COLUMNS)
+        upsert_latest_versions(spark, usable, versions, update=update)
+        late = [name for name in rollups if not is_published(spark, f"{table_dir}/{name}", update)]
+        if not late:
             return
-        prior = spark.read.parquet(prior_path)
-        # The version table is not rewritten again within this batch, so a
-        # persisted read (recomputable if an executor is lost) is enough here.
-        new = read_versions_of(spark, versions_path, ids)
-        removed, added = (x.persist() for x in changes(prior, new))
-        current = read_keyed(spark, versions_path, "id")
+        ids = usable.select("id").distinct()
+        prior = read_versions_of(spark, versions, ids, before=update)
+        removed, added = (x.persist() for x in changes(prior, read_versions_of(spark, versions, ids)))
+        current = read_keyed(spark, versions)
         try:
-            for name in rollups:
-                _, merge = ROLLUPS[name]
-                merge(spark, table_dir, removed, added, epoch_id, current)
+            for name in late:
+                ROLLUPS[name](spark, f"{table_dir}/{name}", removed, added, update, current)
         finally:
             removed.unpersist()
             added.unpersist()
@@ -281,14 +262,15 @@ def start_ingest(
     :data:`ROLLUPS`). With ``available_now`` the query processes what is
     there and stops; otherwise it keeps running. Returns the streaming query.
     """
-    reader = spark.readStream.schema(COMMENTS).format(source_format)
+    reader = spark.readStream.schema(StructType([*COMMENTS.fields, StructField(RAW_LINE, StringType())]))
+    reader = reader.format(source_format).option("columnNameOfCorruptRecord", RAW_LINE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source)
     chosen = list(rollups)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, table_dir, chosen, epoch_id)
+        merge_batch(batch.sparkSession, batch, table_dir, chosen, epoch_id, checkpoint)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -297,13 +279,12 @@ def start_ingest(
 
 def current_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-version table maintained by the stream, in dump column order."""
-    return read_keyed(spark, f"{table_dir}/versions", "id").select(*VERSION_COLUMNS)
+    return read_keyed(spark, f"{table_dir}/versions").select(*VERSION_COLUMNS)
 
 
 def rollup_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """A derived table maintained by the stream, in its reporting columns."""
-    key, _ = ROLLUPS[name]
-    t = read_keyed(spark, f"{table_dir}/{name}", key)
+    t = read_keyed(spark, f"{table_dir}/{name}")
     if name == "author_activity":
         return t.select(
             "author",
