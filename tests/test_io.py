@@ -118,6 +118,15 @@ def test_labelled_csv_round_trip(spark, tmp_dir):
     assert _rows(back) == sorted(rows)
 
 
+def test_users_tables_are_stored_as_json_lines(spark, sf0001, tmp_dir):
+    from threadlens.plans import threads
+
+    for job in (threads.user_pivot, threads.community_user_pivot):
+        path = f"{tmp_dir}/{job.__name__}"
+        count = job(spark, sf0001, output=path).count()
+        assert count == spark.read.text(path).count() > 0
+
+
 def test_users_json_omits_nulls_and_reads_back(spark, sf0001, tmp_dir):
     from threadlens.plans import io, threads
 

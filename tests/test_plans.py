@@ -6,7 +6,7 @@ import pytest
 
 LAZY = {
     "threads": [
-        "user_pivot", "community_user_pivot", "first_posts", "reply_rollup", "busy_parents", "author_activity",
+        "users", "community_users", "first_posts", "reply_rollup", "busy_parents", "author_activity",
         "author_history", "author_history_long", "community_breadth", "distinct_authors", "repeat_authors",
         "author_posts",
         "community_activity", "comments_with_replies", "author_corpus", "user_timelines",
@@ -44,7 +44,7 @@ def test_no_python_and_no_all_pairs_join(spark, sf001, mod, name):
 def test_community_filter_reaches_the_scan(spark, sf001):
     from threadlens.plans import threads
 
-    df = threads.community_user_pivot(spark, sf001)
+    df = threads.community_users(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(subreddit,townhall)" in plan
 
@@ -57,6 +57,14 @@ def test_flagship_reads_only_the_columns_it_needs(spark, sf001):
         assert unused not in plan
 
 
+def test_no_text_is_shuffled_for_word_counts(spark, sf001):
+    from threadlens.plans import reports
+
+    for job in (reports.retention_by_response, reports.retention_features):
+        steps = [x for x in plan_of(job(spark, sf001)).splitlines() if "Aggregate" in x or "Exchange" in x]
+        assert steps and not any("body" in x for x in steps)
+
+
 def test_batch_scorer_is_the_only_python_step(spark, sf001):
     from threadlens.plans import leaning
 

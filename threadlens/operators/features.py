@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import parent_kind, word_count
+from threadlens.functions.columns import parent_kind
 from threadlens.operators.threads import author_summary, posts, replies
 
 # Features are measured from this origin, in fractional days.
@@ -51,12 +51,11 @@ def reply_stats(versions: DataFrame) -> DataFrame:
     dump to build those ids, which costs more than the small per-parent
     rows it saves.
     """
-    r = replies(versions).withColumn("_words", word_count("body"))
-    return r.groupBy("reply_to").agg(
+    return replies(versions).groupBy("reply_to").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("ups").alias("_avg_ups"),
-        F.avg("_words").alias("_avg_words"),
-        F.max("_words").alias("_max_words"),
+        F.avg("words").alias("_avg_words"),
+        F.max("words").alias("_max_words"),
     )
 
 
@@ -74,9 +73,12 @@ def response_class(n: Column, max_words: Column, long_words: int = LONG_WORDS) -
 
 
 def author_base(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> DataFrame:
-    """Per author: first post (body, ups, parent, time), post count and reply statistics."""
+    """Per author: first post (words, ups, parent, time), post count and reply statistics.
+
+    ``versions`` carry ``words``, the word count of the body, so that no text is shuffled.
+    """
     summary = author_summary(
-        posts(versions, exclude_authors), fields=["body", "ups", "parent_id", "subreddit"]
+        posts(versions, exclude_authors), fields=["words", "ups", "parent_id", "subreddit"]
     )
     stats = reply_stats(versions)
     return summary.join(stats, summary["first_post_id"] == stats["reply_to"], "left").drop(
@@ -95,7 +97,7 @@ def author_base_strict(versions: DataFrame, exclude_authors: Sequence[str] = ())
     from the two earliest posts per author, a group limit before the shuffle.
     """
     p = posts(versions, exclude_authors)
-    summary = author_summary(p, fields=["body", "ups", "parent_id", "subreddit"])
+    summary = author_summary(p, fields=["words", "ups", "parent_id", "subreddit"])
     w = Window.partitionBy("author").orderBy("created_secs", "id")
     second = (
         p.select("author", "created_secs", "id")
@@ -111,12 +113,11 @@ def author_base_strict(versions: DataFrame, exclude_authors: Sequence[str] = ())
         (F.col("author").isNull() | (F.col("author") != F.col("_first_author")))
         & (F.col("_second").isNull() | (F.col("created_secs") <= F.col("_second")))
     )
-    kept = kept.withColumn("_words", word_count("body"))
     stats = kept.groupBy("reply_to").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("ups").alias("_avg_ups"),
-        F.avg("_words").alias("_avg_words"),
-        F.max("_words").alias("_max_words"),
+        F.avg("words").alias("_avg_words"),
+        F.max("words").alias("_max_words"),
     )
     return summary.join(stats, summary["first_post_id"] == stats["reply_to"], "left").drop("reply_to")
 
@@ -151,10 +152,9 @@ def vote_flags(ups: Column, negative: bool = False) -> list[Column]:
     return cols
 
 
-def post_length(body: Column, long_words: int = LONG_WORDS) -> list[Column]:
-    """``word_count`` of a body and ``long_post`` when it has over ``long_words`` words."""
-    wc = word_count(body)
-    return [wc.alias("word_count"), flag(wc > long_words).alias("long_post")]
+def post_length(words: Column, long_words: int = LONG_WORDS) -> list[Column]:
+    """``word_count`` of a post and ``long_post`` when it has over ``long_words`` words."""
+    return [words.alias("word_count"), flag(words > long_words).alias("long_post")]
 
 
 def reply_flags(n: Column, max_words: Column, long_words: int = LONG_WORDS) -> list[Column]:
@@ -197,7 +197,7 @@ def retention_features(base: DataFrame, long_words: int = LONG_WORDS) -> DataFra
         F.coalesce(F.col("_avg_ups"), F.lit(0.0)).alias("responses_ups_avg"),
         F.coalesce(F.col("_avg_words"), F.lit(0.0)).alias("responses_avg_word_ct"),
         *reply_flags(n, F.col("_max_words"), long_words),
-        *post_length(F.col("first_post_body"), long_words),
+        *post_length(F.col("first_post_words"), long_words),
         is_response(F.col("first_post_parent_id")),
     ]
     return base.select(*cols)

@@ -226,8 +226,9 @@ def user_pivot(
     versions: DataFrame,
     with_communities: bool = True,
     exclude_authors: Sequence[str] = (),
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The users table: one record per author with a post.
+    """The users table: one record per author with a post, or per such author in ``only``.
 
     First post and its direct replies (null reply fields without replies), and
     the author's history as parallel arrays ordered by (time, id).
@@ -235,6 +236,8 @@ def user_pivot(
     ``first_post_subreddit``, ``subreddits`` and ``total_subreddits``.
     """
     p = posts(versions, exclude_authors)
+    if only is not None:
+        p = p.join(only, "author", "left_semi")
     hist_fields = ["created_secs", "id"] + (["subreddit"] if with_communities else [])
     aggs = [
         _first_post_struct(_FIRST_FIELDS),

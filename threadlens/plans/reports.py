@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import reply_key
+from threadlens.functions.columns import reply_key, word_count
 from threadlens.operators import features as feat
 from threadlens.operators import reports, threads
-from threadlens.plans.common import base_sql, features_sql, versions
+from threadlens.plans.common import base_sql, comments, features_sql, versions
 from threadlens.session import new_work_dir
 from threadlens.sources.files import read_csv, write_csv
 
-FEATURE_COLUMNS = ["author", "subreddit", "parent_id", "ups", "body"]
+FEATURE_COLUMNS = ["author", "subreddit", "parent_id", "ups", "words"]
+
+
+def feature_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest versions with the word count of each body, taken in the scan, instead of the body."""
+    c = comments(spark, folder).withColumn("words", word_count("body"))
+    return threads.comment_versions(c, FEATURE_COLUMNS)
 
 
 def author_base(spark: SparkSession, folder: str) -> DataFrame:
     """Per author: first post, post count and reply statistics (no lists)."""
-    return feat.author_base(versions(spark, folder, FEATURE_COLUMNS))
+    return feat.author_base(feature_versions(spark, folder))
 
 
 def retention_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +33,7 @@ def retention_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_features_strict(spark: SparkSession, folder: str) -> DataFrame:
     """The model table with self-replies and replies after the second post left out of the reply features."""
-    return feat.retention_features(feat.author_base_strict(versions(spark, folder, FEATURE_COLUMNS)))
+    return feat.retention_features(feat.author_base_strict(feature_versions(spark, folder)))
 
 
 def retention_by_response(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +62,7 @@ def retention_by_community(spark: SparkSession, folder: str) -> DataFrame:
     firsts = g.select("subreddit", "author", F.col("_first.id").alias("first_post_id"), "total_posts")
     r = threads.replies(v).select("reply_to", "subreddit", "body")
     stats = r.groupBy("subreddit", "reply_to").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(feat.word_count("body")).alias("_max_words")
+        F.count(F.lit(1)).alias("_n"), F.max(word_count("body")).alias("_max_words")
     )
     joined = firsts.join(
         stats,
@@ -165,7 +171,8 @@ def vote_cohorts(spark: SparkSession, folder: str, output: str | None = None) ->
     cohort under ``output`` (a fresh folder under the checkpoint root by
     default); the result is read back from the export.
     """
-    b = author_base(spark, folder)
+    p = threads.posts(versions(spark, folder, ["author", "ups", "body"]))
+    b = threads.author_summary(p, fields=["ups", "body"])
     cohort = (
         F.when((F.col("total_posts") > 1) & (F.col("first_post_ups") == 0), "returning_no_ups")
         .when((F.col("total_posts") == 1) & (F.col("first_post_ups") > 0), "one_time_with_ups")
@@ -174,7 +181,7 @@ def vote_cohorts(spark: SparkSession, folder: str, output: str | None = None) ->
         F.col("cohort").isNotNull()
     )
     output = output or new_work_dir(spark, "vote_cohorts")
-    write_csv(rows.repartition("cohort"), output, partition_by="cohort")
+    write_csv(rows, output, partition_by="cohort")
     back = read_csv(spark, output, "author string, first_post_body string, first_post_ups bigint, cohort string")
     return back.select("author", "cohort", "first_post_body", "first_post_ups")
 
@@ -283,7 +290,7 @@ def approx_community_authors(
 
 def approx_word_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of comment length per community."""
-    v = versions(spark, folder, ["subreddit", "body"]).withColumn("_w", feat.word_count("body"))
+    v = versions(spark, folder, ["subreddit", "body"]).withColumn("_w", word_count("body"))
     g = v.groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_w", [0.5, 0.9, 0.99], accuracy).alias("_q"),

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from threadlens.operators import sampling, threads
-from threadlens.operators.features import retention_features
 from threadlens.plans.common import THREAD_COLUMNS, base_sql, features_sql, versions
-from threadlens.plans.reports import author_base
 from threadlens.schemas import USERS
 from threadlens.session import new_work_dir, read_table, use_utc
 from threadlens.sources.files import read_users, write_by_class
@@ -63,8 +61,8 @@ def balanced_user_sample(
     """
     output = output or new_work_dir(spark, "balanced_user_sample")
     kept = balanced_users(spark, folder, fraction).select("author", "multi_post")
-    users = threads.user_pivot(versions(spark, folder, THREAD_COLUMNS))
-    records = users.join(kept, "author", "left_semi").withColumn("multi_post", F.col("total_posts") > 1)
+    users = threads.user_pivot(versions(spark, folder, THREAD_COLUMNS), only=kept)
+    records = users.withColumn("multi_post", F.col("total_posts") > 1)
     write_by_class(records, "multi_post", output)
     back = read_users(spark, output, StructType([*USERS.fields, StructField("multi_post", BooleanType())]))
     return back.select("author", "multi_post", "total_posts")
@@ -80,8 +78,7 @@ def train_test_split(spark: SparkSession, folder: str, test: float = 0.3) -> Dat
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Every author of the model table in one of ``k`` folds, balanced within each class."""
-    f = retention_features(author_base(spark, folder)).select("author", "multi_post")
-    return sampling.stratified_folds(f, "author", "multi_post", k, salt="fold").select(
+    return sampling.stratified_folds(author_totals(spark, folder), "author", "multi_post", k, salt="fold").select(
         "author", "multi_post", "fold"
     )
 

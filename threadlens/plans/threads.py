@@ -7,26 +7,49 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import threads
 from threadlens.plans.common import THREAD_COLUMNS, base_sql, comments, ts, versions
-from threadlens.session import read_table
+from threadlens.session import new_work_dir, read_table
+from threadlens.sources.files import read_users, write_json_lines
 
 COMMUNITY = "townhall"
 AUTHOR = "quotewrangler"
 
 
-def user_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per author: first comment, its direct replies, whole history."""
+def _stored(spark: SparkSession, table: DataFrame, output: str) -> DataFrame:
+    """Write a users table as JSON lines and read it back."""
+    write_json_lines(table, output)
+    return read_users(spark, output, table.schema)
+
+
+def users(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per author, not stored."""
     return threads.user_pivot(versions(spark, folder, THREAD_COLUMNS))
 
 
-def community_user_pivot(spark: SparkSession, folder: str, community: str = COMMUNITY) -> DataFrame:
+def community_users(spark: SparkSession, folder: str, community: str = COMMUNITY) -> DataFrame:
+    """One record per author of a community, not stored."""
+    c = comments(spark, folder).filter(F.col("subreddit") == F.lit(community))
+    return threads.user_pivot(threads.comment_versions(c, THREAD_COLUMNS), with_communities=False)
+
+
+def user_pivot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One record per author: first comment, its direct replies, whole history.
+
+    The table is written as JSON lines to ``output`` (a fresh folder under the
+    checkpoint root by default) and returned as stored.
+    """
+    return _stored(spark, users(spark, folder), output or new_work_dir(spark, "users"))
+
+
+def community_user_pivot(
+    spark: SparkSession, folder: str, community: str = COMMUNITY, output: str | None = None
+) -> DataFrame:
     """The users table of one community: first post, history and return count only there.
 
     The community filter comes before any aggregation, so replies from other
-    communities and posts elsewhere never enter.
+    communities and posts elsewhere never enter. Written and returned like
+    :func:`user_pivot`.
     """
-    c = comments(spark, folder).filter(F.col("subreddit") == F.lit(community))
-    v = threads.comment_versions(c, THREAD_COLUMNS)
-    return threads.user_pivot(v, with_communities=False)
+    return _stored(spark, community_users(spark, folder, community), output or new_work_dir(spark, "community_users"))
 
 
 def first_posts(spark: SparkSession, folder: str) -> DataFrame:
