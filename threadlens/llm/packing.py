@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
-from tokenizers import Tokenizer
 
 from threadlens.llm.graph import written
-from threadlens.llm.texts import WordTable, map_texts, spaced_words
+from threadlens.llm.texts import WordTable, load_tokenizer, map_texts, spaced_words
 
 #: Rows of one length that are ranked together in a task, about.
 RANKED_TOGETHER = 200_000
@@ -58,9 +57,7 @@ class ByteLevelIds:
     """Ids of whole texts under a byte-level BPE file, as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(tokenizer_json)
         strings = self.tokenizer.get_vocab(with_added_tokens=True)
         # Every character of a byte-level token stands for one byte.
         self.sizes = np.zeros(max(strings.values()) + 1, np.int64)
@@ -69,7 +66,7 @@ class ByteLevelIds:
 
     def values_of(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Those that start with a space and end without go to the library in long lines."""
-        encode = self.tokenizer.encode_batch
+        encode = self.tokenizer.encode_batch_fast
         joined = [w for w in words if w[0] == " " and not w[-1].isspace()]
         lines = ["".join(joined[i : i + 1000]) for i in range(0, len(joined), 1000)]
         ids = np.array([i for e in encode(lines, add_special_tokens=False) for i in e.ids], "<u4")

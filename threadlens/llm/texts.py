@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from tokenizers import Tokenizer
 
 #: Characters of text handled at once inside a batch; longer texts go alone.
 SLICE_CHARS = 1_000_000
@@ -15,6 +17,15 @@ SLICE_CHARS = 1_000_000
 LEARNT_WORDS = 900_000
 
 
+def load_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The library's encoder for whole texts. It runs on one thread, as Spark gives a task one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def map_texts(
     docs: DataFrame,
     make: Callable[[], Callable[[list[str]], list[list]]],

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threadlens.llm.bpe import WordEndBpe
-from threadlens.llm.texts import WordTable, slices
+from threadlens.llm.texts import WordTable, load_tokenizer, slices
 
 #: Tokens per shard, about; a longer document has a shard of its own.
 SHARD_TOKENS = 1_000_000
@@ -131,15 +131,13 @@ def word_encoder(tokenizer_json: str):
     Every distinct word is encoded once per worker by the tokenizers library.
     Words go to it in long lines; a word's last id ends in the word-end mark.
     """
-    library = Tokenizer.from_str(tokenizer_json)
-    library.no_truncation()
-    library.no_padding()
+    library = load_tokenizer(tokenizer_json)
     rules = WordEndBpe(tokenizer_json)
     ends = np.array([rules.strings.get(i, "").endswith(rules.suffix) for i in range(max(rules.strings) + 1)])
 
     def ids_of(words: list[str]) -> list[bytes]:
         lines = [" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
-        ids = np.array([i for e in library.encode_batch(lines, add_special_tokens=False) for i in e.ids], "<u4")
+        ids = np.array([i for e in library.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], "<u4")
         stops = (np.nonzero(ends[ids])[0] + 1).tolist()
         data = ids.tobytes()
         return [data[4 * a : 4 * b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
