@@ -246,9 +246,9 @@ def test_malformed_dump_lines_are_quarantined_with_their_text(spark, sf0001, tmp
     with open(os.path.join(f"{tmp_dir}/dump", "broken.json"), "w") as f:
         f.write('{"id": "zz1", "author": \n')
         f.write("not json at all\n")
-    got = ingest_comments(spark, f"{tmp_dir}/dump", f"{tmp_dir}/ok", f"{tmp_dir}/bad")
+    got = ingest_comments(spark, f"{tmp_dir}/dump", f"{tmp_dir}/checked")
     assert got.count() == c.dropDuplicates(["id", "retrieved_on"]).count()
-    bad = spark.read.parquet(f"{tmp_dir}/bad").filter(F.col("problem") == "malformed")
+    bad = spark.read.parquet(f"{tmp_dir}/checked/usable=false").filter(F.col("problem") == "malformed")
     assert {r["_raw_line"].strip() for r in bad.collect()} == {'{"id": "zz1", "author":', "not json at all"}
 
 

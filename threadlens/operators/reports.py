@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import cut
@@ -144,34 +144,27 @@ def upvote_rate_by_flag(features: DataFrame, flags: Sequence[str]) -> DataFrame:
 def equal_width_histogram(values: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max], the last bin closed.
 
-    A constant column is widened to [v - 0.5, v + 0.5]. The range is two
-    numbers fetched by one aggregate; every bin, empty ones included, is
-    reported.
+    A constant column is widened to [v - 0.5, v + 0.5]. The range is one row,
+    computed inside the query; every bin, empty ones included, is reported,
+    and a table without values has none.
     """
-    spark = values.sparkSession
-    lo, hi = values.agg(F.min(column).cast("double"), F.max(column).cast("double")).first()
-    if lo is None:
-        return spark.createDataFrame([], "bin int, lo double, hi double, authors bigint")
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    idx = F.least(F.floor((F.col(column) - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    counted = values.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("authors"))
-    grid = spark.createDataFrame(
-        [(i, lo + (i - 1) * width, hi if i == bins else lo + i * width) for i in range(1, bins + 1)],
-        "bin int, lo double, hi double",
+    low, high = F.min(column).cast("double"), F.max(column).cast("double")
+    margin = F.when(low == high, 0.5).otherwise(0.0)
+    span = values.agg(F.struct((low - margin).alias("lo"), (high + margin).alias("hi"))).scalar()
+    start, width = F.col("_span.lo"), (F.col("_span.hi") - F.col("_span.lo")) / bins
+    idx = F.least(F.floor((F.col(column) - start) / width) + 1, F.lit(bins)).cast("int")
+    counted = values.withColumn("_span", span).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("authors"))
+    grid = values.sparkSession.range(1, bins + 1, numPartitions=1).select(F.col("id").cast("int").alias("bin"), span.alias("_span"))
+    grid = grid.filter(start.isNotNull()).select(
+        "bin",
+        (start + (F.col("bin") - 1) * width).alias("lo"),
+        F.when(F.col("bin") == bins, F.col("_span.hi")).otherwise(start + F.col("bin") * width).alias("hi"),
     )
     return grid.join(counted, "bin", "left").select(
         "bin", "lo", "hi", F.coalesce("authors", F.lit(0)).cast("long").alias("authors")
     )
 
 
-def with_group_share(df: DataFrame, count_col: str, by: Sequence[str], name: str) -> DataFrame:
-    """Add ``count / sum(count) over by`` to an already aggregated table."""
-    w = Window.partitionBy(*by)
-    return df.withColumn(name, F.col(count_col) / F.sum(count_col).over(w))
-
-
 def crosstab(df: DataFrame, row: str, col: str, values: Sequence | None = None) -> DataFrame:
     """Contingency counts of ``row`` against ``col``, 0 in empty cells.
 

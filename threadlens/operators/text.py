@@ -131,14 +131,14 @@ def class_means(weights: DataFrame, docs: DataFrame, key: str, label: str, vocab
     """Mean weight of every vocabulary term in every class present, zeros included.
 
     The mean divides by the class's number of documents, so documents
-    without the term count as zero without ever being materialised.
+    without the term count as zero without ever being materialised. The
+    class sizes are one small list, computed inside the query.
     """
     labelled = weights.join(docs.select(key, label), key)
     sums = labelled.groupBy("term", label).agg(F.sum(weight).alias("_sum"))
-    sizes = class_sizes(docs, label)
-    classes = [r[0] for r in sizes.select(label).collect()]
-    grid = vocab.select("term", F.explode(F.array(*[F.lit(c) for c in classes])).alias(label))
-    out = grid.join(F.broadcast(sizes), label).join(sums, ["term", label], "left")
+    sizes = class_sizes(docs, label).agg(F.collect_list(F.struct(label, "_docs"))).scalar()
+    grid = vocab.select("term", sizes.alias("_classes")).select("term", F.explode("_classes").alias("_c"))
+    out = grid.select("term", f"_c.{label}", "_c._docs").join(sums, ["term", label], "left")
     return out.select(
         "term", label, (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("_docs")).cast("double").alias("mean")
     )
@@ -149,7 +149,7 @@ def chi2_scores(weights: DataFrame, docs: DataFrame, key: str, label: str, weigh
 
     For term t, O_c is its summed weight in class c, W = sum of O_c, and p_c
     the share of documents in class c: chi2 = sum_c (O_c - W p_c)^2 / (W p_c).
-    The class shares come from a one-row-per-class table.
+    The class shares are one row, computed inside the query.
     """
     labelled = weights.join(docs.select(key, label), key)
     sums = labelled.groupBy("term").pivot(label, [False, True]).agg(F.sum(weight))
@@ -158,17 +158,20 @@ def chi2_scores(weights: DataFrame, docs: DataFrame, key: str, label: str, weigh
         F.coalesce(F.col("false"), F.lit(0.0)).alias("o0"),
         F.coalesce(F.col("true"), F.lit(0.0)).alias("o1"),
     )
-    n0, n1 = docs.agg(F.count_if(~F.col(label)), F.count_if(F.col(label))).first()
-    n = n0 + n1
+    n = F.count(F.lit(1))
+    shares = docs.agg(
+        F.struct(
+            F.try_divide(F.count_if(~F.col(label)), n).alias("p0"), F.try_divide(F.count_if(F.col(label)), n).alias("p1")
+        )
+    )
+    sums = sums.withColumn("_share", shares.scalar())
     total = F.col("o0") + F.col("o1")
 
-    def part(o: str, count: int):
-        if n == 0 or count == 0:
-            return F.lit(0.0)
-        e = total * F.lit(count / n)
-        return (F.col(o) - e) * (F.col(o) - e) / e
+    def part(o: str, share: str):
+        e = total * F.col(f"_share.{share}")
+        return F.when(e > 0, (F.col(o) - e) * (F.col(o) - e) / e).otherwise(F.lit(0.0))
 
-    return sums.select("term", (part("o0", n0) + part("o1", n1)).alias("chi2"))
+    return sums.select("term", (part("o0", "p0") + part("o1", "p1")).alias("chi2"))
 
 
 def ranked(df: DataFrame, score: str, k: int, term: str = "term", by: str | None = None) -> DataFrame:

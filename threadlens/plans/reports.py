@@ -230,19 +230,21 @@ def return_curve(spark: SparkSession, folder: str, max_days: int = 30) -> DataFr
 
     The cumulative curve behind :func:`second_post_days`. The running sum runs
     over the per-day counts (one row per day value, at most ``max_days + 1``
-    after the cut), never over authors; the number of authors is one count.
+    after the cut), never over authors; the number of authors is counted inside
+    the query.
     """
     d = _days_to_second(spark, folder)
-    total = d.count()
+    total = d.agg(F.count(F.lit(1))).scalar()
     per_day = d.filter(F.col("days") <= max_days).groupBy("days").agg(F.count(F.lit(1)).alias("_n"))
     grid = spark.range(0, max_days + 1).select(F.col("id").alias("days"))
     w = Window.partitionBy(F.lit(0)).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
     cum = grid.join(per_day, "days", "left").select(
         "days", F.sum(F.coalesce("_n", F.lit(0))).over(w).alias("returned_within")
     )
-    share = F.col("returned_within") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return cum.select(
-        "days", F.col("returned_within").cast("long").alias("returned_within"), share.alias("share")
+        "days",
+        F.col("returned_within").cast("long").alias("returned_within"),
+        F.try_divide(F.col("returned_within"), total).alias("share"),
     )
 
 

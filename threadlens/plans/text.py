@@ -7,7 +7,7 @@ with the supplied token-to-stem table and stop words are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import text, threads
@@ -20,16 +20,22 @@ LOOKUP_TERM = "café"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per author: ``author``, ``body`` (null as '') and ``multi_post``."""
+    """One row per author: ``author``, ``body`` (null as ''), ``raw_body`` (null kept) and ``multi_post``."""
     p = threads.posts(versions(spark, folder, ["author", "body"]))
     s = threads.author_summary(p, fields=["body"])
     return s.select(
         "author",
         F.coalesce(F.col("first_post_body"), F.lit("")).alias("body"),
+        F.col("first_post_body").alias("raw_body"),
         (F.col("total_posts") > 1).alias("multi_post"),
     )
 
 
+def _number_of(docs: DataFrame) -> Column:
+    """The number of documents, counted inside the query that uses it."""
+    return docs.agg(F.count(F.lit(1))).scalar()
+
+
 def _rows(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
     stems = read_table(spark, folder, "stems")
     stop = read_table(spark, folder, "stop_words")
@@ -125,9 +131,8 @@ def chi2_terms(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
 def top_terms(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The k vocabulary terms used by the largest share of first comments."""
     docs, vocab, vc = _vocab_counts(spark, folder)
-    n = docs.count()
     docs_per_term = vc.groupBy("term").agg(F.count(F.lit(1)).alias("_d"))
-    means = docs_per_term.select("term", (F.col("_d") / F.lit(float(max(n, 1)))).alias("mean"))
+    means = docs_per_term.select("term", (F.col("_d") / _number_of(docs)).alias("mean"))
     return text.ranked(means, "mean", k).select("rank", "term", "mean")
 
 
@@ -145,13 +150,7 @@ def docs_with_term(spark: SparkSession, folder: str, term: str = LOOKUP_TERM) ->
     docs = documents(spark, folder)
     hits = _rows(spark, folder, docs).filter(F.col("term") == F.lit(term))
     n = hits.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
-    return versions_body(spark, folder).join(n, "author").select("author", "body", "n")
-
-
-def versions_body(spark: SparkSession, folder: str) -> DataFrame:
-    """Each author's original first-comment body (null kept)."""
-    p = threads.posts(versions(spark, folder, ["author", "body"]))
-    return threads.author_summary(p, fields=["body"]).select("author", F.col("first_post_body").alias("body"))
+    return docs.join(n, "author").select("author", F.col("raw_body").alias("body"), "n")
 
 
 def top_ngrams(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
@@ -162,8 +161,7 @@ def top_ngrams(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     grams = uni.unionByName(text.bigrams(tokens, "author"))
     c = text.counts(grams, "author")
     vocab = text.vocabulary(c, VOCABULARY_SIZE)
-    n = docs.count()
-    means = vocab.select("term", (F.col("occurrences") / F.lit(float(max(n, 1)))).alias("mean"))
+    means = vocab.select("term", (F.col("occurrences") / _number_of(docs)).alias("mean"))
     return text.ranked(means, "mean", k).select("rank", F.col("term").alias("ngram"), "mean")
 
 

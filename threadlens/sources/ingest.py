@@ -55,18 +55,17 @@ def validate_comments(raw: DataFrame) -> DataFrame:
 
 
 def ingest_comments(
-    spark: SparkSession, paths: str | Sequence[str], accepted_path: str, quarantine_path: str
+    spark: SparkSession, paths: str | Sequence[str], output: str
 ) -> DataFrame:
-    """Read dump files (plain or compressed JSON lines), validate, and write two tables.
+    """Read dump files (plain or compressed JSON lines), validate, and write them in one pass.
 
-    Usable rows go to ``accepted_path`` and the others, with their reason,
-    to ``quarantine_path`` (both Parquet, all source columns kept; a line
-    that is not JSON keeps its text). Returns the parsed records of both
-    tables read back, in the ingest columns.
+    Usable rows go to ``output/usable=true`` and the others, with their
+    reason, to ``output/usable=false`` (both Parquet, all source columns kept;
+    a line that is not JSON keeps its text). Returns the parsed records of
+    both parts read back, in the ingest columns.
     """
     checked = validate_comments(read_comments(spark, paths, raw_line_column=RAW_LINE))
-    checked.filter(F.col("problem").isNull()).drop(RAW_LINE).write.mode("errorifexists").parquet(accepted_path)
-    checked.filter(F.col("problem").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    accepted = spark.read.parquet(accepted_path)
-    quarantined = spark.read.parquet(quarantine_path).filter(F.col("problem") != F.lit("malformed"))
-    return accepted.unionByName(quarantined, allowMissingColumns=True).select(*INGEST_COLUMNS)
+    checked = checked.withColumn("usable", F.col("problem").isNull())
+    checked.write.mode("errorifexists").partitionBy("usable").parquet(output)
+    stored = spark.read.schema(checked.schema).parquet(output)
+    return stored.filter(F.coalesce("problem", F.lit("")) != "malformed").select(*INGEST_COLUMNS)
