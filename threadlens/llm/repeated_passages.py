@@ -15,6 +15,10 @@ one byte of every piece, re-sorts the pieces by what they have read so far,
 last byte first, and updates how much each has in common with the one before
 it. A piece whose common part reaches ``length`` bytes holds a repeated window.
 Pieces that are equal throughout enter the transform once.
+
+Under a frequent anchor, such as a line that many documents have in different
+surroundings, there may be more pieces than one task can hold. Their windows
+are compared one by one instead, by hashes that spread over all tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from threadlens.llm.graph import written
 LENGTH, GRAM = 200, 32
 #: Window starts that are searched for anchors at once.
 BLOCK = 1 << 21
-#: Pieces compared at once, unless more of them share one key.
+#: Pieces compared at once. Anchors with more of them have their windows compared one by one.
 TOGETHER = 50_000
 #: Stands for no byte; it never occurs in UTF-8.
 NOTHING = 0xFF
@@ -228,6 +232,30 @@ def compare_pieces(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "gram long, piece long, first int, n int")
 
 
+def compare_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of distinct pieces, like ``compare_pieces``, for anchors with any number of pieces.
+
+    A piece holds a window at most once, so a hash that occurs twice under an
+    anchor stands in two pieces.
+    """
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A piece has at most a few hundred windows; few pieces at a time keep the batches small.
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                windows = [[xxhash.xxh3_64_intdigest(d[i : i + length]) - (1 << 63) for i in range(len(d) - length + 1)] for d in part.column("data").to_pylist()]
+                rows = pa.array(np.repeat(np.arange(len(part)), [len(w) for w in windows]))
+                first = pa.array([i for w in windows for i in range(len(w))], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("gram").take(rows), part.column("piece").take(rows), first, pa.array([h for w in windows for h in w], pa.int64())], names=["gram", "piece", "first", "window"]
+                )
+
+    windows = pieces.select("gram", "piece", "data").mapInArrow(hashed, "gram long, piece long, first int, window long")
+    repeated = windows.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1").select("gram", "window")
+    return windows.join(repeated, ["gram", "window"]).select("gram", "piece", "first", F.lit(1).alias("n"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Start and stop, in bytes, of repeated windows per document: ``id``, ``mark`` and ``spans``.
 
@@ -247,7 +275,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_c
     joined = keyed.alias("t").join(asked.alias("a"), F.expr("t.id <=> a.id and t.mark = a.mark"))
     p = F.explode("asked").alias("p")
     cut = joined.select("data", p).select("p.gram", "p.piece", "p.anchor", F.expr("substring(data, cast(p.start + 1 as int), p.size)").alias("data"))
-    runs = compare_pieces(cut.dropDuplicates(["gram", "piece"]), length, gram)
+    distinct = cut.dropDuplicates(["gram", "piece"])
+    crowded = written(kinds.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > TOGETHER).select("gram"), "crowded-anchors")
+    if crowded.isEmpty():
+        runs = compare_pieces(distinct, length, gram)
+    else:
+        distinct = written(distinct, "distinct-pieces")
+        runs = compare_pieces(distinct.join(crowded, "gram", "left_anti"), length, gram).unionByName(compare_windows(distinct.join(crowded, "gram", "left_semi"), length))
 
     whole = shared.where("alike").select("id", "mark", F.col("start").alias("from"), F.expr(f"start + windows + {length - 1}").alias("to"))
     again = kinds.where("n > 1").select("gram", "piece", F.lit(0).alias("first"), F.col("one.windows").alias("n"))
