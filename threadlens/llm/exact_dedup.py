@@ -37,22 +37,24 @@ def digest_word(digest: Column, k: int) -> Column:
     return F.conv(F.substring(digest, 12 * k + 1, 12), 16, 10).cast("long")
 
 
-def slots_of(words: np.ndarray, pilots: np.ndarray | int, size: int) -> np.ndarray:
-    """Slot of each 48-bit digest word under its bucket's pilot.
+def slots_of(words: np.ndarray, others: np.ndarray, pilots: np.ndarray | int, size: int) -> np.ndarray:
+    """Slot of each digest, given by two of its 48-bit words, under its bucket's pilot.
 
-    Uses 31-bit factors, so the product stays exact in 64 bits here and in SQL.
+    The pilot weighs the two words differently, so digests that agree in one of
+    them still part under some pilot. Uses 31-bit factors, so the sum of
+    products stays exact in 64 bits here and in SQL.
     """
-    mixed = (words % 2147483629) * (2 * pilots + 1) + pilots
+    mixed = (words % 2147483629) * (2 * pilots + 1) + (others % 2147483629) * (pilots + 1) + pilots
     return mixed % 2147483647 % size
 
 
-def slot_column(word: Column, pilot: Column, size: Column) -> Column:
+def slot_column(word: Column, other: Column, pilot: Column, size: Column) -> Column:
     """``slots_of`` as a column expression."""
-    return (word % 2147483629 * (2 * pilot + 1) + pilot) % 2147483647 % size
+    return (word % 2147483629 * (2 * pilot + 1) + other % 2147483629 * (pilot + 1) + pilot) % 2147483647 % size
 
 
-def find_pilots(words: np.ndarray, buckets: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A pilot for each bucket such that all ``words`` take different slots of ``len(words)``.
+def find_pilots(words: np.ndarray, others: np.ndarray, buckets: np.ndarray, n_buckets: int) -> np.ndarray:
+    """A pilot for each bucket such that all digests take different slots of ``len(words)``.
 
     Buckets are placed from the fullest down; one that finds no free slots
     among the first pilots goes on with later ones.
@@ -63,13 +65,13 @@ def find_pilots(words: np.ndarray, buckets: np.ndarray, n_buckets: int) -> np.nd
     taken = np.zeros(size, bool)
     pilots = np.zeros(n_buckets, np.int64)
     for bucket in np.argsort(-np.diff(bounds), kind="stable"):
-        own = words[order[bounds[bucket] : bounds[bucket + 1]]]
+        own = order[bounds[bucket] : bounds[bucket + 1]]
         if not len(own):
             break
         first, step = 0, 64
         while True:
             tried = np.arange(first, first + step)
-            slots = slots_of(own[None, :], tried[:, None], size)
+            slots = slots_of(words[own][None, :], others[own][None, :], tried[:, None], size)
             free = ~taken[slots].any(axis=1)
             if len(own) > 1:
                 ranked = np.sort(slots, axis=1)
@@ -97,16 +99,16 @@ def build_index(history: DataFrame) -> DataFrame:
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         n_buckets = -(-len(group) // BUCKET_DIGESTS)
-        words = group["word"].to_numpy(np.int64)
+        words, others = group["word"].to_numpy(np.int64), group["other"].to_numpy(np.int64)
         buckets = group["spread"].to_numpy(np.int64) % n_buckets
-        pilots = find_pilots(words, buckets, n_buckets)[buckets]
-        return group.assign(bucket=buckets, pilot=pilots, slots=len(group), buckets=n_buckets, slot=slots_of(words, pilots, len(group)))[names]
+        pilots = find_pilots(words, others, buckets, n_buckets)[buckets]
+        return group.assign(bucket=buckets, pilot=pilots, slots=len(group), buckets=n_buckets, slot=slots_of(words, others, pilots, len(group)))[names]
 
     stored = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in history.schema)
     names = ["shard", "slot", "slots", "bucket", "buckets", "pilot", *history.columns]
     digest = F.col("digest")
     return (
-        history.select("*", (digest_word(digest, 0) % shards).alias("shard"), digest_word(digest, 1).alias("spread"), digest_word(digest, 2).alias("word"))
+        history.select("*", (digest_word(digest, 0) % shards).alias("shard"), digest_word(digest, 1).alias("spread"), digest_word(digest, 2).alias("word"), digest_word(digest, 3).alias("other"))
         .groupBy("shard")
         .applyInPandas(place, f"shard long, slot long, slots long, bucket long, buckets long, pilot long, {stored}")
     )
@@ -126,7 +128,7 @@ def look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
         .join(shards, "shard", "left")
         .withColumn("bucket", digest_word(digest, 1) % F.col("buckets"))
         .join(pilots, ["shard", "bucket"], "left")
-        .withColumn("slot", slot_column(digest_word(digest, 2), F.col("pilot"), F.col("slots")))
+        .withColumn("slot", slot_column(digest_word(digest, 2), digest_word(digest, 3), F.col("pilot"), F.col("slots")))
         .join(slots, ["shard", "slot"], "left")
     )
     same = F.col("stored") == digest
