@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.texts import map_texts
 
-#: Labelled documents the field is fitted on at most, and the lines read of each of them.
-TRAINING_DOCS, TRAINING_LINES = 1_600, 60
+#: Labelled documents the field is fitted on at most, and the lines of the sequences that long ones are cut into.
+TRAINING_DOCS, SEQUENCE_LINES = 1_600, 60
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
 #: Share of a document's words that must stand in content lines.
@@ -134,9 +134,9 @@ def lines_of(text: str) -> tuple[list[int], list[list[float]], int]:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Field:
     """Fit the field on at most ``TRAINING_DOCS`` labelled documents, chosen by a hash of their id.
 
-    Of very long documents the first ``TRAINING_LINES`` lines teach the field;
-    applying it reads all lines. Without labelled documents of both kinds every
-    line is content.
+    All their lines teach the field; long documents are cut into sequences of
+    ``SEQUENCE_LINES`` lines. Every document weighs the same. Without labelled
+    documents of both kinds every line is content.
     """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).cast("int").alias("label"))
     # As many bad documents as good ones, so far as there are any.
@@ -145,18 +145,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.join(F.broadcast(sample), id_col).select("label", text_col)
 
     def make():
-        return lambda found: [[r[:TRAINING_LINES] for _, r, _ in map(lines_of, found)]]
+        return lambda found: [[r for _, r, _ in map(lines_of, found)]]
 
     rows = [r for r in map_texts(texts, make, "rows array<array<double>>", ("label",), text_col).collect() if r.rows]
-    good = np.array([r.label != 0 for r in rows], bool)
+    good_docs = sum(r.label != 0 for r in rows)
+    parts = [(r.label != 0, len(r.rows), r.rows[at : at + SEQUENCE_LINES]) for r in rows for at in range(0, len(r.rows), SEQUENCE_LINES)]
+    good = np.array([p[0] for p in parts], bool)
     empty = Field(np.zeros((FEATURES, 2)), np.zeros((2, 2)))
     if good.all() or not good.any():
         return empty
-    lengths = np.array([len(r.rows) for r in rows])
-    features = np.zeros((len(rows), lengths.max(), FEATURES))
-    for i, r in enumerate(rows):
-        features[i, : lengths[i]] = r.rows
-    weights = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum()) / lengths
+    lengths = np.array([len(lines) for _, _, lines in parts])
+    features = np.zeros((len(parts), lengths.max(), FEATURES))
+    for i, (_, _, lines) in enumerate(parts):
+        features[i, : lengths[i]] = lines
+    weights = np.where(good, 0.5 / good_docs, 0.5 / (len(rows) - good_docs)) / np.array([n for _, n, _ in parts])
     found = np.where(good[:, None], CONTENT, BOILERPLATE) * np.ones((1, lengths.max()), np.int64)
     field = fit(features, lengths, found, empty, weights)
     for _ in range(2):
