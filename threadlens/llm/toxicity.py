@@ -99,29 +99,32 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = chosen.groupBy(id_col).agg(F.max("label").alias("label")).orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_DOCS)
     texts = docs.join(F.broadcast(chosen), id_col).select("label", F.coalesce(text_col, F.lit("")).alias("text"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
-        size = Counter()
-        for batch in batches:
-            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[label].update({f for w in set(text.split()) for f in features(w)})
-                size[label] += 1
-        names = list(found[1]) + [""]
-        yield pa.RecordBatch.from_pydict({
-            "feature": names, "toxic": pa.array([found[1][f] for f in names[:-1]] + [size[1]], pa.int64()), "clean": pa.array([found[0][f] for f in names[:-1]] + [size[0]], pa.int64()),
-        })
-
-    # Clean counts of a feature come only from tasks that also saw it in a toxic document.
-    texts = texts.repartition(8, F.xxhash64("text"))
-    counted = texts.mapInArrow(count, "feature string, toxic long, clean long")
-    counts = written(counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxic-features")
-    total = counts.where("feature = ''").first()
-    n_toxic, n_clean = (total.toxic, total.clean) if total else (0, 0)
+    texts = written(texts.repartition(8, F.xxhash64("text")), "training-texts")
+
+    def count_docs(label: int, among: frozenset[str] | None = None) -> DataFrame:
+        """In how many documents with a label each feature occurs; the empty name counts the documents."""
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found: Counter[str] = Counter()
+            for batch in batches:
+                for text in batch.column(0).to_pylist():
+                    held = {f for w in set(text.split()) for f in features(w)}
+                    found.update(held if among is None else held & among)
+                    found[""] += 1
+            yield pa.RecordBatch.from_pydict({"feature": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+
+        return texts.where(F.col("label") == label).select("text").mapInArrow(count, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+
+    # Features are chosen by the toxic documents first, then counted in every clean one.
+    toxic = {r.feature: r.n for r in count_docs(1).where((F.col("n") >= FEWEST_DOCS) | (F.col("feature") == "")).collect()}
+    n_toxic = toxic.pop("", 0)
     if not n_toxic:
         return Model(-20.0, {})
-    a, b = (F.col("toxic") + 0.5) / (n_toxic + 1), (F.col("clean") + 0.5) / (n_clean + 1)
-    told = counts.where((F.col("feature") != "") & (F.col("toxic") >= FEWEST_DOCS) & (a > 3 * b))
-    names = [r.feature for r in told.orderBy(F.desc(a * F.log(a / b)), "feature").limit(FEATURES).collect()]
+    clean = {r.feature: r.n for r in count_docs(0, frozenset(toxic)).collect()}
+    n_clean = clean.pop("", 0)
+    shares = {f: ((n + 0.5) / (n_toxic + 1), (clean.get(f, 0) + 0.5) / (n_clean + 1)) for f, n in toxic.items()}
+    told = {f: a * math.log(a / b) for f, (a, b) in shares.items() if a > 3 * b}
+    names = sorted(told, key=lambda f: (-told[f], f))[:FEATURES]
     number = {f: i for i, f in enumerate(names)}
 
     def bag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
