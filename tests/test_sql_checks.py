@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 
-MODULES = ["threads", "reports", "sampling", "leaning", "text", "sentiment", "models", "io"]
+MODULES = ["threads", "conversations", "reports", "sampling", "leaning", "text", "sentiment", "models", "io"]
 
 
 def _cases():
@@ -41,6 +41,10 @@ ODD_CASES = [
     ("threads", "author_history"),
     ("threads", "user_timelines"),
     ("threads", "distinct_authors"),
+    ("conversations", "conversation_trees"),
+    ("conversations", "newcomer_greeters"),
+    ("conversations", "newcomer_threads"),
+    ("reports", "return_survival"),
     ("reports", "retention_by_response"),
     ("reports", "retention_features"),
     ("reports", "early_return_rate"),

@@ -248,6 +248,28 @@ def return_curve(spark: SparkSession, folder: str, max_days: int = 30) -> DataFr
     )
 
 
+def return_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier estimate, per reply class, of the share of authors who haven't posted again within N days.
+
+    Authors who haven't returned are watched until the last post of the dump,
+    so recent joiners only count for the days they could have returned on.
+    The running sums and products go over one row per class and day value,
+    never over authors.
+    """
+    v = feature_versions(spark, folder)
+    end = threads.posts(v).agg(F.max("created_secs")).scalar()
+    a = feat.with_response_class(feat.author_base(v)).join(_days_to_second(spark, folder), "author")
+    watched = F.floor((end - F.col("first_post_secs")) / 86400).cast("long")
+    a = a.select("response_class", F.coalesce("days", watched).alias("days"), "returning")
+    rows = a.groupBy("response_class", "days").agg(
+        F.count_if("returning").alias("returned"), F.count_if(~F.col("returning")).alias("censored")
+    )
+    by_day = Window.partitionBy("response_class").orderBy("days")
+    rows = rows.withColumn("at_risk", F.sum(F.col("returned") + F.col("censored")).over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select("response_class", "days", "at_risk", "returned", "censored", stay.alias("not_returned"))
+
+
 def early_return_rate(spark: SparkSession, folder: str, days: int = 10) -> DataFrame:
     """Share of authors whose second comment came within ``days`` days, two ways."""
     d = _days_to_second(spark, folder)
@@ -482,6 +504,29 @@ SELECT subreddit, strftime(make_timestamp(secs * 1000000), '%Y-%m') AS month, co
 FROM posts GROUP BY 1, 2
 """
 
+RETURN_SURVIVAL_SQL = features_sql(
+    """, second AS (
+  SELECT author, secs FROM posts QUALIFY row_number() OVER (PARTITION BY author ORDER BY secs, id) = 2
+),
+days AS (
+  SELECT response_class, multi_post,
+         (coalesce(s.secs, (SELECT max(secs) FROM posts)) - first_secs) // 86400 AS days
+  FROM feat LEFT JOIN second s USING (author)
+),
+counts AS (
+  SELECT response_class, days, count(*) FILTER (WHERE multi_post) AS returned,
+         count(*) FILTER (WHERE NOT multi_post) AS censored
+  FROM days GROUP BY ALL
+),
+risk AS (
+  SELECT *, CAST(sum(returned + censored) OVER (PARTITION BY response_class ORDER BY days DESC) AS BIGINT) AS at_risk
+  FROM counts
+)
+SELECT response_class, days, at_risk, returned, censored,
+       product(1 - returned / at_risk) OVER (PARTITION BY response_class ORDER BY days) AS not_returned
+FROM risk"""
+).replace("\n, second AS", ",\nsecond AS")
+
 RETURN_CURVE_SQL = features_sql(
     ", "
     + _SECOND
