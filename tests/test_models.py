@@ -121,3 +121,76 @@ def test_random_forest_importances_sum_to_one(spark):
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
     assert [r["rank"] for r in imp] == [1, 2]
     assert df.select(F.count("*")).first()[0] == 300
+
+
+def _table(spark, parts):
+    rows = [(name, bool(y), float(a), float(b)) for name, (xs, ys) in parts.items() for (a, b), y in zip(xs, ys)]
+    return spark.createDataFrame(rows, "part string, y boolean, a double, b double")
+
+
+def test_many_logits_match_newton_and_are_null_without_an_optimum(spark):
+    from threadlens.operators import logit
+
+    rng = np.random.default_rng(11)
+    good = {}
+    for name, n, shift in [("one", 300, 0.0), ("two", 900, 1200.0)]:
+        x = np.column_stack([rng.integers(0, 2, n), rng.normal(shift, 3, n)])
+        good[name] = (x, rng.random(n) < 1 / (1 + np.exp(0.4 - x[:, 0] - 0.2 * (x[:, 1] - shift))))
+    x = rng.normal(0, 1, (80, 2))
+    bad = {
+        "separated": (x, x[:, 0] > 0.1),
+        "partly separated": (np.column_stack([np.arange(80) % 8 == 0, x[:, 1]]), (np.arange(80) % 8 == 0) | (rng.random(80) < 0.5)),
+        "constant feature": (np.column_stack([np.ones(80), x[:, 1]]), rng.random(80) < 0.5),
+        "same feature twice": (np.column_stack([x[:, 0], 2 * x[:, 0]]), rng.random(80) < 0.5),
+        "single class": (x, np.ones(80, bool)),
+    }
+    df = _table(spark, good | bad).persist()
+    got = {r["part"]: r for r in logit.fit_logits(df, "part", "y", ["a", "b"]).collect()}
+    assert set(got) == set(good | bad)
+    for name, (x, y) in good.items():
+        centre = np.array([0, x[:, 1].mean()])
+        b, se, ll = _newton(np.column_stack([x - centre, np.ones(len(y))]), y.astype(float))
+        assert got[name]["coefficients"] == pytest.approx([b[0], b[1], b[2] - b[1] * centre[1]], abs=1e-6)
+        assert got[name]["std_errors"][:2] == pytest.approx(se[:2].tolist(), abs=1e-6)
+        assert got[name]["log_likelihood"] == pytest.approx(ll, abs=1e-6)
+    for name in bad:
+        assert tuple(got[name])[1:] == (None,) * 4, name
+        fit = models.fit_logit(df.filter(F.col("part") == name), "y", ["a", "b"])
+        assert fit.aic is None and set(fit.coefficients.values()) == {None}, name
+        assert all(tuple(r)[1:] == (None,) * 7 for r in fit.table(spark).collect())
+
+
+def test_newcomers_are_scored_by_a_model_that_never_saw_them(spark, sf001, tmp_dir):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from threadlens.operators.features import PREDICTIVE
+    from threadlens.plans import models as jobs
+    from threadlens.plans.reports import retention_features
+
+    path = f"{tmp_dir}/model"
+    got = {r["author"]: r["prob_return"] for r in jobs.newcomer_return_scores(spark, sf001, model_path=path).collect()}
+    known = {r["author"] for r in retention_features(spark, sf001, before=jobs.CUTOFF).select("author").collect()}
+    everyone = retention_features(spark, sf001)
+    assert got and not known & set(got) and known | set(got) == {r["author"] for r in everyone.select("author").collect()}
+    again = models.predict_proba(LogisticRegressionModel.load(path), everyone, ["author"], "multi_post", PREDICTIVE)
+    assert {r["author"]: r["prob"] for r in again.collect() if r["author"] in got} == got
+    assert {r["prob_return"] for r in jobs.newcomer_return_scores(spark, sf001, cutoff=0).collect()} == {None}
+
+
+def test_community_logits_match_single_fits(spark, sf001):
+    from threadlens.operators.features import REDUCED
+    from threadlens.plans import models as jobs
+    from threadlens.plans.common import comments
+
+    got = jobs.retention_logit_by_community(spark, sf001, least=3).filter("coefficient IS NOT NULL").collect()
+    name = got[0]["subreddit"]
+    one = comments(spark, sf001).filter(F.col("subreddit") == name)
+    from threadlens.functions.columns import word_count
+    from threadlens.operators import features, threads
+
+    base = features.author_base(threads.comment_versions(one.withColumn("words", word_count("body")), ["author", "subreddit", "parent_id", "ups", "words"]))
+    fit = models.fit_logit(features.retention_features(base), "multi_post", REDUCED)
+    for r in got:
+        if r["subreddit"] == name:
+            assert r["coefficient"] == pytest.approx(fit.coefficients[r["term"]], abs=1e-6)
+            assert r["std_error"] == pytest.approx(fit.std_errors[r["term"]], abs=1e-6)

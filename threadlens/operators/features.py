@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import parent_kind
+from threadlens.functions.columns import parent_kind, seconds_to_timestamp
 from threadlens.operators.threads import author_summary, posts, replies
 
 # Features are measured from this origin, in fractional days.
@@ -41,8 +41,8 @@ REDUCED = ["date", "long_post", "has_short_response", "has_long_response", "is_r
 PREDICTIVE = REDUCED + ["has_ups"]
 
 
-def reply_stats(versions: DataFrame) -> DataFrame:
-    """Per replied-to comment: reply count, mean reply ups, mean and longest reply length.
+def reply_stats(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per replied-to comment (and the columns in ``within``): reply count, mean reply ups, mean and longest reply length.
 
     Every statistic is an aggregate that combines map-side, so a hot parent
     costs one partial row per task and no reply list is ever built. Stats
@@ -51,7 +51,7 @@ def reply_stats(versions: DataFrame) -> DataFrame:
     dump to build those ids, which costs more than the small per-parent
     rows it saves.
     """
-    return replies(versions).groupBy("reply_to").agg(
+    return replies(versions).groupBy(*within, "reply_to").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("ups").alias("_avg_ups"),
         F.avg("words").alias("_avg_words"),
@@ -86,6 +86,22 @@ def author_base(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> Dat
     )
 
 
+def community_author_base(versions: DataFrame) -> DataFrame:
+    """:func:`author_base` within every community at once: first posts, post counts and replies count only there."""
+    fields = ["words", "ups", "parent_id"]
+    g = posts(versions).groupBy("subreddit", "author").agg(
+        F.min(F.struct("created_secs", "id", *fields)).alias("_first"), F.count(F.lit(1)).alias("total_posts")
+    )
+    summary = g.select(
+        "subreddit", "author", "total_posts",
+        F.col("_first.id").alias("reply_to"),
+        F.col("_first.created_secs").alias("first_post_secs"),
+        seconds_to_timestamp("_first.created_secs").alias("first_post_datetime"),
+        *[F.col(f"_first.{f}").alias(f"first_post_{f}") for f in fields],
+    )
+    return summary.join(reply_stats(versions, ["subreddit"]), ["subreddit", "reply_to"], "left")
+
+
 def author_base_strict(versions: DataFrame, exclude_authors: Sequence[str] = ()) -> DataFrame:
     """:func:`author_base` with replies that can leak the label left out.
 
@@ -176,8 +192,8 @@ def fill_reply_stats(users: DataFrame) -> DataFrame:
     return users.fillna(0, subset=[c for c in cols if c in users.columns])
 
 
-def retention_features(base: DataFrame, long_words: int = LONG_WORDS) -> DataFrame:
-    """The model table from :func:`author_base`: ``author``, ``multi_post`` and 19 features.
+def retention_features(base: DataFrame, long_words: int = LONG_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """The model table from :func:`author_base`: ``author``, ``multi_post`` and 19 features, after the columns in ``keep``.
 
     Columns that reveal the label (later posts) and the empty downvote
     columns are left out. Flags are 0/1 integers.
@@ -186,6 +202,7 @@ def retention_features(base: DataFrame, long_words: int = LONG_WORDS) -> DataFra
     ups = F.coalesce(F.col("first_post_ups"), F.lit(0)).cast("long")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     cols = [
+        *keep,
         "author",
         (F.col("total_posts") > 1).alias("multi_post"),
         ups.alias("ups"),

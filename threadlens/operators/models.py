@@ -1,6 +1,6 @@
-"""Retention models on the per-author model table, fitted with MLlib.
+"""Retention models on the per-author model table.
 
-Rows stay distributed: MLlib aggregates gradients and information matrices
+Rows stay distributed: gradients and information matrices are added up
 over the executors, and only coefficients, metrics and importances (one row
 per feature or fold) reach the driver. Inputs read several times by an
 iterative fit are persisted first and released afterwards.
@@ -8,7 +8,6 @@ iterative fit are persisted first and released afterwards.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -16,12 +15,12 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Two-sided 95% quantile of the standard normal.
-Z_95 = 1.959964
+from threadlens.operators import logit
+from threadlens.operators.logit import Z_95
+
 
 
 def _assembled(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
@@ -31,50 +30,52 @@ def _assembled(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(cast).select("label", "features")
 
 
+def logit_terms(fits: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per term: coefficient, error, z, p-value, 95% interval and odds ratio.
+
+    ``fits`` holds one regression per row, as :func:`fit_logits` returns them.
+    """
+    terms = F.array(*[F.lit(t) for t in [*features, "intercept"]])
+    one = fits.select(*keep, F.posexplode(terms).alias("_i", "term"), "coefficients", "std_errors", "p_values")
+    one = one.select(*keep, "term", *[F.get(c, F.col("_i")).alias(n) for c, n in [("coefficients", "coefficient"), ("std_errors", "std_error"), ("p_values", "p_value")]])
+    b, se = F.col("coefficient"), F.col("std_error")
+    return one.select(
+        *keep, "term", "coefficient", "std_error", (b / se).alias("z"), "p_value",
+        (b - Z_95 * se).alias("ci_low"), (b + Z_95 * se).alias("ci_high"), F.exp(b).alias("odds_ratio"),
+    )
+
+
 class LogitFit:
-    """An unpenalised maximum-likelihood logistic regression with an intercept."""
+    """An unpenalised maximum-likelihood logistic regression with an intercept.
 
-    def __init__(self, features: Sequence[str], coefficients, std_errors, p_values, deviance: float):
+    Every statistic is ``None`` when the data has no unique finite optimum.
+    """
+
+    def __init__(self, features: Sequence[str], found):
         self.features = list(features)
-        self.coefficients = dict(zip([*self.features, "intercept"], coefficients))
-        self.std_errors = dict(zip([*self.features, "intercept"], std_errors))
-        self.p_values = dict(zip([*self.features, "intercept"], p_values))
-        self.log_likelihood = -deviance / 2.0
+        terms = [*self.features, "intercept"]
+        empty = [None] * len(terms)
+        self.coefficients, self.std_errors, self.p_values = (
+            dict(zip(terms, empty if found is None else found[c])) for c in ("coefficients", "std_errors", "p_values")
+        )
+        self.log_likelihood = None if found is None else float(found["log_likelihood"])
 
     @property
-    def aic(self) -> float:
-        return 2.0 * (len(self.features) + 1) - 2.0 * self.log_likelihood
+    def aic(self) -> float | None:
+        return None if self.log_likelihood is None else 2.0 * (len(self.features) + 1) - 2.0 * self.log_likelihood
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per term: coefficient, error, z, p-value, 95% interval and odds ratio."""
-        rows = []
-        for term in [*self.features, "intercept"]:
-            b, se = float(self.coefficients[term]), float(self.std_errors[term])
-            z = b / se if se > 0 else None
-            rows.append((term, b, se, z, float(self.p_values[term]), b - Z_95 * se, b + Z_95 * se, math.exp(b)))
-        return spark.createDataFrame(
-            rows,
-            "term string, coefficient double, std_error double, z double, p_value double, "
-            "ci_low double, ci_high double, odds_ratio double",
-        )
+        """One row per term, see :func:`logit_terms`."""
+        columns = [list(x.values()) for x in (self.coefficients, self.std_errors, self.p_values)]
+        fits = spark.createDataFrame([columns], "coefficients array<double>, std_errors array<double>, p_values array<double>")
+        return logit_terms(fits, self.features)
 
 
 def fit_logit(df: DataFrame, label: str, features: Sequence[str]) -> LogitFit:
-    """Fit by iteratively reweighted least squares (MLlib's binomial GLM).
-
-    Standard errors come from the inverse information matrix at the optimum
-    and p-values from the standard normal; the intercept is listed last by
-    MLlib and named ``intercept`` here.
-    """
-    data = _assembled(df, label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit by Newton's method; standard errors come from the inverse information matrix at the optimum."""
+    data = df.select(label, *features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        glm = GeneralizedLinearRegression(
-            family="binomial", link="logit", fitIntercept=True, maxIter=100, tol=1e-10, regParam=0.0
-        )
-        model = glm.fit(data)
-        s = model.summary
-        coefs = [*model.coefficients.toArray().tolist(), model.intercept]
-        return LogitFit(features, coefs, s.coefficientStandardErrors, s.pValues, s.deviance)
+        return LogitFit(features, logit.fit_one(data, label, features))
     finally:
         data.unpersist()
 

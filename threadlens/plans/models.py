@@ -10,17 +10,22 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import unit_hash
-from threadlens.operators import models, sampling
-from threadlens.operators.features import FEATURES, PREDICTIVE, REDUCED
+from threadlens.operators import features as feat
+from threadlens.operators import logit, models, sampling
+from threadlens.operators.features import FEATURES, PREDICTIVE, REDUCED, flag
+from threadlens.plans import leaning, sentiment
 from threadlens.plans.common import features_sql
-from threadlens.plans.reports import retention_features
-from threadlens.session import reliable_checkpoint
+from threadlens.plans.reports import feature_versions, retention_features
+from threadlens.session import new_work_dir, reliable_checkpoint
 
 LABEL = "multi_post"
+# 2010-07-01 00:00 UTC in epoch seconds.
+CUTOFF = 1277942400
 
 
 def _table(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +38,62 @@ def retention_logit(spark: SparkSession, folder: str) -> DataFrame:
     return fit.table(spark)
 
 
+def retention_logit_by_community(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """The reduced return model fitted within every community, each with its own first posts.
+
+    A community needs ``least`` authors in every combination of the return
+    label with each 0/1 feature; its statistics are null otherwise.
+    """
+    t = reliable_checkpoint(feat.retention_features(feat.community_author_base(feature_versions(spark, folder)), keep=["subreddit"]))
+    flags = [f for f in REDUCED if f != "date"]
+    cells = [F.count_if((F.col(f) == v) & (F.col(LABEL) == F.lit(y))) for f in flags for v in (0, 1) for y in (False, True)]
+    sizes = t.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"), (F.least(*cells) >= least).alias("_enough"))
+    enough = t.join(sizes.filter("_enough").select("subreddit"), "subreddit", "left_semi")
+    fits = logit.fit_logits(reliable_checkpoint(enough.select("subreddit", LABEL, *REDUCED)), "subreddit", LABEL, REDUCED)
+    return models.logit_terms(sizes.join(fits, "subreddit", "left"), REDUCED, keep=["subreddit", "authors"]).select(
+        "subreddit", "term", "authors", "coefficient", "std_error", "z", "p_value", "ci_low", "ci_high", "odds_ratio"
+    )
+
+
+def sentiment_leaning_logit(spark: SparkSession, folder: str) -> DataFrame:
+    """Logit of returning on the reduced features, the tone of the first comment and its replies, and the author's leaning."""
+    leanings = ["Liberal", "Libertarian", "Green"]
+    tone = sentiment.first_post_sentiment(spark, folder).select("author", flag(F.col("positive")).alias("sentiment"))
+    replies = sentiment.reply_sentiment(spark, folder).select("author", F.coalesce("pos_share", F.lit(0.0)).alias("responses_sentiment"))
+    side = leaning.political_leaning(spark, folder).select("author", *[flag(F.col("leaning") == n).alias(f"is_{n.lower()}") for n in leanings])
+    t = retention_features(spark, folder).select("author", LABEL, *REDUCED)
+    for more in (tone, replies, side):
+        t = t.join(more, "author", "left")
+    added = ["sentiment", "responses_sentiment", *[f"is_{n.lower()}" for n in leanings]]
+    return models.fit_logit(reliable_checkpoint(t.fillna(0, added)), LABEL, [*REDUCED, *added]).table(spark)
+
+
+def newcomer_return_scores(spark: SparkSession, folder: str, cutoff: int = CUTOFF, model_path: str | None = None) -> DataFrame:
+    """Probability to post again for authors who appeared after a cutoff, from a model of those known before it.
+
+    The training table is built from the crawls made before ``cutoff`` (epoch
+    seconds) alone, so later posts, replies and votes can't leak in. The fitted
+    model is saved to ``model_path`` (a fresh folder under the checkpoint root
+    by default), and the newcomers are scored by the saved model. Without both
+    classes to learn from, the probability is null.
+    """
+    known = reliable_checkpoint(retention_features(spark, folder, before=cutoff).select("author", LABEL, *PREDICTIVE))
+    newcomers = retention_features(spark, folder).join(known.select("author"), "author", "left_anti")
+    if known.select(LABEL).distinct().count() < 2:
+        return newcomers.select("author", F.lit(None).cast("double").alias("prob_return"), LABEL)
+    model_path = model_path or new_work_dir(spark, "return_model")
+    models.penalised_logit(known, LABEL, PREDICTIVE, c=1.0).save(model_path)
+    scored = models.predict_proba(LogisticRegressionModel.load(model_path), newcomers, ["author", LABEL], LABEL, PREDICTIVE)
+    return scored.select("author", F.col("prob").alias("prob_return"), LABEL)
+
+
 def logit_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood and AIC of the full, reduced and predictive feature sets."""
     t = _table(spark, folder)
     rows = []
     for name, feats in [("full", FEATURES), ("reduced", REDUCED), ("predictive", PREDICTIVE)]:
         fit = models.fit_logit(t, LABEL, feats)
-        rows.append((name, len(feats), float(fit.log_likelihood), float(fit.aic)))
+        rows.append((name, len(feats), fit.log_likelihood, fit.aic))
     return spark.createDataFrame(rows, "model string, features int, log_likelihood double, aic double")
 
 
@@ -48,10 +102,11 @@ def contrast_odds(spark: SparkSession, folder: str) -> DataFrame:
     t = _table(spark, folder)
     reduced = models.fit_logit(t, LABEL, REDUCED)
     full = models.fit_logit(t, LABEL, FEATURES)
-    any_reply = (reduced.coefficients["has_short_response"] + reduced.coefficients["has_long_response"]) / 2.0
+    short, long = reduced.coefficients["has_short_response"], reduced.coefficients["has_long_response"]
+    words = full.coefficients["word_count"]
     rows = [
-        ("any_response", math.exp(any_reply)),
-        ("per_10_words", math.exp(10.0 * full.coefficients["word_count"])),
+        ("any_response", None if short is None else math.exp((short + long) / 2.0)),
+        ("per_10_words", None if words is None else math.exp(10.0 * words)),
     ]
     return spark.createDataFrame(rows, "contrast string, odds_ratio double")
 

@@ -15,9 +15,14 @@ from threadlens.sources.files import read_csv, write_csv
 FEATURE_COLUMNS = ["author", "subreddit", "parent_id", "ups", "words"]
 
 
-def feature_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest versions with the word count of each body, taken in the scan, instead of the body."""
+def feature_versions(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """Latest versions with the word count of each body, taken in the scan, instead of the body.
+
+    ``before`` keeps only crawls made before that epoch second: the dump as it stood then.
+    """
     c = comments(spark, folder).withColumn("words", word_count("body"))
+    if before is not None:
+        c = c.filter(F.col("retrieved_on") < before)
     return threads.comment_versions(c, FEATURE_COLUMNS)
 
 
@@ -26,9 +31,9 @@ def author_base(spark: SparkSession, folder: str) -> DataFrame:
     return feat.author_base(feature_versions(spark, folder))
 
 
-def retention_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The model table: return label and 19 first-comment features per author."""
-    return feat.retention_features(author_base(spark, folder))
+def retention_features(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The model table: return label and 19 first-comment features per author, optionally as of an earlier time."""
+    return feat.retention_features(feat.author_base(feature_versions(spark, folder, before)))
 
 
 def retention_features_strict(spark: SparkSession, folder: str) -> DataFrame:
