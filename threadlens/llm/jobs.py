@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import bpe, exact_dedup, line_quality, packing, page_text, repeated_passages, simhash, token_counts, token_store, toxicity
+from threadlens.llm import bpe, exact_dedup, line_quality, packing, page_text, repeated_passages, simhash, source_divergence, token_counts, token_store, toxicity
 from threadlens.session import new_work_dir, read_table
 
 
@@ -76,3 +76,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 2,048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each source apart."""
+    return source_divergence.divergences(read_table(spark, folder, "documents"))
