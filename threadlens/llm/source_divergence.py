@@ -153,6 +153,8 @@ def divergences(docs: DataFrame, least: int = 10, top: int = 10, lang: str = "la
     groups = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = kept.groupBy("lang").agg(F.count_if(is_term & F.col("_one")).alias("terms"), F.sum("n").alias("total_lang"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") / BLOCK_TERMS))
+    # One short row per language; a shuffle by language would put a large one in one task.
+    langs = F.broadcast(langs)
     terms = kept.filter(is_term).join(langs, "lang")
 
     leaves = terms.select("lang", F.pmod(F.xxhash64("term"), blocks).alias("block"), "source", "term", "n", "terms")
