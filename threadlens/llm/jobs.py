@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import bpe, exact_dedup, line_quality, packing, page_text, repeated_passages, simhash, source_divergence, token_counts, token_store, toxicity
+from threadlens.llm import bpe, exact_dedup, language_model, line_quality, packing, page_text, repeated_passages, simhash, source_divergence, token_counts, token_store, toxicity
 from threadlens.session import new_work_dir, read_table
 
 
@@ -81,3 +81,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart, and the terms that set each source apart."""
     return source_divergence.divergences(read_table(spark, folder, "documents"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
