@@ -12,14 +12,20 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-import unicodedata
+import re
 from array import array
 from functools import lru_cache
 
-import regex
 from pyspark.sql import DataFrame
 
-from threadlens.llm.texts import WordTable, map_texts
+from threadlens.llm.texts import WordTable, load_tokenizer, map_texts
+
+
+#: Characters other than Latin, Greek, Cyrillic, Chinese, Japanese and Korean letters without separate marks, and common
+#: punctuation. Unicode versions disagree on the case and kind of some of these, so the tokenizers library decides them.
+UNUSUAL = re.compile("[^\t\n\r -~\xa0-įı-žΑ-ΡΣ-ώЀ-џ\u2013-\u2026ぁ-ゖァ-ヺ一-龥가-힣]")
+#: The lower-case letters and the digits among the others, for patterns in Python's faster engine.
+USUAL_LETTERS, USUAL_DIGITS = "a-zªµºß-öø-įı-žά-ώа-џぁ-ゖァ-ヺ一-龥가-힣", "0-9²³¹¼-¾"
 
 
 def byte_symbols() -> list[str]:
@@ -36,7 +42,8 @@ def byte_symbols() -> list[str]:
 class WordEndBpe:
     """Encoder and decoder for one vocabulary file with word-end symbols.
 
-    Texts are composed (NFC), lower-cased and split by the file's pattern.
+    Texts are composed (NFC), lower-cased and split by the file's pattern. The
+    parts of a text with unusual characters are prepared by the tokenizers library.
     Special strings such as ``<|endoftext|>`` inside a text take their own id.
     A file of another kind raises ``ValueError``.
     """
@@ -50,20 +57,31 @@ class WordEndBpe:
         vocab = model["vocab"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
-        self.at_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pattern = re.compile(pattern.replace(r"\p{L}", USUAL_LETTERS).replace(r"\p{N}", USUAL_DIGITS))
         self.strings = {i: s for s, i in (vocab | special).items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
         symbols = byte_symbols()
+        self.bytes = {s: b for b, s in enumerate(symbols)}
+        self.library = load_tokenizer(tokenizer_json)
         self.inner = [vocab[s] for s in symbols]
         self.last = [vocab[s + self.suffix] for s in symbols]
 
     def split(self, text: str) -> list[str]:
         """The normalised words of a text without special strings."""
-        # A capital sigma becomes a plain small one wherever it stands.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.pattern.findall(text)
+        if not UNUSUAL.search(text):
+            # A capital sigma becomes a plain small one wherever it stands.
+            return self.pattern.findall(text.replace("Σ", "σ").lower())
+        words = []
+        for part in text.split(" "):
+            if UNUSUAL.search(part):
+                found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                words += [bytes(map(self.bytes.__getitem__, word)).decode() for word, _ in found]
+            else:
+                words += self.split(part)
+        return words
 
     def merge(self, word: str) -> list[int]:
         """Ids of one normalised word."""

@@ -8,6 +8,7 @@ by their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,9 @@ from threadlens.llm.texts import WordTable, load_tokenizer, map_texts, spaced_wo
 #: Rows of one length that are ranked together in a task, about.
 RANKED_TOGETHER = 200_000
 
+#: White space other than spaces and line breaks, next to more of any kind. Such runs merge across their spaces.
+MIXED_SPACE = re.compile(r"[^\S \n]\s|\s[^\S \n]")
+
 
 def joined_lines(text: str) -> list[str]:
     """Lines of a text, split only at line breaks between two characters that are no white space."""
@@ -78,7 +82,11 @@ class ByteLevelIds:
         return [found[w] for w in words]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(values) for values in self.table.look_up([byte_level_words(t) for t in texts])]
+        mixed = {i: t for i, t in enumerate(texts) if MIXED_SPACE.search(t)}
+        found = [b"".join(values) for values in self.table.look_up([[] if i in mixed else byte_level_words(t) for i, t in enumerate(texts)])]
+        for i, e in zip(mixed, self.tokenizer.encode_batch_fast(list(mixed.values()), add_special_tokens=False)):
+            found[i] = np.array(e.ids, "<u4").tobytes()
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadlens.llm.bpe import WordEndBpe
+from threadlens.llm.bpe import UNUSUAL, WordEndBpe
 from threadlens.llm.texts import WordTable, load_tokenizer, slices
 
 #: Tokens per shard, about; a longer document has a shard of its own.
@@ -127,9 +127,10 @@ class Shard:
 def word_encoder(tokenizer_json: str):
     """A function from texts to their ids as little-endian 32-bit integers.
 
-    A worker keeps it, with the words it has learnt, from task to task.
-    Every distinct word is encoded once per worker by the tokenizers library.
-    Words go to it in long lines; a word's last id ends in the word-end mark.
+    A worker keeps it, with the words it has learnt, from task to task. Every
+    distinct word is encoded once per worker by the tokenizers library, which
+    gets new words in long lines; a word's last id ends in the word-end mark.
+    Texts with unusual characters go to the library as they are.
     """
     library = load_tokenizer(tokenizer_json)
     rules = WordEndBpe(tokenizer_json)
@@ -145,7 +146,11 @@ def word_encoder(tokenizer_json: str):
     table = WordTable(ids_of, {s: i.to_bytes(4, "little") for s, i in rules.special.items()})
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [b"".join(values) for values in table.look_up([rules.words(t) for t in texts])]
+        unusual = {i: t for i, t in enumerate(texts) if UNUSUAL.search(t)}
+        found = [b"".join(values) for values in table.look_up([[] if i in unusual else rules.words(t) for i, t in enumerate(texts)])]
+        for i, e in zip(unusual, library.encode_batch_fast(list(unusual.values()), add_special_tokens=False)):
+            found[i] = np.array(e.ids, "<u4").tobytes()
+        return found
 
     return encode
 
