@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from threadlens.llm.graph import written
 
 #: Bytes of text per chunk and tokens per bucket, about.
-CHUNK_BYTES, BUCKET_TOKENS = 20_000_000, 4_000_000
+CHUNK_BYTES, BUCKET_TOKENS = 8_000_000, 3_000_000
 #: Ends a text and stands before the next one; no word is a space.
 END = b" "
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
