@@ -94,7 +94,7 @@ class NaiveBayesText:
         return NaiveBayesText(log_theta, prior, stems)
 
     def predict(self, docs: DataFrame, key: str, column: str) -> DataFrame:
-        """``(key, predicted, prob_pos)`` for every document; no selected term gives the priors."""
+        """``(key, predicted, prob_pos, known)`` for every document; one without a selected term isn't ``known`` and gets the priors."""
         w = unit_term_weights(docs, key, column, self.stems)
         scored = w.join(self.log_theta, "term")
         sums = scored.groupBy(key).agg(
@@ -103,7 +103,7 @@ class NaiveBayesText:
         out = docs.select(key).join(sums, key, "left")
         s0 = F.lit(self.log_prior[False]) + F.coalesce("_a0", F.lit(0.0))
         s1 = F.lit(self.log_prior[True]) + F.coalesce("_a1", F.lit(0.0))
-        return out.select(key, (s1 > s0).alias("predicted"), (1.0 / (1.0 + F.exp(s0 - s1))).alias("prob_pos"))
+        return out.select(key, (s1 > s0).alias("predicted"), (1.0 / (1.0 + F.exp(s0 - s1))).alias("prob_pos"), F.col("_a0").isNotNull().alias("known"))
 
     def save(self, path: str) -> None:
         """Write the model as Parquet tables and a small JSON of priors under ``path``."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.columns import reply_key, word_count
 from threadlens.operators import features as feat
-from threadlens.operators import reports, threads
+from threadlens.operators import reach, reports, threads
 from threadlens.plans.common import base_sql, comments, features_sql, versions
 from threadlens.session import new_work_dir
 from threadlens.sources.files import read_csv, write_csv
+from threadlens.sources.tables import read_keyed
 
 FEATURE_COLUMNS = ["author", "subreddit", "parent_id", "ups", "words"]
 
@@ -317,6 +318,17 @@ def approx_community_authors(
     return out.select("subreddit", "month", F.coalesce("_exact", "_est").cast("long").alias("authors"))
 
 
+def community_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Different people each community reached within twelve months, answered from stored monthly sketches.
+
+    The sketches are kept at ``output`` (a fresh folder under the checkpoint
+    root by default); later dumps are merged into those that are there.
+    """
+    output = output or new_work_dir(spark, "community_reach")
+    reach.add_comments(spark, output, comments(spark, folder))
+    return reach.reach(read_keyed(spark, output))
+
+
 def approx_word_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of comment length per community."""
     v = versions(spark, folder, ["subreddit", "body"]).withColumn("_w", word_count("body"))

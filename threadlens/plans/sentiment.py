@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import sampling, sentiment, threads
 from threadlens.plans.common import THREAD_COLUMNS, versions
-from threadlens.session import read_table, use_utc
+from threadlens.session import new_work_dir, read_table, reliable_checkpoint, use_utc
 from threadlens.sources.files import read_labelled_csv
 
 TEST_SHARE = 0.3
@@ -127,6 +127,23 @@ def first_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return pred.select("author", F.col("predicted").alias("positive"), F.col("prob_pos").alias("prob_positive"))
 
 
+def community_tone(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """How positive each community sounds from month to month, over every comment with a valid time.
+
+    The fitted model is saved with its whole text path to ``model_path`` (a
+    fresh folder under the checkpoint root by default) and the saved one
+    scores. Comments without any of its terms are counted but have no tone.
+    """
+    model = fit_model(spark, folder, model_path or new_work_dir(spark, "tone_model"))
+    v = versions(spark, folder, ["subreddit", "body"]).filter(F.col("created_secs").isNotNull())
+    v = reliable_checkpoint(v.select("id", "subreddit", F.date_format("created_ts", "yyyy-MM").alias("month"), F.coalesce("body", F.lit("")).alias("body")))
+    scored = v.select("id", "subreddit", "month").join(model.predict(v, "id", "body"), "id")
+    g = scored.groupBy("subreddit", "month").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("known").alias("scored"), F.count_if(F.col("known") & F.col("predicted")).alias("positive")
+    )
+    return g.withColumn("positive_share", F.try_divide(F.col("positive"), F.col("scored")))
+
+
 def reply_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative replies to each author's first comment, and the positive share."""
     model = fit_model(spark, folder)
