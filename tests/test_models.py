@@ -194,3 +194,16 @@ def test_community_logits_match_single_fits(spark, sf001):
         if r["subreddit"] == name:
             assert r["coefficient"] == pytest.approx(fit.coefficients[r["term"]], abs=1e-6)
             assert r["std_error"] == pytest.approx(fit.std_errors[r["term"]], abs=1e-6)
+
+
+def test_equal_scores_tie_whatever_the_order_of_rows(spark):
+    from threadlens.operators import text
+
+    rng = np.random.default_rng(2)
+    w = rng.random(300) / 3
+    rows = [(int(i), t, float(w[i])) for t in ("b", "a", "c") for i in rng.permutation(300)]
+    docs = spark.createDataFrame([(i, i % 3 == 0) for i in range(300)], "id long, y boolean")
+    for parts in (1, 7):
+        weights = spark.createDataFrame(rows, "id long, term string, w double").repartition(parts)
+        got = text.ranked(text.chi2_scores(weights, docs, "id", "y", "w"), "chi2", 3).orderBy("rank").collect()
+        assert [r["term"] for r in got] == ["a", "b", "c"] and len({r["chi2"] for r in got}) == 1

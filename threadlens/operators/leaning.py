@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 
 from threadlens.functions.columns import argmax_label
 from threadlens.functions.text import TERM_PATTERN
+from threadlens.operators.text import exact_sum
 
 # The four leanings of the class scores; Conservative is the baseline level.
 LEANINGS = ["Conservative", "Green", "Liberal", "Libertarian"]
@@ -49,13 +50,13 @@ def lexicon_scores(docs: DataFrame, key: str, text: str, lexicon: DataFrame) ->
     document is looked up once.
     """
     lex = lexicon.select(F.lower(F.trim("term")).alias("token"), "leaning", "weight")
-    lex = lex.groupBy("token", "leaning").agg(F.sum("weight").alias("weight"))
+    lex = lex.groupBy("token", "leaning").agg(exact_sum(F.col("weight")).cast("double").alias("weight"))
     tokens = docs.select(
         key, F.explode(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TERM_PATTERN), 0)).alias("token")
     )
     counts = tokens.groupBy(key, "token").agg(F.count(F.lit(1)).alias("n"))
     scored = counts.join(lex, "token")
-    return scored.groupBy(key, "leaning").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
+    return scored.groupBy(key, "leaning").agg(exact_sum(F.col("n") * F.col("weight")).cast("double").alias("score"))
 
 
 def keyword_leaning(docs: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:

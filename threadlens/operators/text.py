@@ -10,7 +10,7 @@ vocabulary is bounded by its size parameter, so it is always broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import TERM_PATTERN, pieces
@@ -144,6 +144,11 @@ def class_means(weights: DataFrame, docs: DataFrame, key: str, label: str, vocab
     )
 
 
+def exact_sum(c: Column) -> Column:
+    """A sum in decimals, the same whatever the order of the rows, so that equal scores tie."""
+    return F.sum(c.cast("decimal(38,18)"))
+
+
 def chi2_scores(weights: DataFrame, docs: DataFrame, key: str, label: str, weight: str) -> DataFrame:
     """Chi-squared of each term's summed weight per class against the class shares.
 
@@ -152,11 +157,11 @@ def chi2_scores(weights: DataFrame, docs: DataFrame, key: str, label: str, weigh
     The class shares are one row, computed inside the query.
     """
     labelled = weights.join(docs.select(key, label), key)
-    sums = labelled.groupBy("term").pivot(label, [False, True]).agg(F.sum(weight))
+    sums = labelled.groupBy("term").pivot(label, [False, True]).agg(exact_sum(F.col(weight)))
     sums = sums.select(
         "term",
-        F.coalesce(F.col("false"), F.lit(0.0)).alias("o0"),
-        F.coalesce(F.col("true"), F.lit(0.0)).alias("o1"),
+        F.coalesce(F.col("false").cast("double"), F.lit(0.0)).alias("o0"),
+        F.coalesce(F.col("true").cast("double"), F.lit(0.0)).alias("o1"),
     )
     n = F.count(F.lit(1))
     shares = docs.agg(

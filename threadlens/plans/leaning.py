@@ -90,7 +90,7 @@ FROM firsts f LEFT JOIN winner w ON w.comment_id = f.id
 """
 
 POLITICAL_LEANING_SQL = base_sql(
-    """lex AS (SELECT lower(trim(term)) AS token, leaning, sum(weight) AS weight FROM leaning_lexicon GROUP BY 1, 2)""",
+    """lex AS (SELECT lower(trim(term)) AS token, leaning, sum(CAST(weight AS DECIMAL(38,18))) AS weight FROM leaning_lexicon GROUP BY 1, 2)""",
     """toks AS (SELECT author, unnest(regexp_extract_all(lower(coalesce(body, '')), '[\\pL\\pN_]{2,}')) AS token
          FROM firsts)""",
     """sc AS (SELECT t.author, l.leaning, sum(l.weight) AS score FROM toks t JOIN lex l USING (token) GROUP BY 1, 2)""",

@@ -199,8 +199,8 @@ shares AS (
          (count(*) FILTER (WHERE pos))::DOUBLE / count(*) AS p1 FROM train
 ),
 o AS (
-  SELECT w.term, coalesce(sum(w.weight) FILTER (WHERE NOT t.pos), 0) AS o0,
-         coalesce(sum(w.weight) FILTER (WHERE t.pos), 0) AS o1
+  SELECT w.term, coalesce(sum(CAST(w.weight AS DECIMAL(38,18))) FILTER (WHERE NOT t.pos), 0)::DOUBLE AS o0,
+         coalesce(sum(CAST(w.weight AS DECIMAL(38,18))) FILTER (WHERE t.pos), 0)::DOUBLE AS o1
   FROM weights w JOIN train t USING (id) GROUP BY w.term
 ),
 chi AS (
