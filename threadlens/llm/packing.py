@@ -30,6 +30,13 @@ RANKED_TOGETHER = 200_000
 #: White space other than spaces and line breaks, next to more of any kind. Such runs merge across their spaces.
 MIXED_SPACE = re.compile(r"[^\S \n]\s|\s[^\S \n]")
 
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+
+
+def has_mixed_space(text: str) -> bool:
+    """Whether such a run occurs. Most texts hold no other white space, which is quick to see."""
+    return any(map(text.__contains__, OTHER_SPACES)) and MIXED_SPACE.search(text) is not None
+
 
 def joined_lines(text: str) -> list[str]:
     """Lines of a text, split only at line breaks between two characters that are no white space."""
@@ -82,7 +89,7 @@ class ByteLevelIds:
         return [found[w] for w in words]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        mixed = {i: t for i, t in enumerate(texts) if MIXED_SPACE.search(t)}
+        mixed = {i: t for i, t in enumerate(texts) if has_mixed_space(t)}
         found = [b"".join(values) for values in self.table.look_up([[] if i in mixed else byte_level_words(t) for i, t in enumerate(texts)])]
         for i, e in zip(mixed, self.tokenizer.encode_batch_fast(list(mixed.values()), add_special_tokens=False)):
             found[i] = np.array(e.ids, "<u4").tobytes()
