@@ -45,6 +45,9 @@ ODD_CASES = [
     ("conversations", "newcomer_greeters"),
     ("conversations", "newcomer_threads"),
     ("reports", "return_survival"),
+    ("reports", "cohort_activity"),
+    ("reports", "dump_gaps"),
+    ("reports", "matched_upvote_pairs"),
     ("reports", "retention_by_response"),
     ("reports", "retention_features"),
     ("reports", "early_return_rate"),

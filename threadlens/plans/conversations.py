@@ -1,10 +1,10 @@
-"""Jobs over whole conversations: reply trees, who greets newcomers, and which threads draw them."""
+"""Jobs over whole conversations: reply trees, who greets newcomers, which threads draw them, and whose words others take up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import conversations
+from threadlens.operators import conversations, influence
 from threadlens.plans.common import base_sql, versions
 from threadlens.session import read_table
 
@@ -24,6 +24,11 @@ def newcomer_threads(spark: SparkSession, folder: str) -> DataFrame:
     return conversations.newcomer_threads(versions(spark, folder, ["author", "link_id"]), read_table(spark, folder, "links"))
 
 
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Members around whom discussion turns: replies from influential members count for more."""
+    return influence.author_influence(versions(spark, folder, ["author", "parent_id"]))
+
+
 # ---------------------------------------------------------------- SQL checks
 
 # A chain longer than the table runs in a circle.

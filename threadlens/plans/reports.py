@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.columns import reply_key, word_count
 from threadlens.operators import features as feat
-from threadlens.operators import reach, reports, threads
-from threadlens.plans.common import base_sql, comments, features_sql, versions
-from threadlens.session import new_work_dir
+from threadlens.operators import matching, reach, reports, threads
+from threadlens.plans.common import base_sql, comments, features_sql, ts, versions
+from threadlens.session import new_work_dir, read_table
 from threadlens.sources.files import read_csv, write_csv
 from threadlens.sources.tables import read_keyed
 
@@ -276,6 +276,82 @@ def return_survival(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("response_class", "days", "at_risk", "returned", "censored", stay.alias("not_returned"))
 
 
+def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month's newcomers: how many still comment 0, 1, 2, ... calendar months later.
+
+    An author is reduced to the set of months they posted in, so authors of any
+    size cost a few numbers, and one shuffle by author is enough.
+    """
+    p = threads.posts(versions(spark, folder, ["author"]))
+    month = F.year("created_ts") * 12 + F.month("created_ts") - 1
+    active = p.groupBy("author").agg(F.collect_set(month).alias("_months"))
+    each = active.select(F.array_min("_months").alias("_cohort"), F.explode("_months").alias("_month"))
+    counts = each.groupBy("_cohort", (F.col("_month") - F.col("_cohort")).cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max("active").over(Window.partitionBy("_cohort"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("_cohort") / 12), F.col("_cohort") % 12 + 1)
+    return counts.select(name.alias("cohort_month"), "months_since", size.alias("cohort_size"), "active", (F.col("active") / size).alias("share"))
+
+
+def dump_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community and month: replies whose parent is missing and comments whose thread is missing.
+
+    Comments are counted per parent and per thread before these are looked up,
+    so a parent with very many replies costs one row.
+    """
+    v = versions(spark, folder, ["subreddit", "parent_id", "link_id"])
+    v = v.withColumn("month", F.coalesce(F.date_format("created_ts", "yyyy-MM"), F.lit("unknown")))
+    n = F.count(F.lit(1))
+    ids = v.select(F.col("id").alias("_key"), F.lit(1).alias("_known"))
+    parents = threads.replies(v).groupBy("subreddit", "month", F.col("reply_to").alias("_key")).agg(n.alias("replies")).join(ids, "_key", "left")
+    links = read_table(spark, folder, "links").select(F.col("id").alias("_key")).distinct().withColumn("_known", F.lit(1))
+    thread = F.regexp_replace("link_id", "^t3_", "")
+    linked = v.groupBy("subreddit", "month", thread.alias("_key")).agg(n.alias("comments")).join(links, "_key", "left")
+    missing = F.col("_known").isNull()
+    both = linked.withColumn("threads_missing", F.when(missing, F.col("comments"))).unionByName(
+        parents.withColumn("parents_missing", F.when(missing, F.col("replies"))), allowMissingColumns=True
+    )
+    measures = ["comments", "replies", "parents_missing", "threads_missing"]
+    g = both.groupBy("subreddit", "month").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+    share = F.try_divide(F.col("parents_missing"), F.col("replies"))
+    return g.select("subreddit", "month", "comments", "replies", "parents_missing", share.alias("missing_share"), "threads_missing")
+
+
+def matched_upvote_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each newcomer whose first comment was upvoted, with the most similar one who got no upvote.
+
+    Similar means equal in length class, replies, long replies and being a reply,
+    and nearest in time. The shares that returned on both sides are reported
+    to query listeners as the metrics ``matched_return_shares`` while the pairs are computed.
+    """
+    base = author_base(spark, folder)
+    t = feat.retention_features(base, keep=["first_post_secs"]).withColumn("has_responses", feat.flag(F.col("responses_total") > 0))
+    same = ["long_post", "has_responses", "has_long_response", "is_response"]
+    found = matching.nearest_controls(t, "has_ups", same, "first_post_secs", ["author", "multi_post"])
+    pairs = found.select(
+        "author",
+        F.col("multi_post").alias("returned"),
+        F.col("match.author").alias("match_author"),
+        F.col("match.multi_post").alias("match_returned"),
+        (F.abs(F.col("first_post_secs") - F.col("match.first_post_secs")) / 86400).alias("days_apart"),
+    )
+    return pairs.observe("matched_return_shares", *_matched_shares())
+
+
+def _matched_shares() -> list:
+    matched = F.col("match_author").isNotNull()
+    return [
+        F.count_if(matched).alias("pairs"),
+        F.avg(F.when(matched, F.col("returned").cast("int"))).alias("return_rate"),
+        F.avg(F.col("match_returned").cast("int")).alias("match_return_rate"),
+    ]
+
+
+def matched_upvote_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares returning among upvoted newcomers and among their matches without upvotes, over all matched pairs."""
+    g = matched_upvote_pairs(spark, folder).agg(*_matched_shares())
+    return g.withColumn("difference", F.col("return_rate") - F.col("match_return_rate"))
+
+
 def early_return_rate(spark: SparkSession, folder: str, days: int = 10) -> DataFrame:
     """Share of authors whose second comment came within ``days`` days, two ways."""
     d = _days_to_second(spark, folder)
@@ -587,3 +663,33 @@ RETENTION_FEATURES_STRICT_SQL = RETENTION_FEATURES_SQL.replace(
         WHERE (r.author IS NULL OR r.author <> f0.author)
           AND (s0.second_secs IS NULL OR r.secs <= s0.second_secs)) GROUP BY reply_to""",
 )
+
+COHORT_ACTIVITY_SQL = base_sql(
+    """months AS (
+  SELECT DISTINCT p.author, date_trunc('month', """ + ts("f.secs") + """) AS cohort, date_trunc('month', """ + ts("p.secs") + """) AS month
+  FROM posts p JOIN firsts f ON f.author = p.author
+),
+sizes AS (SELECT cohort, count(DISTINCT author) AS cohort_size FROM months GROUP BY cohort)"""
+) + """
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(*) AS active, count(*) / any_value(cohort_size) AS share
+FROM months JOIN sizes USING (cohort) GROUP BY cohort, month"""
+
+DUMP_GAPS_SQL = base_sql() + """
+SELECT subreddit, coalesce(strftime(""" + ts("secs") + """, '%Y-%m'), 'unknown') AS month, count(*) AS comments,
+       count(*) FILTER (WHERE starts_with(parent_id, 't1_')) AS replies,
+       count(*) FILTER (WHERE starts_with(parent_id, 't1_') AND substr(parent_id, 4) NOT IN (SELECT id FROM latest)) AS parents_missing,
+       parents_missing / nullif(replies, 0) AS missing_share,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM links WHERE 't3_' || links.id = timed.link_id)) AS threads_missing
+FROM timed GROUP BY 1, 2"""
+
+MATCHED_UPVOTE_PAIRS_SQL = features_sql(
+    """SELECT a.author, a.multi_post AS returned, b.author AS match_author, b.multi_post AS match_returned,
+       abs(a.first_secs - b.first_secs) / 86400.0 AS days_apart
+FROM feat a LEFT JOIN feat b ON b.has_ups = 0 AND a.long_post = b.long_post AND (a.responses_total > 0) = (b.responses_total > 0)
+  AND a.has_long_response = b.has_long_response AND a.is_response = b.is_response
+WHERE a.has_ups = 1
+QUALIFY row_number() OVER (PARTITION BY a.author ORDER BY abs(a.first_secs - b.first_secs), b.first_secs, b.author) = 1"""
+)
+
+MATCHED_UPVOTE_EFFECT_SQL = "SELECT count(match_author) AS pairs, avg(CAST(returned AS INTEGER)) FILTER (WHERE match_author IS NOT NULL) AS return_rate, avg(CAST(match_returned AS INTEGER)) AS match_return_rate, return_rate - match_return_rate AS difference FROM (" + MATCHED_UPVOTE_PAIRS_SQL + ")"
