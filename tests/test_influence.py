@@ -47,10 +47,10 @@ def test_random_replies_match_the_dense_solution(spark):
 
 
 def test_circle_self_replies_placeholders_and_missing_parents(spark):
-    # Made-up comments: ann and bo only answer each other, cy answers cy, and some rows have no author, time or known parent.
+    # Made-up comments: ann and bo answer each other, cy answers cy, and some rows have no author, time or known parent.
     rows = [
         ("1", "ann", 1, "t1_2"), ("2", "bo", 2, "t1_1"), ("3", "cy", 3, "t1_3"), ("4", "[deleted]", 4, "t1_1"), ("5", None, 5, "t1_1"),
-        ("6", "dee", None, "t1_1"), ("7", "eve", 7, "t1_gone"), ("8", "fay", 8, "t1_4"), ("9", "gus", 9, None), ("10", "gus", 9, "t3_1"),
+        ("6", "dee", None, "t1_1"), ("7", "eve", 7, "t1_gone"), ("8", "fay", 8, "t1_4"), ("9", "gus", 9, None), ("10", "gus", 9, "t3_1"), ("11", "bo", 11, "t1_3"),
     ]
     _check(spark, rows)
 

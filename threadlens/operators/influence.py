@@ -10,7 +10,7 @@ from threadlens.session import reliable_checkpoint
 
 DAMPING = 0.85
 #: Steps planned as one Spark job, and the largest relative change at which the influences stand.
-STEPS_PER_JOB, CONVERGED, MAX_JOBS = 6, 1e-11, 40
+STEPS_PER_JOB, CONVERGED, MAX_JOBS = 6, 1e-10, 40
 
 
 def reply_ties(versions: DataFrame) -> DataFrame:

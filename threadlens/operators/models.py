@@ -151,7 +151,12 @@ def penalised_logit(train: DataFrame, label: str, features: Sequence[str], c: fl
     summed objective corresponds to ``regParam = 1 / (c * n)``; features are
     used unscaled.
     """
-    data = _assembled(train, label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    return penalised_fit(_assembled(train, label, features), c)
+
+
+def penalised_fit(rows: DataFrame, c: float = 1.0):
+    """:func:`penalised_logit` over rows of ``label`` and a vector ``features``."""
+    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         lr = LogisticRegression(

@@ -10,6 +10,9 @@ vocabulary is bounded by its size parameter, so it is always broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -204,3 +207,14 @@ def bigrams(tokens: DataFrame, key: str) -> DataFrame:
         lambda a, b: F.concat(a, F.lit(" "), b),
     )
     return tokens.select(key, F.explode(F.when(F.size(t) > 1, pairs).otherwise(F.array().cast("array<string>"))).alias("term"))
+
+
+def term_vectors(docs: DataFrame, rows: DataFrame, key: str, vocab: Sequence[str]) -> DataFrame:
+    """``docs`` with ``features``: how many of its ``rows`` hold each term of ``vocab``, as a sparse vector.
+
+    ``vocab`` is a bounded list, such as the terms of :func:`vocabulary`. A document without any has an empty vector.
+    """
+    known = in_vocabulary(rows, docs.sparkSession.createDataFrame([(t,) for t in vocab], "term string"))
+    lists = docs.join(known.groupBy(key).agg(F.collect_list("term").alias("_terms")), key, "left")
+    lists = lists.withColumn("_terms", F.coalesce("_terms", F.array().cast("array<string>")))
+    return CountVectorizerModel.from_vocabulary(list(vocab), inputCol="_terms", outputCol="features").transform(lists).drop("_terms")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.columns import unit_hash
 from threadlens.operators import features as feat
-from threadlens.operators import logit, models, sampling
+from threadlens.operators import hazard, logit, models, sampling
 from threadlens.operators.features import FEATURES, PREDICTIVE, REDUCED, flag
 from threadlens.plans import leaning, sentiment
 from threadlens.plans.common import features_sql
@@ -68,6 +68,14 @@ def sentiment_leaning_logit(spark: SparkSession, folder: str) -> DataFrame:
     return models.fit_logit(reliable_checkpoint(t.fillna(0, added)), LABEL, [*REDUCED, *added]).table(spark)
 
 
+def reply_hazard_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How replies to the first comment change the chance to post again, each from the moment it arrived.
+
+    Authors who haven't returned count for the time they were watched, so recent joiners don't look lost.
+    """
+    return hazard.hazard_terms(hazard.return_spells(feature_versions(spark, folder)))
+
+
 def newcomer_return_scores(spark: SparkSession, folder: str, cutoff: int = CUTOFF, model_path: str | None = None) -> DataFrame:
     """Probability to post again for authors who appeared after a cutoff, from a model of those known before it.
 

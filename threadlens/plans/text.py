@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import text, threads
+from threadlens.operators import newcomer_language, text, threads
 from threadlens.plans.common import base_sql, versions
 from threadlens.session import read_table
 
@@ -49,6 +49,18 @@ def _vocab_counts(spark: SparkSession, folder: str):
     return docs, vocab, text.in_vocabulary(c, vocab)
 
 
+def welcoming_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words in the replies to a newcomer's first comment, by how they go with the newcomer posting again."""
+    greetings = newcomer_language.replies_to_newcomers(versions(spark, folder, ["author", "parent_id", "body"]))
+    return newcomer_language.welcoming_terms(greetings, read_table(spark, folder, "stems"), read_table(spark, folder, "stop_words"), VOCABULARY_SIZE)
+
+
+def newcomer_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects of first comments, learnt from their terms, and the share of authors who return for each."""
+    docs = documents(spark, folder)
+    return newcomer_language.topics(docs, _rows(spark, folder, docs), size=VOCABULARY_SIZE)
+
+
 def stemmed_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Each first comment lower-cased and stemmed piece by piece."""
     docs = documents(spark, folder)
