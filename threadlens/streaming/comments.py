@@ -204,13 +204,47 @@ def _author_table(name: str, rows: Callable[[DataFrame], DataFrame]):
     return merge
 
 
+def _replier_rows(versions: DataFrame) -> DataFrame:
+    """Per replied-to comment: the replies, those without an author, and the least and greatest name among the others."""
+    return versions.filter(F.col("parent_id").startswith("t1_")).groupBy("parent_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("author").isNull()).alias("nameless"), F.min("author").alias("low"), F.max("author").alias("high")
+    )
+
+
+def _repliers(spark, path, removed, added, update, current) -> None:
+    """Keep :func:`_replier_rows`. Two names are enough to tell whether anyone but a given author replied."""
+    if snapshot(spark, path) is None:
+        publish(_replier_rows(current).withColumn("bucket", bucket_of("parent_id")), path, None, [], update)
+        return
+    # A new crawl that changes neither author nor parent changes nothing here.
+    same = [F.col("o.id") == F.col("n.id"), F.col("o.author").eqNullSafe(F.col("n.author")), F.col("o.parent_id").eqNullSafe(F.col("n.parent_id"))]
+    gone = _replier_rows(removed.alias("o").join(added.alias("n"), same, "left_anti"))
+    new = _replier_rows(added.alias("n").join(removed.alias("o"), same, "left_anti"))
+    delta = new.join(gone.select("parent_id", *[F.col(c).alias(f"gone_{c}") for c in ("total", "nameless", "low", "high")]), "parent_id", "full_outer")
+    values = [
+        (c, F.coalesce(F.col(f"e_{c}"), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0)) - F.coalesce(F.col(f"d_gone_{c}"), F.lit(0)))
+        for c in ("total", "nameless")
+    ]
+    values += [("low", F.least("e_low", "d_low")), ("high", F.greatest("e_high", "d_high"))]
+    # Without one of the two names, the next one has to be looked up.
+    again = (F.col("d_gone_low") <= F.col("e_low")) | (F.col("d_gone_high") >= F.col("e_high"))
+    _merge(
+        spark, path, "parent_id", delta, update, values, F.col("total") > 0, again,
+        lambda keys: _replier_rows(current.join(keys, "parent_id", "left_semi")),
+    )
+
+
 # Rollup name -> merge of one micro-batch's changes.
 ROLLUPS: dict[str, Callable] = {
     "author_activity": _author_table("author_activity", _activity_rows),
     "reply_rollup": _reply_rollup,
     "first_posts": _author_table("first_posts", _first_rows),
+    "repliers": _repliers,
 }
 
+#: The rollups that :func:`unanswered_newcomers` reads.
+UNANSWERED = ["author_activity", "first_posts", "repliers"]
+
 
 def merge_batch(
     spark: SparkSession, batch: DataFrame, table_dir: str, rollups: list[str] = (), epoch_id: int = 0, stream: str = ""
@@ -294,9 +328,28 @@ def rollup_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
         )
     if name == "first_posts":
         return t.select("author", "first_post_id", seconds_to_timestamp("first_secs").alias("first_post_datetime"))
+    if name == "repliers":
+        return t.select("parent_id", "total", "nameless", "low", "high")
     return t.select(
         "parent_id",
         "total_responses",
         F.try_divide(F.col("sum_ups").cast("double"), F.col("n_ups")).alias("avg_response_ups"),
         F.try_divide(F.col("sum_downs").cast("double"), F.col("n_downs")).alias("avg_response_downs"),
     )
+
+
+def unanswered_newcomers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Authors whose first post has no reply by anyone else, as of the last merged batch.
+
+    Joins the kept tables named in :data:`UNANSWERED`; the comments themselves
+    are only read for the community and thread of the first posts on the list.
+    A reply that arrived before the comment it answers counts as soon as that
+    comment does, and an author's late, earlier post takes the first one's place.
+    """
+    firsts = rollup_table(spark, table_dir, "first_posts").join(rollup_table(spark, table_dir, "author_activity").select("author", "total_posts"), "author")
+    answers = rollup_table(spark, table_dir, "repliers").withColumn("first_post_id", F.substring("parent_id", 4, 1 << 30))
+    f = firsts.join(answers, "first_post_id", "left")
+    answered = (F.col("nameless") > 0) | (F.col("low") != F.col("author")) | (F.col("high") != F.col("author"))
+    waiting = f.filter(~F.coalesce(answered, F.lit(False)))
+    places = current_versions(spark, table_dir).select(F.col("id").alias("first_post_id"), "subreddit", "link_id")
+    return waiting.join(places, "first_post_id").select("author", "first_post_id", "first_post_datetime", "subreddit", "link_id", "total_posts")
