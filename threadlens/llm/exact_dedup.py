@@ -157,3 +157,29 @@ def group_by_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return rows.select(
         F.col("id").alias(id_col), F.col("winner").alias("keep_id"), F.col("size").alias("group_size"), (F.col("row") == F.col("winner_row")).alias("kept"), F.col("digest").alias("text_sha256")
     )
+
+
+def text_history(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One entry per distinct text of documents that were kept earlier: ``digest`` and ``winner``, the largest id.
+
+    ``build_index`` turns it into a table that can be stored and looked up for every later batch.
+    """
+    return docs.groupBy(text_digest(F.col(text_col)).alias("digest")).agg(F.max(id_col).alias("winner"), F.lit(True).alias("known"))
+
+
+def new_documents(batch: DataFrame, index: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Which documents of a batch bring a text that the history behind ``index`` lacks.
+
+    A known text stays with its earlier document. Only the others are grouped,
+    and the largest id of each group is kept. Returns the id column,
+    ``keep_id``, ``kept`` and ``text_sha256``, one row per row of the batch.
+    Nulls and repeated rows are treated as in :func:`group_by_text`; with an
+    empty history every text is new.
+    """
+    numbered = batch.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"), F.monotonically_increasing_id().alias("row"))
+    found = written(look_up(written(numbered, "batch-digests"), index), "batch-members")
+    new = found.where("known is null").select("id", "digest", "row")
+    winners = new.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("w"))
+    fresh = new.join(winners, "digest").select("id", F.col("w.id").alias("keep_id"), (F.col("row") == F.col("w.row")).alias("kept"), "digest")
+    repeats = found.where("known").select("id", F.col("winner").alias("keep_id"), F.lit(False).alias("kept"), "digest")
+    return repeats.unionByName(fresh).withColumnsRenamed({"id": id_col, "digest": "text_sha256"})
