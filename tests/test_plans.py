@@ -15,7 +15,7 @@ LAZY = {
         "retention_by_response", "retention_features", "retention_features_strict", "retention_by_community", "retention_by_first_month",
         "flag_rates", "response_crosstab", "return_rate_by_word_bin", "return_rate_by_ups_bin",
         "reply_rate_by_ups_bin", "upvote_rate_by_flag", "log_ups_vs_replies", "second_post_days",
-        "early_return_rate", "return_curve", "thread_depth_retention", "approx_community_authors", "approx_word_count_quantiles",
+        "early_return_rate", "return_curve", "thread_depth_retention", "cohort_activity", "dump_gaps", "matched_upvote_pairs", "approx_community_authors", "approx_word_count_quantiles",
     ],
     "sampling": ["user_sample", "stratified_user_sample", "class_balance", "train_test_split", "stratified_folds"],
     "leaning": ["leaning_winner", "users_with_leaning", "leaning_dummies"],
