@@ -71,6 +71,21 @@ def test_an_update_that_is_cut_off_changes_nothing_and_can_be_repeated(spark, tm
     assert _one_file_per_bucket(path)
 
 
+def test_an_update_writes_its_own_rows_until_a_range_has_many_folders(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    # Made-up crawls: each update has a new comment and a later crawl of the comment "a".
+    for i in range(tables.FOLDERS + 2):
+        rows = [{"id": f"{i}", "author": "ann", "retrieved_on": i}, {"id": "a", "author": f"author {i}", "retrieved_on": i}]
+        tables.upsert_latest_versions(spark, _crawl(spark, rows), path, update=f"u{i}")
+        got = {r["id"]: r["author"] for r in tables.read_keyed(spark, path).collect()}
+        assert got == {**{f"{j}": "ann" for j in range(i + 1)}, "a": f"author {i}"}
+    # Of equally late crawls the first one stays.
+    tables.upsert_latest_versions(spark, _crawl(spark, [{"id": "a", "author": "eve", "retrieved_on": i}]), path)
+    assert tables.read_keyed(spark, path).filter("id = 'a'").first()["author"] == f"author {i}"
+    written = sorted(spark.read.parquet(str(f)).count() for f in Path(path).glob("data/*"))
+    assert written == [1] + [2] * (tables.FOLDERS + 1) + [tables.FOLDERS + 2]
+
+
 def test_a_stream_may_begin_without_authors_and_be_stopped_between_tables(spark, tmp_dir, monkeypatch):
     from threadlens.streaming import comments as stream
 

@@ -9,9 +9,14 @@ starts from the same state. Nothing is overwritten or deleted: folders that
 only older manifests name can be removed once no reader uses them.
 One writer at a time may update a table.
 
+The current-version table is only added to: a bucket keeps the crawls of its
+last updates in a folder each, and readers take the latest crawl of each id.
+A bucket is written anew once it has :data:`FOLDERS` of them, so an update
+mostly writes its own rows, not all that the table already holds.
+
 Derived tables use hash buckets. The current-version table uses ranges of the
 comment id: ids are issued in sequence, so a batch of new comments falls in
-the newest ranges and only those are rewritten, however large the table.
+the newest ranges and only those are touched, however large the table.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +36,8 @@ from threadlens.operators.threads import latest_versions
 BUCKETS = 64
 # Comment ids per partition of the current-version table.
 ID_RANGE = 1_000_000
+# Folders of a bucket from which on the next update writes it anew.
+FOLDERS = 8
 
 
 def bucket_of(key: str, buckets: int = BUCKETS):
@@ -55,17 +63,36 @@ def id_range_of(key: str, width: int = ID_RANGE, buckets: int = BUCKETS):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of a table: its columns and the folder of each bucket."""
+    """One published state of a table: its columns and the folders of each bucket, oldest first, joined by commas."""
 
     path: str
     schema: StructType
     folders: dict[int, str]
 
-    def read(self, spark: SparkSession, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given buckets, or of all."""
+    def read(self, spark: SparkSession, buckets: Collection[int] | None = None, columns: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all, with the given columns, or all.
+
+        Of comments in several folders of a bucket the latest crawl counts,
+        and of equally late ones the one that came first; ``columns`` must
+        then hold ``id`` and ``retrieved_on``.
+        """
         wanted = self.folders if buckets is None else self.folders.keys() & set(buckets)
-        paths = [f"{self.path}/{self.folders[b]}/bucket={b}" for b in wanted]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+        names = list(columns or self.schema.names)
+        whole: list[str] = []
+        parts: dict[int, list[str]] = {}
+        for b in wanted:
+            paths = [f"{self.path}/{folder}/bucket={b}" for folder in self.folders[b].split(",")]
+            if len(paths) == 1:
+                whole += paths
+            else:
+                for age, path in enumerate(paths):
+                    parts.setdefault(age, []).append(path)
+        stored = spark.read.schema(self.schema)
+        found = [stored.parquet(*whole).select(*names)] if whole else []
+        if parts:
+            crawls = [stored.parquet(*paths).select(*names, F.lit(-age).alias("_age")) for age, paths in parts.items()]
+            found.append(latest_versions(reduce(DataFrame.unionByName, crawls), ties="_age").select(*names))
+        return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], self.schema).select(*names)
 
 
 def _names(spark: SparkSession, folder: str) -> list[str]:
@@ -98,30 +125,43 @@ def snapshot(spark: SparkSession, path: str, before: str | None = None) -> Snaps
 
 
 def write_data(rows: DataFrame, path: str) -> str:
-    """Write rows, gathered by their ``bucket``, to a new data folder of the table; returns its name."""
+    """Write rows that are gathered by their ``bucket`` to a new data folder of the table; returns its name."""
     folder = f"data/{uuid.uuid4().hex}"
-    rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
+    rows.write.partitionBy("bucket").parquet(f"{path}/{folder}")
     return folder
 
 
-def publish(rows: DataFrame, path: str, base: Snapshot | None, touched: Collection[int], update: str | None = None) -> None:
-    """Make ``rows`` the content of the ``touched`` buckets, leaving the others as in ``base``."""
+def publish(
+    rows: DataFrame,
+    path: str,
+    base: Snapshot | None,
+    touched: Collection[int],
+    update: str | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Make ``rows`` the content of the ``touched`` buckets, and add those of other buckets to what ``base`` has there.
+
+    ``combine`` is applied to the rows once each bucket is in one place.
+    """
     spark = rows.sparkSession
+    rows = rows.repartition("bucket")
+    rows = combine(rows) if combine else rows
     folder = write_data(rows, path)
     kept = {b: f for b, f in base.folders.items() if b not in touched} if base else {}
-    new = {int(n.partition("=")[2]): folder for n in _names(spark, f"{path}/{folder}") if n.startswith("bucket=")}
+    written = [int(n.partition("=")[2]) for n in _names(spark, f"{path}/{folder}") if n.startswith("bucket=")]
+    new = {b: f"{kept[b]},{folder}" if b in kept else folder for b in written}
     last = max((int(m.partition("-")[0]) for m in _names(spark, f"{path}/manifests")), default=0)
     state = [(rows.drop("bucket").schema.json(), kept | new)]
     manifest = spark.createDataFrame(state, "columns string, folders map<long,string>").coalesce(1)
     manifest.write.parquet(f"{path}/manifests/{last + 1:012d}-{update or uuid.uuid4().hex}")
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current rows."""
+def read_keyed(spark: SparkSession, path: str, columns: Collection[str] | None = None) -> DataFrame:
+    """The table's current rows, with the given columns (see :meth:`Snapshot.read`) or all."""
     state = snapshot(spark, path)
     if state is None:
         raise FileNotFoundError(f"no table has been published at {path}")
-    return state.read(spark)
+    return state.read(spark, columns=columns)
 
 
 def merge_by_key(
@@ -159,21 +199,36 @@ def upsert_latest_versions(
     """Merge comment crawls into the current-version table: the greatest ``retrieved_on`` wins.
 
     Applying batches in any order, or one batch twice, gives the same table.
-    The table is partitioned by id range (``width`` ids each), so a batch
-    rewrites only the ranges of the ids it carries.
+    The table is partitioned by id range (``width`` ids each). A batch is
+    added to the ranges of its ids, of which only those with many folders are
+    written anew.
     """
-    merge_by_key(spark, path, batch, "id", latest_versions, partition=lambda k: id_range_of(k, width), update=update)
+    if update and is_published(spark, path, update):
+        return
+    base = snapshot(spark, path)
+    full = [b for b, folders in base.folders.items() if folders.count(",") + 1 >= FOLDERS] if base else []
+    if full:
+        place = id_range_of("id", width)
+        full = [r[0] for r in batch.select(place.alias("b")).filter(F.col("b").isin(full)).distinct().collect()]
+    rows = base.read(spark, full).unionByName(batch, allowMissingColumns=True) if base else batch
+    rows = rows.withColumn("bucket", id_range_of("id", width))
+    publish(rows, path, base, full, update, lambda gathered: latest_versions(gathered, keys=("bucket", "id")))
 
 
 def read_versions_of(
-    spark: SparkSession, path: str, ids: DataFrame, width: int = ID_RANGE, before: str | None = None
+    spark: SparkSession,
+    path: str,
+    ids: DataFrame,
+    width: int = ID_RANGE,
+    before: str | None = None,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
     """Current versions of the given ids, or those that the update ``before`` met, reading only their id ranges."""
     state = snapshot(spark, path, before)
     if state is None:
-        return read_keyed(spark, path).limit(0)
+        return read_keyed(spark, path, columns).limit(0)
     ranges = [r[0] for r in ids.select(id_range_of("id", width)).distinct().collect()]
-    return state.read(spark, ranges).join(ids.select("id"), "id", "left_semi")
+    return state.read(spark, ranges, columns).join(ids.select("id"), "id", "left_semi")
 
 
 def append_rows(rows: DataFrame, path: str, update: str) -> None:
