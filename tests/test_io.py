@@ -86,6 +86,33 @@ def test_an_update_writes_its_own_rows_until_a_range_has_many_folders(spark, tmp
     assert written == [1] + [2] * (tables.FOLDERS + 1) + [tables.FOLDERS + 2]
 
 
+@pytest.mark.parametrize("name", ["author_activity"])
+def test_rollups_are_updated_without_reading_texts(spark, tmp_dir, monkeypatch, name):
+    from threadlens.streaming import comments as stream
+
+    seen = []
+    merge = stream.ROLLUPS[name]
+
+    def watched(spark, path, removed, added, update, current):
+        seen.extend({*removed.columns, *added.columns, *current.columns})
+        merge(spark, path, removed, added, update, current)
+
+    monkeypatch.setitem(stream.ROLLUPS, name, watched)
+    # Made-up crawls: ann's first comment later turns out to be bob's.
+    for i, author in enumerate(["ann", "bob"]):
+        rows = [{"id": "1", "author": author, "created_utc": "5", "retrieved_on": i}, {"id": f"2{i}", "author": "ann", "created_utc": "9", "retrieved_on": i}]
+        stream.merge_batch(spark, _crawl(spark, rows), tmp_dir, [name], i)
+    assert seen and "body" not in seen
+    want = {
+        "author_activity": [("ann", 2), ("bob", 1)],
+        "first_posts": [("ann", "20"), ("bob", "1")],
+        "reply_rollup": [("t3_x", 3)],
+        "repliers": [],
+    }[name]
+    columns = {"author_activity": ["author", "total_posts"], "first_posts": ["author", "first_post_id"]}.get(name, ["parent_id", "total" if name == "repliers" else "total_responses"])
+    assert _rows(stream.rollup_table(spark, tmp_dir, name).select(*columns)) == want
+
+
 def test_a_stream_may_begin_without_authors_and_be_stopped_between_tables(spark, tmp_dir, monkeypatch):
     from threadlens.streaming import comments as stream
 

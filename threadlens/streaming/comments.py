@@ -6,8 +6,8 @@ and the per-author and per-parent tables that depend on it are updated from
 the batch's changes only:
 
 * the versions the batch replaces are read from the table's state before
-  the upsert, and the versions it brings in from the state after it, both
-  from the id ranges of the batch only;
+  the upsert, from the id ranges of the batch only, and the versions it brings
+  in from the state after it, both without the texts;
 * each change becomes a delta per key: a new comment adds to its author and
   parent, a re-crawl retracts the old version and adds the new one, so a
   re-crawl that changes an author or votes moves the comment between keys
@@ -47,6 +47,8 @@ from threadlens.sources.tables import (
 )
 
 VERSION_COLUMNS = [f.name for f in COMMENTS.fields]
+# What the rollups need of a comment; texts stay where they are.
+ROLLUP_COLUMNS = ["id", "retrieved_on", "author", "created_utc", "parent_id", "ups", "downs"]
 
 
 def _posts(versions: DataFrame) -> DataFrame:
@@ -267,15 +269,17 @@ def merge_batch(
         if not late:
             return
         ids = usable.select("id").distinct()
-        prior = read_versions_of(spark, versions, ids, before=update)
-        removed, added = (x.persist() for x in changes(prior, read_versions_of(spark, versions, ids)))
-        current = read_keyed(spark, versions)
+        # All rollups look up posts here, so the latest crawls are told apart once.
+        current = read_keyed(spark, versions, ROLLUP_COLUMNS).persist()
+        prior = read_versions_of(spark, versions, ids, before=update, columns=ROLLUP_COLUMNS)
+        removed, added = (x.persist() for x in changes(prior, current.join(ids, "id", "left_semi")))
         try:
             for name in late:
                 ROLLUPS[name](spark, f"{table_dir}/{name}", removed, added, update, current)
         finally:
             removed.unpersist()
             added.unpersist()
+            current.unpersist()
     finally:
         batch.unpersist()
 
