@@ -86,7 +86,7 @@ def test_an_update_writes_its_own_rows_until_a_range_has_many_folders(spark, tmp
     assert written == [1] + [2] * (tables.FOLDERS + 1) + [tables.FOLDERS + 2]
 
 
-@pytest.mark.parametrize("name", ["author_activity", "first_posts", "reply_rollup"])
+@pytest.mark.parametrize("name", ["author_activity", "first_posts", "reply_rollup", "repliers"])
 def test_rollups_are_updated_without_reading_texts(spark, tmp_dir, monkeypatch, name):
     from threadlens.streaming import comments as stream
 

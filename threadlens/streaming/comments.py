@@ -355,5 +355,6 @@ def unanswered_newcomers(spark: SparkSession, table_dir: str) -> DataFrame:
     f = firsts.join(answers, "first_post_id", "left")
     answered = (F.col("nameless") > 0) | (F.col("low") != F.col("author")) | (F.col("high") != F.col("author"))
     waiting = f.filter(~F.coalesce(answered, F.lit(False)))
-    places = current_versions(spark, table_dir).select(F.col("id").alias("first_post_id"), "subreddit", "link_id")
+    places = read_keyed(spark, f"{table_dir}/versions", ["id", "retrieved_on", "subreddit", "link_id"])
+    places = places.select(F.col("id").alias("first_post_id"), "subreddit", "link_id")
     return waiting.join(places, "first_post_id").select("author", "first_post_id", "first_post_datetime", "subreddit", "link_id", "total_posts")
