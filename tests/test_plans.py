@@ -1,6 +1,7 @@
 """Physical plans: the work stays in the JVM, filters reach the scan, no all-pairs joins."""
 
 import importlib
+import re
 
 import pytest
 
@@ -71,3 +72,11 @@ def test_batch_scorer_is_the_only_python_step(spark, sf001):
     plan = plan_of(leaning.hosted_leaning_scores(spark, sf001, lambda texts: [{"Green": 1.0}] * len(texts)))
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ngrams_are_counted_over_all_comments_at_once(spark, sf0001):
+    from threadlens.plans import text
+
+    # Counts of each author's n-grams would have to be held in memory task by task.
+    grouped = re.findall(r"keys=\[([^\]]*)\]", text.top_ngrams(spark, sf0001)._jdf.queryExecution().executedPlan().treeString())
+    assert not [keys for keys in grouped if "author#" in keys and "term#" in keys]
