@@ -80,3 +80,15 @@ def test_ngrams_are_counted_over_all_comments_at_once(spark, sf0001):
     # Counts of each author's n-grams would have to be held in memory task by task.
     grouped = re.findall(r"keys=\[([^\]]*)\]", text.top_ngrams(spark, sf0001)._jdf.queryExecution().executedPlan().treeString())
     assert not [keys for keys in grouped if "author#" in keys and "term#" in keys]
+
+
+def test_a_dump_is_parsed_once(spark, tmp_dir):
+    from threadlens.sources.files import read_comments
+    from threadlens.sources.ingest import RAW_LINE, validate_comments
+
+    # Made-up dump with deliberately broken lines, which are kept one by one.
+    with open(f"{tmp_dir}/a.json", "w") as f:
+        f.write('{"id": "1", "created_utc": "5", "retrieved_on": 1}\n' * 2 + "broken\n" * 2)
+    checked = validate_comments(read_comments(spark, tmp_dir, raw_line_column=RAW_LINE))
+    assert plan_of(checked).count("FileScan json") == 1
+    assert sorted(r["problem"] for r in checked.collect()) == ["malformed", "malformed", "no_author"]

@@ -37,21 +37,22 @@ def validate_comments(raw: DataFrame) -> DataFrame:
     is missing, else null (the row is usable). Lines that did not parse
     (text in ``_raw_line``) are kept one by one with ``malformed``.
     """
-    ts = seconds_to_timestamp(epoch_seconds("created_utc"))
+    created = seconds_to_timestamp(epoch_seconds("created_utc"))
+    keys, broken = ["id", "retrieved_on"], F.lit(False)
     if RAW_LINE in raw.columns:
-        broken = raw.filter(F.col(RAW_LINE).isNotNull())
-        broken = broken.withColumn("created_ts", F.lit(None).cast("timestamp")).withColumn(
-            "problem", F.lit("malformed")
-        )
-        raw = raw.filter(F.col(RAW_LINE).isNull())
-    else:
-        broken = None
-    rows = raw.dropDuplicates(["id", "retrieved_on"]).withColumn("created_ts", ts)
-    problem = F.when(F.col("created_ts").isNull(), F.lit("bad_time")).when(
-        F.col("author").isNull(), F.lit("no_author")
+        # A number of its own keeps each broken line apart, so that one pass reads and checks all lines.
+        broken = F.col(RAW_LINE).isNotNull()
+        raw = raw.withColumn("_line", F.when(broken, F.monotonically_increasing_id()))
+        keys.append("_line")
+    # Repeats are rare: dealing out the rows first saves sorting them before the shuffle as well as after it.
+    rows = raw.repartition(*keys).dropDuplicates(keys).drop("_line")
+    rows = rows.withColumn("created_ts", F.when(~broken, created))
+    problem = (
+        F.when(broken, F.lit("malformed"))
+        .when(F.col("created_ts").isNull(), F.lit("bad_time"))
+        .when(F.col("author").isNull(), F.lit("no_author"))
     )
-    rows = rows.withColumn("problem", problem)
-    return rows if broken is None else rows.unionByName(broken)
+    return rows.withColumn("problem", problem)
 
 
 def ingest_comments(
