@@ -199,6 +199,29 @@ def test_hosts_lose_shared_blocks_and_long_runs_only(spark):
     assert found == {i: f"{s}\n\n{i}" for i, s in enumerate([*stories, stories[0]])} | {20: stories[1], 21: stories[1]}
 
 
+def test_runs_stand_in_the_order_of_their_suffixes():
+    # Made-up streams of few different words, one of them twice and one empty.
+    draw = random.Random(4)
+    streams = [draw.choices("abc", k=n) for n in (60, 0, 2, 90)]
+    streams.append(streams[0])
+    order = {w: i for i, w in enumerate(dict.fromkeys(w for s in streams for w in s))}
+    suffixes = sorted(([order[w] for w in s[i:]] + [len(order) + n], n, i) for n, s in enumerate(streams) for i in range(len(s)))
+    stream, at, run = page_text.runs_of(streams, 3)
+    assert list(zip(stream.tolist(), at.tolist())) == [(n, i) for words, n, i in suffixes if len(words) > 3]
+    begins = [tuple(streams[n][i : i + 3]) for n, i in zip(stream, at)]
+    assert run.tolist() == [list(dict.fromkeys(begins)).index(b) for b in begins]
+
+
+def test_large_hosts_are_searched_in_parts(spark, monkeypatch):
+    # Made-up pages: a long notice and a menu entry on all of them, a part for every few pages.
+    draw = random.Random(7)
+    stories = [" ".join(f"{draw.choice(WORDS)}{draw.randrange(999)}" for _ in range(60)) for _ in range(30)]
+    notice = " ".join(f"notice{i}" for i in range(25))
+    pages = spark.createDataFrame([(i, "http://a.example/", f"<div>Home</div><div>{s} {notice}</div>") for i, s in enumerate(stories)], "page_id long, url string, html string")
+    monkeypatch.setattr(page_text, "PART_WORDS", 300)
+    assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == dict(enumerate(stories))
+
+
 def test_labels_teach_toxic_sentences_and_boilerplate_lines(spark):
     draw, made = random.Random(8), []
     for i in range(240):
