@@ -147,6 +147,20 @@ def test_the_stream_keeps_lines_that_are_not_json(spark, tmp_dir):
     assert [r["_raw_line"] for r in kept] == ['{"id": "2", "auth']
 
 
+def test_one_range_of_ids_is_written_by_several_tasks(spark, tmp_dir):
+    # Tasks of so few rows would be put together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for crawl in (1, 2):
+            tables.upsert_latest_versions(spark, _crawl(spark, [{"id": f"a{i}", "author": "ann", "retrieved_on": crawl} for i in range(200)] * 2), tmp_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (folders,) = tables.snapshot(spark, tmp_dir).folders.values()
+    assert all(len(spark.read.parquet(f"{tmp_dir}/{f}").inputFiles()) > 4 for f in folders.split(","))
+    found = tables.read_keyed(spark, tmp_dir).select("id", "retrieved_on").collect()
+    assert sorted(tuple(r) for r in found) == sorted((f"a{i}", 2) for i in range(200))
+
+
 def test_labelled_csv_round_trip(spark, tmp_dir):
     # Made-up rows with commas, doubled quotes and the replacement character.
     rows = [

@@ -27,7 +27,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,8 @@ from threadlens.operators.threads import latest_versions
 BUCKETS = 64
 # Comment ids per partition of the current-version table.
 ID_RANGE = 1_000_000
+# Parts of a range of ids that tasks sort and write on their own; small ones still share a task.
+PARTS = 16
 # Folders of a bucket from which on the next update writes it anew.
 FOLDERS = 8
 
@@ -138,14 +140,17 @@ def publish(
     touched: Collection[int],
     update: str | None = None,
     combine: Callable[[DataFrame], DataFrame] | None = None,
+    part: Column | None = None,
 ) -> None:
     """Make ``rows`` the content of the ``touched`` buckets, and add those of other buckets to what ``base`` has there.
 
-    ``combine`` is applied to the rows once each bucket is in one place.
+    ``combine`` is applied to the rows once each bucket is in one place, or
+    each ``part`` of a bucket, which is then a column ``part`` to group by.
     """
     spark = rows.sparkSession
-    rows = rows.repartition("bucket")
+    rows = rows.repartition("bucket") if part is None else rows.withColumn("part", part).repartition("bucket", "part")
     rows = combine(rows) if combine else rows
+    rows = rows if part is None else rows.drop("part")
     folder = write_data(rows, path)
     kept = {b: f for b, f in base.folders.items() if b not in touched} if base else {}
     written = [int(n.partition("=")[2]) for n in _names(spark, f"{path}/{folder}") if n.startswith("bucket=")]
@@ -212,7 +217,7 @@ def upsert_latest_versions(
         full = [r[0] for r in batch.select(place.alias("b")).filter(F.col("b").isin(full)).distinct().collect()]
     rows = base.read(spark, full).unionByName(batch, allowMissingColumns=True) if base else batch
     rows = rows.withColumn("bucket", id_range_of("id", width))
-    publish(rows, path, base, full, update, lambda gathered: latest_versions(gathered, keys=("bucket", "id")))
+    publish(rows, path, base, full, update, lambda gathered: latest_versions(gathered, keys=("bucket", "part", "id")), F.pmod(F.hash("id"), F.lit(PARTS)))
 
 
 def read_versions_of(
