@@ -161,6 +161,18 @@ def test_one_range_of_ids_is_written_by_several_tasks(spark, tmp_dir):
     assert sorted(tuple(r) for r in found) == sorted((f"a{i}", 2) for i in range(200))
 
 
+def test_replaced_crawls_are_gone_through_once(spark, tmp_dir, monkeypatch):
+    from threadlens.streaming import comments as stream
+
+    kept, changes = [], stream.changes
+    monkeypatch.setattr(stream, "changes", lambda prior, new: kept.append(prior.is_cached) or changes(prior, new))
+    for crawl in (1, 2):
+        rows = [{"id": "b", "author": "ann", "parent_id": "t1_a", "ups": crawl, "retrieved_on": crawl}]
+        stream.merge_batch(spark, _crawl(spark, rows), tmp_dir, ["reply_rollup"], crawl)
+    assert kept == [True, True]
+    assert [tuple(r)[:3] for r in stream.rollup_table(spark, tmp_dir, "reply_rollup").collect()] == [("t1_a", 1, 2.0)]
+
+
 def test_labelled_csv_round_trip(spark, tmp_dir):
     # Made-up rows with commas, doubled quotes and the replacement character.
     rows = [

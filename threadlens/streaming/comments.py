@@ -271,7 +271,8 @@ def merge_batch(
         ids = usable.select("id").distinct()
         # All rollups look up posts here, so the latest crawls are told apart once.
         current = read_keyed(spark, versions, ROLLUP_COLUMNS).persist()
-        prior = read_versions_of(spark, versions, ids, before=update, columns=ROLLUP_COLUMNS)
+        # Both kinds of changes need the replaced versions, so the older crawls are gone through once.
+        prior = read_versions_of(spark, versions, ids, before=update, columns=ROLLUP_COLUMNS).persist()
         removed, added = (x.persist() for x in changes(prior, current.join(ids, "id", "left_semi")))
         try:
             for name in late:
@@ -279,6 +280,7 @@ def merge_batch(
         finally:
             removed.unpersist()
             added.unpersist()
+            prior.unpersist()
             current.unpersist()
     finally:
         batch.unpersist()
