@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from threadlens.llm import bpe, exact_dedup, line_quality, packing, page_text, repeated_passages, simhash, token_counts, token_store, toxicity
 from threadlens.llm.jobs import tokenizer_file
-from threadlens.llm.texts import load_tokenizer
+from threadlens.llm.texts import cut_texts, load_tokenizer
 
 WORDS = "the river runs past old stone mills where nobody has worked since summer and birds nest under broken roofs".split()
 
@@ -298,3 +298,17 @@ def test_page_tags_that_close_themselves_or_have_open_quotes():
         start = time.process_time()
         page_text.blocks_of(part * (1_000_000 // len(part)))
         assert time.process_time() - start < 5, part
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    encode = packing.ByteLevelIds(tokenizer_file("byte_bpe_50k.json").decode())
+    encode(["a mill", "a mill, a mill.", "the mill!\nnext"])
+    assert len([piece for piece in encode.table if "mill" in str(piece)]) == 1
+
+
+def test_pieces_make_up_their_texts():
+    texts = ["", "one  two, été!\nthree\n\n four\n", "\n", "", " two"]
+    pieces, edges = cut_texts(texts)
+    found = [b.decode() for b in pieces.to_pylist()]
+    assert ["".join(found[a:b]) for a, b in zip(edges, edges[1:])] == texts
+    assert found == ["one", "  two", ",", " été", "!", "\n", "three\n\n", " four\n", "\n", " two"]
