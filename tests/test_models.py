@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from threadlens.operators import models, sentiment
+from threadlens.operators import models, sentiment, threads
+from threadlens.plans import models as plans
 
 
 def _data(n=600, seed=3):
@@ -207,3 +208,24 @@ def test_equal_scores_tie_whatever_the_order_of_rows(spark):
         weights = spark.createDataFrame(rows, "id long, term string, w double").repartition(parts)
         got = text.ranked(text.chi2_scores(weights, docs, "id", "y", "w"), "chi2", 3).orderBy("rank").collect()
         assert [r["term"] for r in got] == ["a", "b", "c"] and len({r["chi2"] for r in got}) == 1
+
+
+def test_leaning_model_shares_the_tone_model_and_the_current_comments(spark, tmp_dir, monkeypatch):
+    # Made-up comments: every third author posts twice, and others answer some first comments.
+    words = ["good river", "bad road", "tax vote", "green park"]
+    comments = [(f"c{i}", f"a{i % 40}", str(1_200_000_000 + i), "town", f"t1_c{i - 40}" if i > 40 else "t3_x", "t3_x", i % 3, 0, words[i % 4], 1_300_000_000) for i in range(54)]
+    tables = {
+        "comments": (comments, "id string, author string, created_utc string, subreddit string, parent_id string, link_id string, ups long, downs long, body string, retrieved_on long"),
+        "sentiment_corpus": ([(i, 4 * (i % 2), words[1 - i % 2]) for i in range(40)], "id long, polarity int, text string"),
+        "stems": ([("roads", "road")], "token string, stem string"),
+        "leaning_lexicon": ([("tax", "Liberal", 1.0), ("green", "Green", 1.0)], "term string, leaning string, weight double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/{name}.parquet")
+    fits, passes = [], []
+    fit, latest = sentiment.NaiveBayesText.fit, threads.latest_versions
+    monkeypatch.setattr(sentiment.NaiveBayesText, "fit", staticmethod(lambda *a, **k: fits.append(1) or fit(*a, **k)))
+    monkeypatch.setattr(threads, "latest_versions", lambda *a, **k: passes.append(1) or latest(*a, **k))
+    got = plans.sentiment_leaning_logit(spark, tmp_dir).collect()
+    assert {r["term"] for r in got} >= {"sentiment", "responses_sentiment", "is_green", "intercept"} and len(got) == 11
+    assert len(fits) == 1 and len(passes) == 1

@@ -18,8 +18,8 @@ from threadlens.session import new_work_dir, read_table, use_utc
 from threadlens.sources.files import read_csv, write_csv
 
 
-def _firsts(spark: SparkSession, folder: str, fields=("body",)) -> DataFrame:
-    p = threads.posts(versions(spark, folder, ["author", *fields]))
+def _firsts(spark: SparkSession, folder: str, fields=("body",), latest: DataFrame | None = None) -> DataFrame:
+    p = threads.posts(versions(spark, folder, ["author", *fields]) if latest is None else latest)
     return threads.author_summary(p, fields=list(fields))
 
 
@@ -40,13 +40,14 @@ def leaning_dummies(spark: SparkSession, folder: str) -> DataFrame:
     return leaning.leaning_dummies(users_with_leaning(spark, folder))
 
 
-def political_leaning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def political_leaning(spark: SparkSession, folder: str, output: str | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Keyword-weight leaning of each first comment, exported as CSV with the author key.
 
     ``output`` defaults to a fresh folder under the checkpoint root; the
-    result is read back from the exported file.
+    result is read back from the exported file. ``latest`` are the current
+    comment versions, if the caller has them already.
     """
-    firsts = _firsts(spark, folder).select("author", "first_post_id", F.col("first_post_body").alias("body"))
+    firsts = _firsts(spark, folder, latest=latest).select("author", "first_post_id", F.col("first_post_body").alias("body"))
     labelled = leaning.keyword_leaning(firsts, "author", "body", read_table(spark, folder, "leaning_lexicon"))
     labels = labelled.select("author", "first_post_id", "leaning")
     output = output or new_work_dir(spark, "political_leaning")

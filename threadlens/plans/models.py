@@ -14,12 +14,12 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import unit_hash
+from threadlens.functions.columns import unit_hash, word_count
 from threadlens.operators import features as feat
-from threadlens.operators import hazard, logit, models, sampling
+from threadlens.operators import hazard, logit, models, sampling, threads
 from threadlens.operators.features import FEATURES, PREDICTIVE, REDUCED, flag
 from threadlens.plans import leaning, sentiment
-from threadlens.plans.common import features_sql
+from threadlens.plans.common import features_sql, versions
 from threadlens.plans.reports import feature_versions, retention_features
 from threadlens.session import new_work_dir, reliable_checkpoint
 
@@ -55,13 +55,26 @@ def retention_logit_by_community(spark: SparkSession, folder: str, least: int =
     )
 
 
+def _stored_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest version of every comment with its text and word count, kept as a table in a fresh folder."""
+    path = new_work_dir(spark, "latest_comments")
+    v = versions(spark, folder, ["author", "subreddit", "parent_id", "ups", "body"]).withColumn("words", word_count("body"))
+    v.drop("created_secs", "created_ts").write.parquet(path)
+    return threads.with_times(spark.read.parquet(path))
+
+
 def sentiment_leaning_logit(spark: SparkSession, folder: str) -> DataFrame:
-    """Logit of returning on the reduced features, the tone of the first comment and its replies, and the author's leaning."""
+    """Logit of returning on the reduced features, the tone of the first comment and its replies, and the author's leaning.
+
+    All four parts read the current comments, so these are found once and stored, and one tone model scores both kinds of text.
+    """
     leanings = ["Liberal", "Libertarian", "Green"]
-    tone = sentiment.first_post_sentiment(spark, folder).select("author", flag(F.col("positive")).alias("sentiment"))
-    replies = sentiment.reply_sentiment(spark, folder).select("author", F.coalesce("pos_share", F.lit(0.0)).alias("responses_sentiment"))
-    side = leaning.political_leaning(spark, folder).select("author", *[flag(F.col("leaning") == n).alias(f"is_{n.lower()}") for n in leanings])
-    t = retention_features(spark, folder).select("author", LABEL, *REDUCED)
+    latest = _stored_versions(spark, folder)
+    model = sentiment.fit_model(spark, folder)
+    tone = sentiment.first_post_sentiment(spark, folder, model, latest).select("author", flag(F.col("positive")).alias("sentiment"))
+    replies = sentiment.reply_sentiment(spark, folder, model, latest).select("author", F.coalesce("pos_share", F.lit(0.0)).alias("responses_sentiment"))
+    side = leaning.political_leaning(spark, folder, latest=latest).select("author", *[flag(F.col("leaning") == n).alias(f"is_{n.lower()}") for n in leanings])
+    t = feat.retention_features(feat.author_base(latest)).select("author", LABEL, *REDUCED)
     for more in (tone, replies, side):
         t = t.join(more, "author", "left")
     added = ["sentiment", "responses_sentiment", *[f"is_{n.lower()}" for n in leanings]]

@@ -116,10 +116,15 @@ def sentiment_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return g.select(F.explode(F.array(*cells)).alias("c")).select("c.pos", "c.predicted", "c.rows")
 
 
-def first_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Polarity of each author's first comment by the corpus-trained model."""
-    model = fit_model(spark, folder)
-    p = threads.posts(versions(spark, folder, ["author", "body"]))
+def first_post_sentiment(
+    spark: SparkSession, folder: str, model: sentiment.NaiveBayesText | None = None, latest: DataFrame | None = None
+) -> DataFrame:
+    """Polarity of each author's first comment by the corpus-trained model.
+
+    Reports that need more than this hand in the fitted ``model`` and the ``latest`` comment versions they share.
+    """
+    model = fit_model(spark, folder) if model is None else model
+    p = threads.posts(versions(spark, folder, ["author", "body"]) if latest is None else latest)
     firsts = threads.author_summary(p, fields=["body"]).select(
         "author", F.coalesce("first_post_body", F.lit("")).alias("body")
     )
@@ -144,10 +149,15 @@ def community_tone(spark: SparkSession, folder: str, model_path: str | None = No
     return g.withColumn("positive_share", F.try_divide(F.col("positive"), F.col("scored")))
 
 
-def reply_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Positive and negative replies to each author's first comment, and the positive share."""
-    model = fit_model(spark, folder)
-    v = versions(spark, folder, THREAD_COLUMNS)
+def reply_sentiment(
+    spark: SparkSession, folder: str, model: sentiment.NaiveBayesText | None = None, latest: DataFrame | None = None
+) -> DataFrame:
+    """Positive and negative replies to each author's first comment, and the positive share.
+
+    ``model`` and ``latest`` are as in :func:`first_post_sentiment`.
+    """
+    model = fit_model(spark, folder) if model is None else model
+    v = versions(spark, folder, THREAD_COLUMNS) if latest is None else latest
     firsts = threads.author_summary(threads.posts(v), fields=[]).select("author", "first_post_id")
     r = threads.replies(v).select("id", "reply_to", F.coalesce("body", F.lit("")).alias("body"))
     r = r.join(firsts.select(F.col("first_post_id").alias("reply_to")), "reply_to", "left_semi")
